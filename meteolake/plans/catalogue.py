@@ -239,3 +239,18 @@ def resume_stopped_runs_df(runs: DataFrame, snapshots: DataFrame, responses: Dat
     return todo.join(stopped, "run_id").select(
         "run_id", "location_code", "latitude", "longitude",
         window_start(F.col("as_of")).alias("start_date"), window_end(F.col("as_of")).alias("end_date"))
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+LATEST_CATALOGUE_SNAPSHOT_SQL = """
+SELECT region, snapshot_id, run_id, loaded_at, payload FROM (
+  SELECT *, row_number() OVER (PARTITION BY region ORDER BY loaded_at DESC, snapshot_id DESC) AS rn
+  FROM catalogue_snapshots WHERE http_status = 200 AND payload IS NOT NULL)
+WHERE rn = 1
+"""
+
+CATALOGUE_SNAPSHOT_LOG_SQL = """
+SELECT snapshot_id, run_id, region, loaded_at, payload, CAST(json_array_length(payload) AS INTEGER) AS countries
+FROM (SELECT DISTINCT ON (snapshot_id) * FROM catalogue_snapshots WHERE http_status = 200)
+WHERE json_valid(payload) AND json_type(payload) = 'ARRAY'
+"""

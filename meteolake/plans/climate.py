@@ -240,3 +240,114 @@ def seasonal_temperature_model_df(facts: DataFrame, min_dates: int = 10) -> Data
         F.col("__k").alias(CODE), "days", "intercept_c", "sin_coef", "cos_coef",
         F.sqrt(F.col("sin_coef") ** 2 + F.col("cos_coef") ** 2).alias("amplitude_c"), "rmse_c")
     return out
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+WEEKLY_ROLLUP_SQL = """
+SELECT country_code, CAST(date_trunc('week', obs_date) AS DATE) AS week_start, COUNT(*) AS days,
+       AVG((max_temp_c + min_temp_c) / 2) AS avg_temp_c, SUM(precipitation_mm) AS total_precipitation_mm,
+       MAX(max_wind_kmh) AS max_wind_kmh, SUM(sunshine_hours) AS total_sunshine_hours
+FROM daily_weather GROUP BY country_code, week_start
+"""
+
+ZERO_FILLED_DAYS_SQL = """
+SELECT country_code, COUNT(*) AS days,
+       COUNT(*) FILTER (WHERE max_temp_c = 0 AND min_temp_c = 0 AND precipitation_mm = 0
+                        AND max_wind_kmh = 0 AND sunshine_hours = 0) AS all_zero_days,
+       CAST(round(CAST(all_zero_days AS DECIMAL(18,6)) / CAST(days AS DECIMAL(18,6)), 4) AS DOUBLE) AS share
+FROM daily_weather GROUP BY country_code
+"""
+
+DATE_COVERAGE_GAPS_SQL = """
+SELECT country_code, obs_date + 1 AS gap_start, nxt - 1 AS gap_end, CAST(nxt - obs_date - 1 AS INTEGER) AS missing_days
+FROM (SELECT country_code, obs_date, lead(obs_date) OVER (PARTITION BY country_code ORDER BY obs_date) AS nxt
+      FROM daily_weather)
+WHERE nxt - obs_date > 1
+"""
+
+ROLLING_PRECIPITATION_7D_SQL = """
+SELECT a.country_code, a.obs_date,
+       CAST(round(SUM(CAST(b.precipitation_mm AS DECIMAL(18,6))), 2) AS DOUBLE) AS precip_7d_mm,
+       CAST(COUNT(*) AS INTEGER) AS days_present
+FROM daily_weather a JOIN daily_weather b
+  ON a.country_code IS NOT DISTINCT FROM b.country_code AND b.obs_date BETWEEN a.obs_date - 6 AND a.obs_date
+GROUP BY a.country_code, a.obs_date
+"""
+
+RECORD_HIGH_DAYS_SQL = """
+SELECT country_code, obs_date, max_temp_c, prev AS previous_record_c,
+       CAST(row_number() OVER (PARTITION BY country_code ORDER BY obs_date) AS INTEGER) AS record_number
+FROM (SELECT *, max(max_temp_c) OVER (PARTITION BY country_code ORDER BY obs_date
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM daily_weather)
+WHERE prev IS NULL OR max_temp_c > prev
+"""
+
+MEDIAN_TEMPERATURE_EXACT_SQL = """
+SELECT country_code, COUNT(*) AS days,
+       quantile_cont((max_temp_c + min_temp_c) / 2, 0.25) AS p25_c,
+       quantile_cont((max_temp_c + min_temp_c) / 2, 0.5) AS median_c,
+       quantile_cont((max_temp_c + min_temp_c) / 2, 0.75) AS p75_c,
+       p75_c - p25_c AS iqr_c
+FROM daily_weather GROUP BY country_code
+"""
+
+TEMPERATURE_ANOMALY_SQL = """
+SELECT country_code, obs_date, m AS mean_temp_c, m - mu AS anomaly_c,
+       CASE WHEN n >= 2 AND sd <> 0 THEN (m - mu) / sd END AS z_score,
+       coalesce(abs(CASE WHEN n >= 2 AND sd <> 0 THEN (m - mu) / sd END) >= 2, false) AS is_unusual
+FROM (SELECT country_code, obs_date, (max_temp_c + min_temp_c) / 2 AS m,
+             avg((max_temp_c + min_temp_c) / 2) OVER w AS mu,
+             stddev_samp((max_temp_c + min_temp_c) / 2) OVER w AS sd, count(*) OVER w AS n
+      FROM daily_weather WINDOW w AS (PARTITION BY country_code))
+"""
+
+HEAT_WAVE_SPELLS_SQL = """
+SELECT country_code, MIN(obs_date) AS spell_start, MAX(obs_date) AS spell_end, CAST(COUNT(*) AS INTEGER) AS days,
+       MAX(max_temp_c) AS peak_temp_c
+FROM (SELECT *, obs_date - CAST(row_number() OVER (PARTITION BY country_code ORDER BY obs_date) AS INTEGER) AS g
+      FROM daily_weather WHERE max_temp_c >= 30.0)
+GROUP BY country_code, g HAVING COUNT(*) >= 3
+"""
+
+DRY_SPELL_LONGEST_SQL = """
+SELECT country_code, CAST(arg_max(n, n * 100000 - epoch(s) / 86400) AS INTEGER) AS longest_days,
+       arg_max(s, n * 100000 - epoch(s) / 86400) AS spell_start, arg_max(e, n * 100000 - epoch(s) / 86400) AS spell_end
+FROM (SELECT country_code, MIN(obs_date) AS s, MAX(obs_date) AS e, COUNT(*) AS n
+      FROM (SELECT *, obs_date - CAST(row_number() OVER (PARTITION BY country_code ORDER BY obs_date) AS INTEGER) AS g
+            FROM daily_weather WHERE precipitation_mm < 1.0)
+      GROUP BY country_code, g)
+GROUP BY country_code
+"""
+
+LARGEST_DAILY_SWING_SQL = """
+SELECT country_code, COUNT(*) AS pairs,
+       arg_min(obs_date, (-abs(sw), epoch(obs_date))) AS swing_date, arg_min(sw, (-abs(sw), epoch(obs_date))) AS swing_c
+FROM (SELECT country_code, obs_date, m - lag(m) OVER w AS sw, obs_date - lag(obs_date) OVER w AS dd
+      FROM (SELECT country_code, obs_date, (max_temp_c + min_temp_c) / 2 AS m FROM daily_weather)
+      WINDOW w AS (PARTITION BY country_code ORDER BY obs_date))
+WHERE dd = 1
+GROUP BY country_code
+"""
+
+TEMPERATURE_TREND_SLOPE_SQL = """
+SELECT country_code, COUNT(*) AS days,
+       regr_slope((max_temp_c + min_temp_c) / 2, epoch(obs_date) / 86400) AS slope_c_per_day,
+       regr_intercept((max_temp_c + min_temp_c) / 2, epoch(obs_date) / 86400)
+         + regr_slope((max_temp_c + min_temp_c) / 2, epoch(obs_date) / 86400) * MIN(epoch(obs_date) / 86400)
+         AS intercept_c
+FROM daily_weather GROUP BY country_code HAVING COUNT(DISTINCT obs_date) >= 2
+"""
+
+TEMPERATURE_PRECIPITATION_CORRELATION_SQL = """
+SELECT country_code, COUNT(*) AS days,
+       CASE WHEN COUNT(*) >= 2 AND var_pop((max_temp_c + min_temp_c) / 2) > 0 AND var_pop(precipitation_mm) > 0
+            THEN corr((max_temp_c + min_temp_c) / 2, precipitation_mm) END AS correlation
+FROM daily_weather GROUP BY country_code
+"""
+
+GAP_BACKFILL_REQUESTS_SQL = f"""
+SELECT g.country_code AS request_key, d.latitude, d.longitude, g.gap_start AS start_date, g.gap_end AS end_date
+FROM ({DATE_COVERAGE_GAPS_SQL}) g JOIN country_dimension d ON d.country_code = g.country_code
+WHERE d.latitude IS NOT NULL AND d.longitude IS NOT NULL
+"""

@@ -210,3 +210,59 @@ def orphan_facts_df(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     known = dimension.where(F.col("country_code").isNotNull()).select("country_code")
     # A plain equality never matches a NULL code, so NULL is always an orphan.
     return per_code.join(known, "country_code", "left_anti")
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests, for the
+# default run (the latest by as_of, started_at, run_id).
+_LATEST_RUN_SQL = "(SELECT as_of FROM fetch_runs ORDER BY as_of DESC, started_at DESC, run_id DESC LIMIT 1)"
+
+CATALOGUE_EXTRACT_RUN_SQL = f"""
+SELECT location_code, response_id, run_id, loaded_at, payload FROM (
+  SELECT w.*, row_number() OVER (PARTITION BY w.location_code ORDER BY w.loaded_at DESC, w.response_id DESC) AS rn
+  FROM weather_responses w JOIN fetch_runs r ON r.run_id = w.run_id
+  WHERE r.as_of <= {_LATEST_RUN_SQL} AND w.http_status = 200 AND w.payload IS NOT NULL AND json_valid(w.payload))
+WHERE rn = 1
+"""
+
+
+def fact_load_run_sql(daily_rows_sql: str) -> str:
+    """Stored facts plus new candidates of the staged payloads (first write wins)."""
+    return f"""
+WITH staged AS ({CATALOGUE_EXTRACT_RUN_SQL}),
+days AS (SELECT d.* FROM ({daily_rows_sql}) d WHERE d.response_id IN (SELECT response_id FROM staged)),
+cand AS (SELECT location_code AS country_code, obs_date, max_temp_c, min_temp_c, precipitation_mm, max_wind_kmh,
+                sunshine_hours
+         FROM (SELECT *, row_number() OVER (PARTITION BY location_code, obs_date ORDER BY position) AS rn FROM days)
+         WHERE rn = 1)
+SELECT * FROM daily_weather
+UNION ALL
+SELECT c.* FROM cand c WHERE NOT EXISTS (
+  SELECT 1 FROM daily_weather f WHERE f.country_code IS NOT DISTINCT FROM c.country_code AND f.obs_date = c.obs_date)
+"""
+
+
+def _fact_load_run_reference_sql() -> str:
+    from meteolake.plans.payloads import PAYLOAD_DAILY_ROWS_SQL
+    return fact_load_run_sql(PAYLOAD_DAILY_ROWS_SQL)
+
+
+FACT_LOAD_RUN_SQL = _fact_load_run_reference_sql()
+
+ORPHAN_FACTS_SQL = """
+SELECT country_code, COUNT(*) AS fact_rows, MIN(obs_date) AS first_date, MAX(obs_date) AS last_date
+FROM daily_weather f
+WHERE country_code IS NULL OR country_code NOT IN (SELECT country_code FROM country_dimension WHERE country_code IS NOT NULL)
+GROUP BY country_code
+"""
+
+DIMENSION_WITHOUT_WEATHER_SQL = """
+SELECT d.country_code, d.country_name, d.capital,
+       (SELECT COUNT(DISTINCT response_id) FROM weather_responses w
+        WHERE w.location_code = d.country_code
+          AND NOT coalesce(w.http_status = 200 AND w.payload IS NOT NULL AND json_valid(w.payload), false))
+       AS attempts_failed
+FROM country_dimension d
+WHERE d.country_code IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM weather_responses w WHERE w.location_code = d.country_code AND w.http_status = 200
+    AND w.payload IS NOT NULL AND json_valid(w.payload))
+"""

@@ -193,3 +193,73 @@ def request_bursts_df(runs: DataFrame, responses: DataFrame, quiet_minutes: int
                  F.count(F.when(failed, F.lit(1))).alias("failed"),
                  F.max("attempts").cast("int").alias("max_attempts"))
             .drop("__burst"))
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+RESPONSE_OUTCOMES_SQL = """
+SELECT response_id, run_id, location_code, http_status, attempts,
+  CASE WHEN http_status IS NULL THEN 'timeout'
+       WHEN http_status <> 200 THEN 'http_error'
+       WHEN payload IS NULL OR NOT json_valid(payload) THEN 'bad_body'
+       WHEN coalesce(json_type(payload, '$.daily') <> 'OBJECT', true) OR len(json_keys(payload, '$.daily')) = 0
+            THEN 'no_daily'
+       ELSE 'ok' END AS outcome
+FROM (SELECT DISTINCT ON (response_id) * FROM weather_responses)
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT run_id, COUNT(*) AS responses,
+       COUNT(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(requested_at) > 3600000000) AS late,
+       CAST(trunc(MAX(epoch_us(loaded_at) - epoch_us(requested_at)) / 1000000) AS BIGINT) AS max_delay_s
+FROM (SELECT DISTINCT ON (response_id) * FROM weather_responses WHERE loaded_at IS NOT NULL)
+GROUP BY run_id
+"""
+
+RUN_HISTORY_REPORT_SQL = """
+SELECT r.run_id, r.region, r.as_of,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM catalogue_snapshots c WHERE c.run_id = r.run_id AND c.http_status = 200)
+            THEN 'catalogue_failed' WHEN r.finished_at IS NULL THEN 'stopped' ELSE 'finished' END AS state,
+       CAST(trunc((epoch_us(r.finished_at) - epoch_us(r.started_at)) / 1000000) AS BIGINT) AS duration_s,
+       coalesce(q.requests, 0) AS requests, coalesce(q.ok, 0) AS ok,
+       coalesce(q.requests, 0) - coalesce(q.ok, 0) AS failed, coalesce(q.retried, 0) AS retried
+FROM fetch_runs r LEFT JOIN (
+  SELECT run_id, COUNT(*) AS requests,
+         COUNT(*) FILTER (WHERE http_status = 200 AND payload IS NOT NULL AND json_valid(payload)) AS ok,
+         COUNT(*) FILTER (WHERE attempts > 1) AS retried
+  FROM (SELECT DISTINCT ON (response_id) * FROM weather_responses) GROUP BY run_id) q ON q.run_id = r.run_id
+"""
+
+FETCH_FAILURE_SUMMARY_SQL = """
+SELECT region, kind, COUNT(*) AS failures, COUNT(DISTINCT location_code) AS locations,
+       CAST(round(AVG(CAST(attempts AS DECIMAL(18,6))), 2) AS DOUBLE) AS mean_attempts
+FROM (SELECT r.region, w.location_code, w.attempts,
+        CASE WHEN w.http_status IS NULL THEN 'timeout' WHEN w.http_status = 429 THEN 'rate_limited'
+             WHEN w.http_status BETWEEN 500 AND 599 THEN 'server_error'
+             WHEN w.http_status BETWEEN 400 AND 499 THEN 'client_error'
+             WHEN w.http_status = 200 AND (w.payload IS NULL OR NOT json_valid(w.payload)) THEN 'bad_body' END AS kind
+      FROM (SELECT DISTINCT ON (response_id) * FROM weather_responses) w JOIN fetch_runs r ON r.run_id = w.run_id)
+WHERE kind IS NOT NULL GROUP BY region, kind
+"""
+
+MOST_POLLED_LOCATIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, location_code ASC NULLS LAST) AS INTEGER) AS rank_no,
+       location_code, requests,
+       CAST(round(CAST(requests AS DECIMAL(20,6)) / (SELECT COUNT(DISTINCT response_id) FROM weather_responses), 4) AS DOUBLE) AS share
+FROM (SELECT location_code, COUNT(DISTINCT response_id) AS requests FROM weather_responses GROUP BY location_code)
+ORDER BY rank_no LIMIT 20
+"""
+
+DUPLICATE_RESPONSE_ROWS_SQL = """
+SELECT response_id, CAST(COUNT(*) AS INTEGER) AS copies, COUNT(DISTINCT w) = 1 AS identical
+FROM (SELECT response_id, w FROM weather_responses w) GROUP BY response_id HAVING COUNT(*) > 1
+"""
+
+REQUEST_BURSTS_SQL = """
+SELECT region, MIN(requested_at) AS burst_start, MAX(requested_at) AS burst_end, COUNT(*) AS requests,
+       COUNT(*) FILTER (WHERE http_status IS NULL OR http_status <> 200) AS failed, MAX(attempts) AS max_attempts
+FROM (SELECT *, SUM(CASE WHEN prev IS NULL OR epoch_us(requested_at) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY region ORDER BY requested_at, response_id ROWS UNBOUNDED PRECEDING) AS burst
+      FROM (SELECT w.*, r.region, lag(w.requested_at) OVER (PARTITION BY r.region ORDER BY w.requested_at, w.response_id) AS prev
+            FROM (SELECT DISTINCT ON (response_id) * FROM weather_responses) w JOIN fetch_runs r ON r.run_id = w.run_id))
+GROUP BY region, burst
+"""

@@ -149,3 +149,72 @@ def truncated_day_counts_df(responses: DataFrame) -> DataFrame:
                     F.least(*lens).cast("int").alias("shortest"))
             .withColumn("days_lost", (F.col("longest") - F.col("shortest")).cast("int"))
             .where(F.col("days_lost") > 0))
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.  It states
+# the flattening rules with DuckDB's JSON functions, independently of the
+# VARIANT-based expressions above.
+_NUMERIC_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')"
+_CLASSIFIED_SQL = f"""
+    SELECT response_id, location_code, loaded_at, payload,
+      CASE
+        WHEN payload IS NULL OR NOT json_valid(payload) THEN 'not_json'
+        WHEN coalesce(json_type(payload, '$.daily') <> 'OBJECT', true)
+             OR len(json_keys(payload, '$.daily')) = 0 THEN 'no_daily'
+        WHEN NOT (coalesce(json_type(payload, '$.daily.time') = 'ARRAY', false)
+             AND coalesce(json_type(payload, '$.daily.temperature_2m_max') = 'ARRAY', false)
+             AND coalesce(json_type(payload, '$.daily.temperature_2m_min') = 'ARRAY', false)
+             AND coalesce(json_type(payload, '$.daily.precipitation_sum') = 'ARRAY', false)
+             AND coalesce(json_type(payload, '$.daily.wind_speed_10m_max') = 'ARRAY', false)
+             AND coalesce(json_type(payload, '$.daily.sunshine_duration') = 'ARRAY', false)) THEN 'missing_array'
+        WHEN NOT (coalesce(list_bool_and(list_transform(json_extract(payload, '$.daily.temperature_2m_max[*]'), lambda e: json_type(e) IN {_NUMERIC_TYPES})), true)
+             AND coalesce(list_bool_and(list_transform(json_extract(payload, '$.daily.temperature_2m_min[*]'), lambda e: json_type(e) IN {_NUMERIC_TYPES})), true)
+             AND coalesce(list_bool_and(list_transform(json_extract(payload, '$.daily.precipitation_sum[*]'), lambda e: json_type(e) IN {_NUMERIC_TYPES})), true)
+             AND coalesce(list_bool_and(list_transform(json_extract(payload, '$.daily.wind_speed_10m_max[*]'), lambda e: json_type(e) IN {_NUMERIC_TYPES})), true)
+             AND coalesce(list_bool_and(list_transform(json_extract(payload, '$.daily.sunshine_duration[*]'), lambda e: json_type(e) IN {_NUMERIC_TYPES})), true))
+             THEN 'bad_number'
+      END AS reject
+    FROM (SELECT DISTINCT ON (response_id) * FROM weather_responses WHERE http_status = 200)"""
+
+_DAYS_SQL = f"""
+    SELECT c.response_id, c.location_code, c.loaded_at, CAST(i AS INTEGER) AS position,
+           json_extract_string(c.payload, '$.daily.time[' || i || ']') AS t,
+           CAST(json_extract(c.payload, '$.daily.temperature_2m_max[' || i || ']') AS DOUBLE) AS tmax,
+           CAST(json_extract(c.payload, '$.daily.temperature_2m_min[' || i || ']') AS DOUBLE) AS tmin,
+           CAST(json_extract(c.payload, '$.daily.precipitation_sum[' || i || ']') AS DOUBLE) AS pr,
+           CAST(json_extract(c.payload, '$.daily.wind_speed_10m_max[' || i || ']') AS DOUBLE) AS wi,
+           CAST(json_extract(c.payload, '$.daily.sunshine_duration[' || i || ']') AS DOUBLE) AS su
+    FROM ({_CLASSIFIED_SQL}) c,
+         range(CAST(least(json_array_length(c.payload, '$.daily.time'),
+                     json_array_length(c.payload, '$.daily.temperature_2m_max'),
+                     json_array_length(c.payload, '$.daily.temperature_2m_min'),
+                     json_array_length(c.payload, '$.daily.precipitation_sum'),
+                     json_array_length(c.payload, '$.daily.wind_speed_10m_max'),
+                     json_array_length(c.payload, '$.daily.sunshine_duration')) AS BIGINT)) r(i)
+    WHERE c.reject IS NULL"""
+
+_STRICT_DATE_SQL = "CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(t, '%Y-%m-%d') AS DATE) END"
+
+PAYLOAD_DAILY_ROWS_SQL = f"""
+SELECT response_id, location_code, loaded_at, position, obs_date,
+       coalesce(tmax, 0.0) AS max_temp_c, coalesce(tmin, 0.0) AS min_temp_c, coalesce(pr, 0.0) AS precipitation_mm,
+       coalesce(wi, 0.0) AS max_wind_kmh, CAST(printf('%.2f', coalesce(su, 0.0) / 3600.0) AS DOUBLE) AS sunshine_hours
+FROM (SELECT *, {_STRICT_DATE_SQL} AS obs_date FROM ({_DAYS_SQL}))
+WHERE obs_date IS NOT NULL
+"""
+
+DAILY_ROWS_KEEP_NULLS_SQL = f"""
+SELECT response_id, location_code, loaded_at, position, obs_date,
+       tmax AS max_temp_c, tmin AS min_temp_c, pr AS precipitation_mm, wi AS max_wind_kmh,
+       CAST(printf('%.2f', su / 3600.0) AS DOUBLE) AS sunshine_hours
+FROM (SELECT *, {_STRICT_DATE_SQL} AS obs_date FROM ({_DAYS_SQL}))
+WHERE obs_date IS NOT NULL
+"""
+
+PAYLOAD_REJECTS_SQL = f"""
+SELECT response_id, location_code, CAST(NULL AS INTEGER) AS position, reject AS reason, CAST(NULL AS VARCHAR) AS raw_value
+FROM ({_CLASSIFIED_SQL}) WHERE reject IS NOT NULL
+UNION ALL
+SELECT response_id, location_code, position, 'bad_date' AS reason, t AS raw_value
+FROM (SELECT *, {_STRICT_DATE_SQL} AS obs_date FROM ({_DAYS_SQL})) WHERE obs_date IS NULL
+"""

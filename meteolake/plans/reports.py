@@ -180,3 +180,101 @@ def grid_cell_daily_mean_df(facts: DataFrame, dimension: DataFrame, cell_deg: fl
             .agg(F.count_distinct(DIM_KEY).alias("countries"),
                  F.avg(midrange()).alias("avg_temp_c"),
                  F.sum("precipitation_mm").alias("total_precipitation_mm")))
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.  Means of
+# temperatures are computed in integer hundredths: S sums (max + min) * 100,
+# so the mean in hundredths is S / 2n, rounded half away from zero.
+_MEAN_TEMP_SQL = "CAST(sign(S) * ((abs(S) + n) // (2 * n)) / 100.0 AS DOUBLE)"
+_FACT_SUMS_SQL = """
+    SELECT country_code, COUNT(*) AS n,
+           SUM(CAST(round((max_temp_c + min_temp_c) * 100) AS BIGINT)) AS S,
+           CAST(round(SUM(CAST(precipitation_mm AS DECIMAL(18,6))), 2) AS DOUBLE) AS P,
+           CAST(round(SUM(CAST(sunshine_hours AS DECIMAL(18,6))), 2) AS DOUBLE) AS H
+    FROM daily_weather WHERE country_code IS NOT NULL GROUP BY country_code"""
+
+TEMPERATURE_RANKING_SQL = f"""
+SELECT d.capital, d.country_name, {_MEAN_TEMP_SQL} AS avg_temp_c
+FROM ({_FACT_SUMS_SQL}) f JOIN country_dimension d ON d.country_code = f.country_code
+ORDER BY avg_temp_c DESC, f.country_code
+"""
+
+PRECIPITATION_RANKING_SQL = f"""
+SELECT d.country_name, P AS total_precipitation_mm
+FROM ({_FACT_SUMS_SQL}) f JOIN country_dimension d ON d.country_code = f.country_code
+ORDER BY total_precipitation_mm DESC, f.country_code
+"""
+
+PERIOD_SUMMARY_SQL = """
+SELECT d.country_name, MIN(f.obs_date) AS period_start, MAX(f.obs_date) AS period_end,
+       MAX(f.max_temp_c) AS highest_temp_c, MIN(f.min_temp_c) AS lowest_temp_c,
+       CAST(round(SUM(CAST(f.precipitation_mm AS DECIMAL(18,6))), 2) AS DOUBLE) AS total_precipitation_mm,
+       MAX(f.max_wind_kmh) AS max_wind_kmh,
+       CAST(round(SUM(CAST(f.sunshine_hours AS DECIMAL(18,6))), 2) AS DOUBLE) AS total_sunshine_hours
+FROM daily_weather f JOIN country_dimension d ON d.country_code = f.country_code
+GROUP BY d.country_code, d.country_name
+"""
+
+SUNSHINE_RANKING_SQL = """
+SELECT d.country_name, COUNT(*) AS days,
+       CAST(sign(SUM(h)) * ((abs(SUM(h)) * 2 + COUNT(*)) // (2 * COUNT(*))) / 100.0 AS DOUBLE) AS avg_sunshine_hours
+FROM (SELECT country_code, CAST(round(sunshine_hours * 100) AS BIGINT) AS h FROM daily_weather) f
+JOIN country_dimension d ON d.country_code = f.country_code
+GROUP BY d.country_code, d.country_name
+ORDER BY avg_sunshine_hours DESC, d.country_code
+"""
+
+FROST_DAYS_SQL = """
+SELECT f.country_code, d.country_name, COUNT(*) AS days,
+       COUNT(*) FILTER (WHERE min_temp_c < 0) AS frost_days,
+       COUNT(*) FILTER (WHERE max_temp_c < 0) AS ice_days
+FROM daily_weather f JOIN country_dimension d ON d.country_code = f.country_code
+GROUP BY f.country_code, d.country_name
+"""
+
+MONTHLY_CLIMATE_SUMMARY_SQL = """
+SELECT f.country_code, CAST(date_trunc('month', obs_date) AS DATE) AS month, d.country_name, COUNT(*) AS days,
+       CAST(sign(SUM(s)) * ((abs(SUM(s)) + COUNT(*)) // (2 * COUNT(*))) / 100.0 AS DOUBLE) AS mean_temp_c,
+       CAST(round(SUM(CAST(precipitation_mm AS DECIMAL(18,6))), 2) AS DOUBLE) AS total_precipitation_mm,
+       MAX(max_wind_kmh) AS max_wind_kmh,
+       CAST(round(SUM(CAST(sunshine_hours AS DECIMAL(18,6))), 2) AS DOUBLE) AS total_sunshine_hours
+FROM (SELECT *, CAST(round((max_temp_c + min_temp_c) * 100) AS BIGINT) AS s FROM daily_weather) f
+JOIN country_dimension d ON d.country_code = f.country_code
+GROUP BY f.country_code, month, d.country_name
+"""
+
+DEGREE_DAYS_MONTHLY_SQL = """
+SELECT f.country_code, CAST(date_trunc('month', obs_date) AS DATE) AS month, COUNT(*) AS days,
+       CAST(round(SUM(greatest(0, 18 - CAST((max_temp_c + min_temp_c) / 2 AS DECIMAL(18,6)))), 2) AS DOUBLE)
+           AS heating_degree_days,
+       CAST(round(SUM(greatest(0, CAST((max_temp_c + min_temp_c) / 2 AS DECIMAL(18,6)) - 18)), 2) AS DOUBLE)
+           AS cooling_degree_days
+FROM daily_weather f JOIN country_dimension d ON d.country_code = f.country_code
+GROUP BY f.country_code, month
+"""
+
+HOTTEST_DAYS_TOP_K_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY max_temp_c DESC, f.country_code, obs_date) AS INTEGER) AS rank_no,
+       f.country_code, d.country_name, obs_date, max_temp_c
+FROM daily_weather f JOIN country_dimension d ON d.country_code = f.country_code
+ORDER BY rank_no LIMIT 10
+"""
+
+LATITUDE_BAND_SUMMARY_SQL = """
+SELECT CAST(floor(d.latitude / 10) * 10 AS INTEGER) AS band_start, COUNT(DISTINCT f.country_code) AS countries,
+       COUNT(*) AS days,
+       CAST(round(SUM(CAST((max_temp_c + min_temp_c) / 2 AS DECIMAL(18,6))) / COUNT(*), 2) AS DOUBLE) AS mean_temp_c,
+       CAST(round(SUM(CAST(precipitation_mm AS DECIMAL(18,6))) / COUNT(*), 2) AS DOUBLE) AS mean_precipitation_mm
+FROM daily_weather f JOIN country_dimension d ON d.country_code = f.country_code
+WHERE d.latitude IS NOT NULL
+GROUP BY band_start ORDER BY band_start
+"""
+
+GRID_CELL_DAILY_MEAN_SQL = """
+SELECT CAST(floor(d.latitude / 5) * 5 AS DOUBLE) AS lat_cell, CAST(floor(d.longitude / 5) * 5 AS DOUBLE) AS lon_cell,
+       f.obs_date, COUNT(DISTINCT f.country_code) AS countries,
+       AVG((max_temp_c + min_temp_c) / 2) AS avg_temp_c, SUM(precipitation_mm) AS total_precipitation_mm
+FROM daily_weather f JOIN country_dimension d ON d.country_code = f.country_code
+WHERE d.latitude IS NOT NULL AND d.longitude IS NOT NULL
+GROUP BY lat_cell, lon_cell, f.obs_date
+"""
