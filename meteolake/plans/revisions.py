@@ -46,3 +46,29 @@ def value_revisions_df(responses: DataFrame) -> DataFrame:
                     F.max("loaded_at").alias("last_loaded_at"),
                     (F.max("max_temp_c") - F.min("max_temp_c")).alias("max_temp_change_c")))
     return per_day.where((F.col("__responses") >= 2) & (F.col("versions") >= 2)).drop("__responses")
+
+
+def first_delivery_facts_df(facts: DataFrame, responses: DataFrame) -> DataFrame:
+    """Batch form of the streaming fact ingest: stored facts plus earliest deliveries."""
+    from meteolake.operators.keys import insert_missing
+    from meteolake.schemas import FACT_COLUMNS
+    days = payload_daily_rows_df(responses).withColumnRenamed("location_code", "country_code")
+    first = earliest_per_key(days, ["country_code", "obs_date"], ["loaded_at", "response_id", "position"])
+    return insert_missing(facts.select(*FACT_COLUMNS), first.select(*FACT_COLUMNS), ["country_code", "obs_date"])
+
+
+def heat_alerts_df(responses: DataFrame, threshold_c: float = 35.0) -> DataFrame:
+    """Batch form of the streaming heat alerts."""
+    hot = payload_daily_rows_df(responses).where(F.col("max_temp_c") >= F.lit(threshold_c))
+    return (hot.groupBy("location_code", "obs_date")
+            .agg(F.min("loaded_at").alias("first_alert_at"), F.max("max_temp_c").alias("peak_temp_c"),
+                 F.count_distinct("response_id").cast("int").alias("deliveries")))
+
+
+def latest_usable_payloads_df(responses: DataFrame) -> DataFrame:
+    """Batch form of the streaming staging: newest usable payload per code."""
+    from meteolake.operators.keys import latest_per_key
+    from meteolake.plans.payloads import usable_flag
+    cols = ["location_code", "response_id", "run_id", "loaded_at", "payload"]
+    return latest_per_key(responses.where(usable_flag()).select(*cols), ["location_code"],
+                          ["loaded_at", "response_id"])

@@ -457,3 +457,37 @@ def facts_with_dimension_as_of(spark: SparkSession, base: str) -> DataFrame:
 def country_name_collisions(spark: SparkSession, base: str) -> DataFrame:
     """Names shared by several codes."""
     return geo.country_name_collisions_df(_dim(spark, base))
+
+
+# Streaming -----------------------------------------------------------------------
+# Each job streams the response log folder through Structured Streaming until
+# all available input is consumed, writing under a fresh folder inside the
+# session's checkpoint folder, and returns the resulting table.
+
+def stream_fact_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Daily facts kept current from the streamed response log, first delivery winning."""
+    from meteolake.streaming.jobs import FactIngest, response_stream, scratch_root
+    ingest = FactIngest(spark, scratch_root(spark, "fact-ingest"))
+    ingest.run(response_stream(spark, T.table_path(base, "weather_responses")))
+    return ingest.current_facts(_facts(spark, base))
+
+
+def stream_latest_payload(spark: SparkSession, base: str) -> DataFrame:
+    """Per location code, the newest usable payload, kept as streaming state."""
+    from meteolake.streaming.jobs import latest_payload_stream, response_stream, scratch_root
+    return latest_payload_stream(spark, response_stream(spark, T.table_path(base, "weather_responses")),
+                                 scratch_root(spark, "latest-payload"))
+
+
+def stream_heat_alerts(spark: SparkSession, base: str, threshold_c: float = 35.0) -> DataFrame:
+    """One alert per (code, date) whose delivered maximum reaches the threshold."""
+    from meteolake.streaming.jobs import heat_alert_stream, response_stream, scratch_root
+    return heat_alert_stream(spark, response_stream(spark, T.table_path(base, "weather_responses")),
+                             scratch_root(spark, "heat-alerts"), threshold_c)
+
+
+def stream_failure_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Failed fetches per region in hourly request-time windows, watermarked."""
+    from meteolake.streaming.jobs import failure_window_stream, response_stream, scratch_root
+    return failure_window_stream(spark, response_stream(spark, T.table_path(base, "weather_responses")),
+                                 T.fetch_runs(spark, base), scratch_root(spark, "failure-windows"))
