@@ -67,12 +67,14 @@ def dimension_load_run_df(runs: DataFrame, snapshots: DataFrame, dimension: Data
     return upsert(dimension, rows, ["country_code"])
 
 
-def staged_day_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Candidate fact rows and rejects of staged payloads.
+def staged_day_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Candidate fact rows, rejects and all day rows of staged payloads.
 
-    Returns ``(candidates, rejects)``.  Candidates hold one row per
+    Returns ``(candidates, rejects, days)``.  Candidates hold one row per
     (code, date), the lowest position of a repeated date winning; rejects hold
-    whole payloads (``position`` NULL) and days with a bad date.
+    whole payloads (``position`` NULL) and days with a bad date; ``days``
+    holds every loadable day row, repeated dates included (the candidate
+    count a load reports).
     """
     keep = ["location_code", "response_id"]
     parsed = parse_weather_payloads(staged.select(*keep, "payload"), keep=keep)
@@ -86,13 +88,13 @@ def staged_day_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     bad_days = (_days(parsed, keep).where(F.col("obs_date").isNull())
                 .select(*keep, F.col("position").cast("int").alias("position"),
                         F.lit("bad_date").alias("reason"), F.col("raw_time").alias("raw_value")))
-    return candidates, whole.unionByName(bad_days)
+    return candidates, whole.unionByName(bad_days), days
 
 
 def fact_load_run_df(runs: DataFrame, responses: DataFrame, facts: DataFrame,
                      run_id: int | None = None) -> DataFrame:
     run = run_context(runs, run_id)
-    candidates, _ = staged_day_rows(staged_payloads(runs, responses, run.as_of))
+    candidates, _, _ = staged_day_rows(staged_payloads(runs, responses, run.as_of))
     return insert_missing(facts.select(*FACT_COLUMNS), candidates, FACT_KEY)
 
 
@@ -123,13 +125,13 @@ def weather_refresh_counts(runs: DataFrame, snapshots: DataFrame, responses: Dat
     own = distinct_by(responses.where(F.col("run_id") == F.lit(run.run_id))
                       .select("response_id", "http_status", "payload"), ["response_id"])
     staged = staged_payloads(runs, responses, run.as_of)
-    candidates, rejects = staged_day_rows(staged)
+    candidates, rejects, days = staged_day_rows(staged)
     inserted = anti_join_null_safe(candidates, facts.select(*FACT_KEY), FACT_KEY)
     metrics = (_metric(countries, "countries_received")
                .unionByName(_metric(own, "requested"))
                .unionByName(_metric(own, "failed", F.count(F.when(~usable_flag(), F.lit(1)))))
                .unionByName(_metric(staged, "staged"))
-               .unionByName(_metric(candidates, "candidate_rows"))
+               .unionByName(_metric(days, "candidate_rows"))
                .unionByName(_metric(inserted, "inserted_rows"))
                .unionByName(_metric(rejects, "rejected")))
     return metrics.groupBy().agg(
