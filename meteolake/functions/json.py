@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Variant element types that count as JSON numbers (VOID is a JSON null).
-_NUMERIC_ARRAY = r"^ARRAY<(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\([0-9]+,[0-9]+\)|VOID)>$"
+NUMERIC_ARRAY = r"^ARRAY<(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\([0-9]+,[0-9]+\)|VOID)>$"
 _NUMBER = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\([0-9]+,[0-9]+\))$"
 _INTEGER = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$"
 
@@ -39,7 +39,7 @@ def is_array(v: Column) -> Column:
 
 def is_numeric_array(v: Column) -> Column:
     """True when every element is a JSON number or null."""
-    return F.coalesce(kind(v).rlike(_NUMERIC_ARRAY), F.lit(False))
+    return F.coalesce(kind(v).rlike(NUMERIC_ARRAY), F.lit(False))
 
 
 def is_number(v: Column) -> Column:

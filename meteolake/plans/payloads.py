@@ -44,49 +44,70 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return distinct_by(responses, ["response_id"])
 
 
+_TYPED_DAILY = ("daily struct<time: array<string>, "
+                + ", ".join(f"{m}: array<double>" for m in DAILY_MEASURES) + ">")
+
+
+def _once(*cols: Column) -> Column:
+    """Wrap values in a one-row generator.
+
+    Catalyst pushes filters down through projections and inlines the
+    projected expressions, which would repeat a JSON parse for every
+    reference.  Predicates are never pushed below a generator, so values
+    produced by one are computed exactly once per row.
+    """
+    return F.explode(F.array(F.struct(*cols)))
+
+
 def parse_weather_payloads(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse payloads and classify them.
 
     Adds ``payload_reject`` (``not_json``, ``no_daily``, ``missing_array``,
     ``bad_number`` or NULL when the payload can load), the ``time`` array as
     text, the five measure arrays as doubles and ``shortest`` (the length of
-    the shortest of the six arrays).  ``keep`` lists the input columns to
-    carry along (default: all but the payload).
+    the shortest of the six arrays, NULL for a rejected payload).  ``keep``
+    lists the input columns to carry along (default: all but the payload).
+
+    The payload is parsed twice, each time once: to VARIANT, which decides
+    validity and the JSON type of every array (a number sent as text is
+    caught here), and with a typed ``from_json``, the fast path to the values.
     """
     keep = keep if keep is not None else [c for c in responses.columns if c != "payload"]
-    v = responses.select(*keep, J.parse(F.col("payload")).alias("__v"))
-    raw = {a: J.get(F.col("__v"), f"$.daily.{a}") for a in ARRAYS}
-    daily = J.get(F.col("__v"), "$.daily")
+    payload = F.col("payload")
+    parsed = responses.select(*keep, _once(J.parse(payload).alias("v"),
+                                           F.from_json(payload, _TYPED_DAILY).alias("j")).alias("__p"))
+    v = F.col("__p.v")
+    kinds = parsed.select(*keep, "__p", _once(
+        *[J.kind(J.get(v, f"$.daily.{a}")).alias(a) for a in ARRAYS]).alias("__k"))
     all_arrays = None
     for a in ARRAYS:
-        c = J.is_array(raw[a])
+        c = F.coalesce(F.col(f"__k.{a}").startswith("ARRAY<"), F.lit(False))
         all_arrays = c if all_arrays is None else all_arrays & c
     all_numeric = None
     for m in DAILY_MEASURES:
-        c = J.is_numeric_array(raw[m])
+        c = F.coalesce(F.col(f"__k.{m}").rlike(J.NUMERIC_ARRAY), F.lit(False))
         all_numeric = c if all_numeric is None else all_numeric & c
-    reject = (F.when(F.col("__v").isNull(), F.lit("not_json"))
-              .when(~J.is_non_empty_object(daily), F.lit("no_daily"))
-              .when(~all_arrays, F.lit("missing_array"))
-              .when(~all_numeric, F.lit("bad_number")))
-    time_text = F.transform(J.get(raw["time"], "$", "array<variant>"),
-                            lambda x: J.get(x, "$", "string"))
-    parsed = v.select(
-        *keep,
-        reject.alias("payload_reject"),
-        time_text.alias("time"),
-        *[J.get(raw[m], "$", "array<double>").alias(m) for m in DAILY_MEASURES],
-    )
+    # With all six arrays present ``daily`` is a non-empty object, so the
+    # object check (which copies the object) runs only for the rare payloads
+    # that miss an array.
+    reject = (F.when(v.isNull(), F.lit("not_json"))
+              .when(all_arrays & all_numeric, F.lit(None).cast("string"))
+              .when(all_arrays, F.lit("bad_number"))
+              .when(~J.is_non_empty_object(J.get(v, "$.daily")), F.lit("no_daily"))
+              .otherwise(F.lit("missing_array")))
+    out = kinds.select(*keep, reject.alias("payload_reject"),
+                       *[F.col(f"__p.j.daily.{a}").alias(a) for a in ARRAYS])
     sizes = [F.size(F.col(a)) for a in ARRAYS]
-    return parsed.withColumn(
+    return out.withColumn(
         "shortest", F.when(F.col("payload_reject").isNull(), F.least(*sizes)).cast("int"))
 
 
 def _days(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Positions below the shortest length of loadable payloads, one row each."""
     zipped = F.arrays_zip(*[F.col(a) for a in ARRAYS])
+    # A rejected payload has a NULL length, so its slice is NULL and explodes to nothing.
     cut = F.slice(zipped, 1, F.col("shortest"))
-    return (parsed.where(F.col("payload_reject").isNull())
+    return (parsed
             .select(*keep, F.posexplode(cut).alias("position", "__d"))
             .select(*keep, "position",
                     F.col("__d.time").alias("raw_time"),
