@@ -69,10 +69,18 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     """Replace stored rows by incoming rows with the same key; keep the rest.
 
     ``incoming`` must already hold one row per key.  Incoming values replace
-    stored ones whole, NULLs included.
+    stored ones whole, NULLs included.  One full outer join on the key (NULLs
+    equal) evaluates each side once - the usual merge plan.
     """
     cols = stored.columns
-    return anti_join_null_safe(stored, incoming, keys).unionByName(incoming.select(*cols))
+    inc = incoming.select(*[F.col(c).alias(f"__n_{c}") for c in cols], F.lit(True).alias("__n"))
+    cond = None
+    for k in keys:
+        c = stored[k].eqNullSafe(inc[f"__n_{k}"])
+        cond = c if cond is None else cond & c
+    j = stored.join(inc, cond, "full_outer")
+    take_new = F.coalesce(F.col("__n"), F.lit(False))
+    return j.select(*[F.when(take_new, F.col(f"__n_{c}")).otherwise(stored[c]).alias(c) for c in cols])
 
 
 def insert_missing(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

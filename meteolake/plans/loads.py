@@ -102,42 +102,44 @@ def catalogue_succeeded(snapshots: DataFrame, run_id: int) -> bool:
     return snapshots.where((F.col("run_id") == F.lit(run_id)) & (F.col("http_status") == 200)).limit(1).count() > 0
 
 
-def _metric(df: DataFrame, name: str, value=None) -> DataFrame:
-    value = F.count(F.lit(1)) if value is None else value
-    return df.agg(value.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
-
-
 COUNT_COLUMNS = ["countries_received", "requested", "failed", "staged",
                  "candidate_rows", "inserted_rows", "rejected"]
 
 
 def weather_refresh_counts(runs: DataFrame, snapshots: DataFrame, responses: DataFrame,
                            facts: DataFrame, run_id: int | None = None) -> DataFrame:
-    """Load counts of one run as a one-row frame (see :func:`weather_refresh_run_df`)."""
+    """Load counts of one run as a one-row frame (see :func:`weather_refresh_run_df`).
+
+    The counts are a few Spark actions over the run's plans; the staged
+    payloads are parsed once and kept for the duration of the counting.
+    """
     spark = runs.sparkSession
     run = run_context(runs, run_id)
+    schema = "run_id bigint, catalogue_ok boolean, " + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)
     if not catalogue_succeeded(snapshots, run.run_id):
-        return spark.createDataFrame(
-            [(run.run_id, False, *([0] * len(COUNT_COLUMNS)))],
-            "run_id bigint, catalogue_ok boolean, " + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS))
+        return spark.createDataFrame([(run.run_id, False, *([0] * len(COUNT_COLUMNS)))], schema)
     snap = successful_snapshots(snapshots.where(F.col("run_id") == F.lit(run.run_id)))
-    countries = country_records(snap.limit(1), keep=["snapshot_id"])
+    countries = country_records(snap.limit(1), keep=["snapshot_id"]).count()
     own = distinct_by(responses.where(F.col("run_id") == F.lit(run.run_id))
                       .select("response_id", "http_status", "payload"), ["response_id"])
+    requested, failed = own.agg(F.count(F.lit(1)), F.count(F.when(~usable_flag(), F.lit(1)))).first()
     staged = staged_payloads(runs, responses, run.as_of)
-    candidates, rejects, days = staged_day_rows(staged)
-    inserted = anti_join_null_safe(candidates, facts.select(*FACT_KEY), FACT_KEY)
-    metrics = (_metric(countries, "countries_received")
-               .unionByName(_metric(own, "requested"))
-               .unionByName(_metric(own, "failed", F.count(F.when(~usable_flag(), F.lit(1)))))
-               .unionByName(_metric(staged, "staged"))
-               .unionByName(_metric(days, "candidate_rows"))
-               .unionByName(_metric(inserted, "inserted_rows"))
-               .unionByName(_metric(rejects, "rejected")))
-    return metrics.groupBy().agg(
-        *[F.coalesce(F.sum(F.when(F.col("metric") == c, F.col("value"))), F.lit(0)).cast("bigint").alias(c)
-          for c in COUNT_COLUMNS]
-    ).select(F.lit(run.run_id).cast("bigint").alias("run_id"), F.lit(True).alias("catalogue_ok"), *COUNT_COLUMNS)
+    keep = ["location_code", "response_id"]
+    parsed = parse_weather_payloads(staged.select(*keep, "payload"), keep=keep).persist()
+    try:
+        n_staged, whole = parsed.agg(F.count(F.lit(1)), F.count(F.col("payload_reject"))).first()
+        n_days, bad_days = _days(parsed, keep).agg(
+            F.count(F.col("obs_date")), F.count(F.when(F.col("obs_date").isNull(), F.lit(1)))).first()
+        candidates = earliest_per_key(
+            daily_rows_from_parsed(parsed, keep).withColumnRenamed("location_code", "country_code"),
+            FACT_KEY, ["position"]).select(*FACT_KEY)
+        inserted = anti_join_null_safe(candidates, facts.select(*FACT_KEY), FACT_KEY).count()
+        counts = (n_staged, n_days, inserted, whole + bad_days)
+    finally:
+        parsed.unpersist()
+    n_staged, n_days, n_inserted, n_rejected = counts
+    return spark.createDataFrame(
+        [(run.run_id, True, countries, requested, failed, n_staged, n_days, n_inserted, n_rejected)], schema)
 
 
 def weather_refresh_run_df(runs, snapshots, responses, dimension, facts, run_id=None) -> DataFrame:
