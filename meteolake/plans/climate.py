@@ -199,8 +199,10 @@ def iterative_outlier_trim_df(facts: DataFrame, z: float = 3.0, min_kept: int =
         kept = marked.where(~F.col("__drop")).select(CODE, "m")
     summary = kept.groupBy(CODE).agg(F.count(F.lit(1)).alias("kept_days"), F.avg("m").alias("trimmed_mean_c"),
                                      F.stddev_samp("m").alias("trimmed_sd_c"))
-    out = days.join(rounds, null_safe_join_condition(days, rounds, [CODE])).select(days[CODE], "days", "rounds")
-    return (out.join(summary, null_safe_join_condition(out, summary, [CODE]), "left")
+    rounds = rounds.select(F.col(CODE).alias("__k"), "rounds")
+    out = days.join(rounds, days[CODE].eqNullSafe(rounds["__k"])).select(days[CODE], "days", "rounds")
+    summary = summary.withColumnRenamed(CODE, "__k")
+    return (out.join(summary, out[CODE].eqNullSafe(summary["__k"]), "left")
             .select(out[CODE], "days", F.coalesce("kept_days", F.lit(0)).cast("bigint").alias("kept_days"),
                     F.col("rounds").cast("int").alias("rounds"), "trimmed_mean_c", "trimmed_sd_c"))
 
