@@ -94,7 +94,9 @@ def _record_fields() -> list[Column]:
 
 def duplicate_codes_in_snapshot_df(snapshots: DataFrame) -> DataFrame:
     recs = country_records(successful_snapshots(snapshots), keep=["snapshot_id"]).where(F.col("cca3").isNotNull())
-    fields = F.struct(*[c.alias(f"f{i}") for i, c in enumerate(_record_fields())])
+    # The whole latlng array counts here, not only the two coordinates.
+    fields = F.struct(F.col("common_name").alias("n"), F.get(F.col("capitals"), 0).alias("c"),
+                      F.col("latlng").alias("l"))
     # Identical records hash equal; count distinct field tuples null-safely via to_json.
     return (recs.groupBy("snapshot_id", "cca3")
             .agg(F.count(F.lit(1)).cast("int").alias("occurrences"),
@@ -254,3 +256,91 @@ SELECT snapshot_id, run_id, region, loaded_at, payload, CAST(json_array_length(p
 FROM (SELECT DISTINCT ON (snapshot_id) * FROM catalogue_snapshots WHERE http_status = 200)
 WHERE json_valid(payload) AND json_type(payload) = 'ARRAY'
 """
+
+# The country records of every successful snapshot, flattened with DuckDB's
+# JSON functions: one row per array element, fields as ``country_records``.
+_RECORDS_SQL = """
+    SELECT snapshot_id, run_id, region, loaded_at, CAST(i AS INTEGER) AS position,
+           json_extract_string(el, '$.cca3') AS cca3,
+           json_extract_string(el, '$.name.common') AS common_name,
+           CASE WHEN json_type(el, '$.capital') = 'ARRAY' THEN CAST(json_array_length(el, '$.capital') AS INTEGER) END
+               AS capital_count,
+           CASE WHEN json_type(el, '$.capital') = 'ARRAY' THEN json_extract_string(el, '$.capital[0]') END
+               AS first_capital,
+           CASE WHEN json_type(el, '$.capitalInfo.latlng') = 'ARRAY'
+                THEN CAST(json_array_length(el, '$.capitalInfo.latlng') AS INTEGER) END AS latlng_size,
+           CASE WHEN json_type(el, '$.capitalInfo.latlng') = 'ARRAY'
+                THEN TRY_CAST(json_extract(el, '$.capitalInfo.latlng') AS DOUBLE[]) END AS latlng,
+           el
+    FROM (SELECT *, json_extract(payload, '$[' || i || ']') AS el
+          FROM (SELECT DISTINCT ON (snapshot_id) * FROM catalogue_snapshots WHERE http_status = 200) s,
+               range(CAST(CASE WHEN json_valid(payload) AND json_type(payload) = 'ARRAY'
+                               THEN json_array_length(payload) ELSE 0 END AS BIGINT)) r(i))"""
+
+CATALOGUE_COUNTRIES_SQL = f"""
+SELECT snapshot_id, region, position, cca3, common_name, capital_count, first_capital, latlng_size,
+       latlng[1] AS latitude, latlng[2] AS longitude
+FROM ({_RECORDS_SQL})
+"""
+
+CATALOGUE_RECORD_SHAPES_SQL = f"""
+SELECT snapshot_id, position, cca3,
+       coalesce(capital_count > 0 AND latlng_size = 2, false) AS fetchable,
+       coalesce(latlng[1] IS NOT NULL, false) AS in_dimension,
+       CASE WHEN coalesce(capital_count, 0) = 0 THEN 'no_capital'
+            WHEN coalesce(latlng_size, 0) = 0 THEN 'no_coordinates'
+            WHEN latlng_size <> 2 THEN 'bad_coordinate_count'
+            WHEN latlng[1] IS NULL THEN 'null_latitude'
+            WHEN cca3 IS NULL THEN 'null_code'
+            WHEN common_name IS NULL THEN 'no_name'
+            ELSE 'ok' END AS reason
+FROM ({_RECORDS_SQL})
+"""
+
+DUPLICATE_CODES_IN_SNAPSHOT_SQL = f"""
+SELECT snapshot_id, cca3, CAST(count(*) AS INTEGER) AS occurrences, CAST(max(position) AS INTEGER) AS winning_position,
+       count(DISTINCT {{'n': common_name, 'c': first_capital, 'l': latlng}}) > 1 AS differs
+FROM ({_RECORDS_SQL}) WHERE cca3 IS NOT NULL
+GROUP BY snapshot_id, cca3 HAVING count(*) > 1
+"""
+
+# Dimension fields per (snapshot, code), the highest position winning.
+_SNAPSHOT_DIMENSION_SQL = f"""
+    SELECT snapshot_id, region, loaded_at, cca3 AS country_code, common_name AS country_name,
+           CASE WHEN coalesce(capital_count, 0) > 0 THEN first_capital ELSE 'Tundmatu' END AS capital,
+           latlng[1] AS latitude, latlng[2] AS longitude
+    FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_id, cca3 ORDER BY position DESC) AS rn
+          FROM ({_RECORDS_SQL}) WHERE cca3 IS NOT NULL AND latlng[1] IS NOT NULL)
+    WHERE rn = 1"""
+
+DIMENSION_HISTORY_SQL = f"""
+SELECT country_code, valid_from, lead(valid_from) OVER w AS valid_to, country_name, capital, latitude, longitude,
+       lead(valid_from) OVER w IS NULL AS is_current
+FROM (
+  SELECT country_code, loaded_at AS valid_from, snapshot_id, country_name, capital, latitude, longitude,
+         lag({{'n': country_name, 'c': capital, 'la': latitude, 'lo': longitude}})
+             OVER (PARTITION BY country_code ORDER BY loaded_at, snapshot_id) AS prev
+  FROM ({_SNAPSHOT_DIMENSION_SQL}))
+WHERE prev IS NULL OR prev IS DISTINCT FROM {{'n': country_name, 'c': capital, 'la': latitude, 'lo': longitude}}
+WINDOW w AS (PARTITION BY country_code ORDER BY valid_from, snapshot_id)
+"""
+
+CATALOGUE_SNAPSHOT_DIFF_SQL = f"""
+WITH snaps AS (
+  SELECT snapshot_id, lag(snapshot_id) OVER (PARTITION BY region ORDER BY loaded_at, snapshot_id) AS previous_snapshot_id
+  FROM (SELECT DISTINCT ON (snapshot_id) * FROM catalogue_snapshots WHERE http_status = 200)),
+recs AS (
+  SELECT snapshot_id, cca3, {{'n': common_name, 'c': first_capital, 'la': latlng[1], 'lo': latlng[2]}} AS f
+  FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_id, cca3 ORDER BY position DESC) AS rn
+        FROM ({_RECORDS_SQL}) WHERE cca3 IS NOT NULL) WHERE rn = 1),
+pairs AS (SELECT * FROM snaps WHERE previous_snapshot_id IS NOT NULL)
+SELECT p.snapshot_id, n.cca3, p.previous_snapshot_id,
+       CASE WHEN o.cca3 IS NULL THEN 'added' ELSE 'changed' END AS change
+FROM pairs p JOIN recs n ON n.snapshot_id = p.snapshot_id
+LEFT JOIN recs o ON o.snapshot_id = p.previous_snapshot_id AND o.cca3 = n.cca3
+WHERE o.cca3 IS NULL OR o.f IS DISTINCT FROM n.f
+UNION ALL
+SELECT p.snapshot_id, o.cca3, p.previous_snapshot_id, 'removed' AS change
+FROM pairs p JOIN recs o ON o.snapshot_id = p.previous_snapshot_id
+WHERE NOT EXISTS (SELECT 1 FROM recs n WHERE n.snapshot_id = p.snapshot_id AND n.cca3 = o.cca3)
+"""

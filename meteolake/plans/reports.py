@@ -278,3 +278,46 @@ FROM daily_weather f JOIN country_dimension d ON d.country_code = f.country_code
 WHERE d.latitude IS NOT NULL AND d.longitude IS NOT NULL
 GROUP BY lat_cell, lon_cell, f.obs_date
 """
+
+# The default date window of the windowed reports: the last 31 stored days.
+_LAST_31_DAYS_SQL = ("obs_date BETWEEN (SELECT max(obs_date) FROM daily_weather) - 30 "
+                     "AND (SELECT max(obs_date) FROM daily_weather)")
+_WINDOW_FACT_SUMS_SQL = f"""
+    SELECT country_code, COUNT(*) AS n,
+           SUM(CAST(round((max_temp_c + min_temp_c) * 100) AS BIGINT)) AS S,
+           CAST(round(SUM(CAST(precipitation_mm AS DECIMAL(18,6))), 2) AS DOUBLE) AS P
+    FROM daily_weather WHERE country_code IS NOT NULL AND {_LAST_31_DAYS_SQL} GROUP BY country_code"""
+
+TEMPERATURE_RANKING_WINDOW_SQL = f"""
+SELECT d.capital, d.country_name, {_MEAN_TEMP_SQL} AS avg_temp_c
+FROM ({_WINDOW_FACT_SUMS_SQL}) f JOIN country_dimension d ON d.country_code = f.country_code
+ORDER BY avg_temp_c DESC, f.country_code
+"""
+
+PRECIPITATION_RANKING_WINDOW_SQL = f"""
+SELECT d.country_name, P AS total_precipitation_mm
+FROM ({_WINDOW_FACT_SUMS_SQL}) f JOIN country_dimension d ON d.country_code = f.country_code
+ORDER BY total_precipitation_mm DESC, f.country_code
+"""
+
+PERIOD_SUMMARY_WINDOW_SQL = f"""
+SELECT d.country_name, MIN(f.obs_date) AS period_start, MAX(f.obs_date) AS period_end,
+       MAX(f.max_temp_c) AS highest_temp_c, MIN(f.min_temp_c) AS lowest_temp_c,
+       CAST(round(SUM(CAST(f.precipitation_mm AS DECIMAL(18,6))), 2) AS DOUBLE) AS total_precipitation_mm,
+       MAX(f.max_wind_kmh) AS max_wind_kmh,
+       CAST(round(SUM(CAST(f.sunshine_hours AS DECIMAL(18,6))), 2) AS DOUBLE) AS total_sunshine_hours
+FROM daily_weather f JOIN country_dimension d ON d.country_code = f.country_code
+WHERE {_LAST_31_DAYS_SQL}
+GROUP BY d.country_code, d.country_name
+"""
+
+MONTHLY_TEMPERATURE_RANK_SQL = """
+SELECT month, country_code, country_name, days, avg_temp_c,
+       CAST(rank() OVER (PARTITION BY month ORDER BY avg_temp_c DESC) AS INTEGER) AS temp_rank
+FROM (
+  SELECT f.country_code, CAST(date_trunc('month', obs_date) AS DATE) AS month, d.country_name, COUNT(*) AS days,
+         CAST(sign(SUM(s)) * ((abs(SUM(s)) + COUNT(*)) // (2 * COUNT(*))) / 100.0 AS DOUBLE) AS avg_temp_c
+  FROM (SELECT *, CAST(round((max_temp_c + min_temp_c) * 100) AS BIGINT) AS s FROM daily_weather) f
+  JOIN country_dimension d ON d.country_code = f.country_code
+  GROUP BY f.country_code, month, d.country_name)
+"""
