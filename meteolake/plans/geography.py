@@ -20,9 +20,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions.geo import EARTH_RADIUS_KM, haversine_km
+from meteolake.functions.geo import EARTH_RADIUS_KM, HAVERSINE_KM_SQL, haversine_km
 from meteolake.operators.keys import latest_per_key
-from meteolake.plans.catalogue import dimension_versions
+from meteolake.plans.catalogue import DIMENSION_HISTORY_SQL, dimension_versions
 from meteolake.plans.payloads import usable_flag
 from meteolake.schemas import FACT_COLUMNS
 
@@ -144,3 +144,62 @@ def country_name_collisions_df(dimension: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set(CODE)).alias("codes"))
             .withColumn("code_count", F.size("codes").cast("int"))
             .where(F.col("code_count") >= 2))
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.  The
+# nearest capital is found by comparing every pair of candidates.
+NEAREST_CAPITAL_SQL = f"""
+WITH c AS (SELECT country_code, latitude, longitude FROM country_dimension
+           WHERE country_code IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+p AS (SELECT a.country_code, b.country_code AS nearest_code,
+             {HAVERSINE_KM_SQL.format(lat1="a.latitude", lon1="a.longitude", lat2="b.latitude", lon2="b.longitude")}
+                 AS distance_km
+      FROM c a JOIN c b ON a.country_code <> b.country_code)
+SELECT country_code, nearest_code, distance_km
+FROM (SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY distance_km, nearest_code) AS rn FROM p)
+WHERE rn = 1
+"""
+
+NEIGHBOUR_TEMPERATURE_DIFFERENCE_SQL = f"""
+WITH p AS ({NEAREST_CAPITAL_SQL}),
+f AS (SELECT country_code, obs_date, (max_temp_c + min_temp_c) / 2 AS m FROM daily_weather)
+SELECT p.country_code, p.nearest_code, p.distance_km, COUNT(*) AS common_days,
+       AVG(a.m - b.m) AS mean_diff_c, AVG(abs(a.m - b.m)) AS mean_abs_diff_c
+FROM p JOIN f a ON a.country_code = p.country_code
+JOIN f b ON b.country_code = p.nearest_code AND b.obs_date = a.obs_date
+GROUP BY p.country_code, p.nearest_code, p.distance_km
+"""
+
+COORDINATE_MISMATCH_SQL = f"""
+WITH n AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_code ORDER BY loaded_at DESC, response_id DESC) AS rn
+                 FROM weather_responses WHERE http_status = 200 AND payload IS NOT NULL AND json_valid(payload))
+  WHERE rn = 1),
+j AS (
+  SELECT d.country_code, d.latitude AS dim_latitude, d.longitude AS dim_longitude,
+         n.latitude AS request_latitude, n.longitude AS request_longitude,
+         {HAVERSINE_KM_SQL.format(lat1="d.latitude", lon1="d.longitude", lat2="n.latitude", lon2="n.longitude")}
+             AS distance_km,
+         n.response_id
+  FROM country_dimension d JOIN n ON n.location_code = d.country_code
+  WHERE d.country_code IS NOT NULL AND d.latitude IS NOT NULL AND d.longitude IS NOT NULL)
+SELECT * FROM j WHERE distance_km > 25
+"""
+
+# Surrounding white space is the Unicode White_Space set: ASCII white space,
+# U+000B, U+0085 and the separator categories.
+COUNTRY_NAME_COLLISIONS_SQL = r"""
+SELECT name_key, list_sort(list(DISTINCT country_code)) AS codes, CAST(count(DISTINCT country_code) AS INTEGER) AS code_count
+FROM (SELECT lower(regexp_replace(country_name, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')) AS name_key,
+             country_code
+      FROM country_dimension WHERE country_name IS NOT NULL AND country_code IS NOT NULL)
+GROUP BY name_key HAVING count(DISTINCT country_code) >= 2
+"""
+
+FACTS_WITH_DIMENSION_AS_OF_SQL = f"""
+SELECT f.country_code, f.obs_date, f.max_temp_c, f.min_temp_c, f.precipitation_mm, f.max_wind_kmh, f.sunshine_hours,
+       v.country_name, v.capital, v.valid_from AS version_from
+FROM daily_weather f LEFT JOIN ({DIMENSION_HISTORY_SQL}) v
+  ON v.country_code = f.country_code AND v.valid_from <= CAST(f.obs_date AS TIMESTAMP)
+ AND (v.valid_to IS NULL OR v.valid_to > CAST(f.obs_date AS TIMESTAMP))
+"""

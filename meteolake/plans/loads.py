@@ -24,7 +24,7 @@ from meteolake.operators.keys import (anti_join_null_safe, distinct_by, earliest
                                       insert_missing, latest_per_key, upsert)
 from meteolake.plans.catalogue import (country_records, dimension_records, run_context,
                                        successful_snapshots)
-from meteolake.plans.payloads import (FACT_MEASURES, _days, daily_rows_from_parsed,
+from meteolake.plans.payloads import (FACT_MEASURES, PAYLOAD_DAILY_ROWS_SQL, _days, daily_rows_from_parsed,
                                       parse_weather_payloads, usable_flag)
 from meteolake.schemas import FACT_COLUMNS
 
@@ -245,12 +245,7 @@ SELECT c.* FROM cand c WHERE NOT EXISTS (
 """
 
 
-def _fact_load_run_reference_sql() -> str:
-    from meteolake.plans.payloads import PAYLOAD_DAILY_ROWS_SQL
-    return fact_load_run_sql(PAYLOAD_DAILY_ROWS_SQL)
-
-
-FACT_LOAD_RUN_SQL = _fact_load_run_reference_sql()
+FACT_LOAD_RUN_SQL = fact_load_run_sql(PAYLOAD_DAILY_ROWS_SQL)
 
 ORPHAN_FACTS_SQL = """
 SELECT country_code, COUNT(*) AS fact_rows, MIN(obs_date) AS first_date, MAX(obs_date) AS last_date
@@ -270,3 +265,19 @@ WHERE d.country_code IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM weather_responses w WHERE w.location_code = d.country_code AND w.http_status = 200
     AND w.payload IS NOT NULL AND json_valid(w.payload))
 """
+
+FACTS_LATEST_REVISION_SQL = f"""
+WITH c AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_code, obs_date
+                                              ORDER BY loaded_at DESC, response_id DESC, position) AS rn
+                 FROM ({PAYLOAD_DAILY_ROWS_SQL})) WHERE rn = 1)
+SELECT CASE WHEN c.obs_date IS NOT NULL THEN c.location_code ELSE f.country_code END AS country_code,
+       coalesce(c.obs_date, f.obs_date) AS obs_date,
+       CASE WHEN c.obs_date IS NOT NULL THEN c.max_temp_c ELSE f.max_temp_c END AS max_temp_c,
+       CASE WHEN c.obs_date IS NOT NULL THEN c.min_temp_c ELSE f.min_temp_c END AS min_temp_c,
+       CASE WHEN c.obs_date IS NOT NULL THEN c.precipitation_mm ELSE f.precipitation_mm END AS precipitation_mm,
+       CASE WHEN c.obs_date IS NOT NULL THEN c.max_wind_kmh ELSE f.max_wind_kmh END AS max_wind_kmh,
+       CASE WHEN c.obs_date IS NOT NULL THEN c.sunshine_hours ELSE f.sunshine_hours END AS sunshine_hours
+FROM daily_weather f FULL OUTER JOIN c
+  ON f.country_code IS NOT DISTINCT FROM c.location_code AND f.obs_date = c.obs_date
+"""

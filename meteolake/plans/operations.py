@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meteolake.functions import json as J
 from meteolake.functions.dates import month_start, seconds_between
-from meteolake.functions.geo import haversine_km
+from meteolake.functions.geo import HAVERSINE_KM_SQL, haversine_km
 from meteolake.functions.numeric import as_decimal, round_half_up
 from meteolake.operators.keys import distinct_by
 from meteolake.plans.payloads import distinct_responses, usable_flag
@@ -263,3 +263,24 @@ FROM (SELECT *, SUM(CASE WHEN prev IS NULL OR epoch_us(requested_at) - epoch_us(
             FROM (SELECT DISTINCT ON (response_id) * FROM weather_responses) w JOIN fetch_runs r ON r.run_id = w.run_id))
 GROUP BY region, burst
 """
+
+_NUMBER_TYPES_SQL = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+RESPONSE_METADATA_SQL = f"""
+SELECT response_id, location_code, returned_latitude, returned_longitude, timezone, utc_offset_seconds, elevation_m,
+       {HAVERSINE_KM_SQL.format(lat1="latitude", lon1="longitude", lat2="returned_latitude", lon2="returned_longitude")}
+           AS offset_km
+FROM (
+  SELECT response_id, location_code, latitude, longitude,
+         CASE WHEN json_type(payload, '$.latitude') IN {_NUMBER_TYPES_SQL}
+              THEN CAST(json_extract(payload, '$.latitude') AS DOUBLE) END AS returned_latitude,
+         CASE WHEN json_type(payload, '$.longitude') IN {_NUMBER_TYPES_SQL}
+              THEN CAST(json_extract(payload, '$.longitude') AS DOUBLE) END AS returned_longitude,
+         CASE WHEN json_type(payload, '$.timezone') = 'VARCHAR' THEN json_extract_string(payload, '$.timezone') END
+             AS timezone,
+         CASE WHEN json_type(payload, '$.utc_offset_seconds') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract(payload, '$.utc_offset_seconds') AS INTEGER) END AS utc_offset_seconds,
+         CASE WHEN json_type(payload, '$.elevation') IN {_NUMBER_TYPES_SQL}
+              THEN CAST(json_extract(payload, '$.elevation') AS DOUBLE) END AS elevation_m
+  FROM (SELECT DISTINCT ON (response_id) * FROM weather_responses WHERE http_status = 200)
+  WHERE payload IS NOT NULL AND json_valid(payload))
+"""

@@ -239,3 +239,26 @@ UNION ALL
 SELECT response_id, location_code, position, 'bad_date' AS reason, t AS raw_value
 FROM (SELECT *, {_STRICT_DATE_SQL} AS obs_date FROM ({_DAYS_SQL})) WHERE obs_date IS NULL
 """
+
+TRUNCATED_DAY_COUNTS_SQL = """
+SELECT response_id, location_code, CAST(lt AS INTEGER) AS time_length,
+       CAST(greatest(lt, l1, l2, l3, l4, l5) AS INTEGER) AS longest, CAST(least(lt, l1, l2, l3, l4, l5) AS INTEGER) AS shortest,
+       CAST(greatest(lt, l1, l2, l3, l4, l5) - least(lt, l1, l2, l3, l4, l5) AS INTEGER) AS days_lost
+FROM (
+  SELECT response_id, location_code,
+         json_array_length(payload, '$.daily.time') AS lt,
+         json_array_length(payload, '$.daily.temperature_2m_max') AS l1,
+         json_array_length(payload, '$.daily.temperature_2m_min') AS l2,
+         json_array_length(payload, '$.daily.precipitation_sum') AS l3,
+         json_array_length(payload, '$.daily.wind_speed_10m_max') AS l4,
+         json_array_length(payload, '$.daily.sunshine_duration') AS l5
+  FROM (SELECT DISTINCT ON (response_id) * FROM weather_responses WHERE http_status = 200)
+  WHERE payload IS NOT NULL AND json_valid(payload)
+    AND coalesce(json_type(payload, '$.daily.time') = 'ARRAY', false)
+    AND coalesce(json_type(payload, '$.daily.temperature_2m_max') = 'ARRAY', false)
+    AND coalesce(json_type(payload, '$.daily.temperature_2m_min') = 'ARRAY', false)
+    AND coalesce(json_type(payload, '$.daily.precipitation_sum') = 'ARRAY', false)
+    AND coalesce(json_type(payload, '$.daily.wind_speed_10m_max') = 'ARRAY', false)
+    AND coalesce(json_type(payload, '$.daily.sunshine_duration') = 'ARRAY', false))
+WHERE greatest(lt, l1, l2, l3, l4, l5) > least(lt, l1, l2, l3, l4, l5)
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.operators.keys import earliest_per_key
-from meteolake.plans.payloads import FACT_MEASURES, payload_daily_rows_df
+from meteolake.plans.payloads import (DAILY_ROWS_KEEP_NULLS_SQL, FACT_MEASURES, PAYLOAD_DAILY_ROWS_SQL,
+                                      payload_daily_rows_df)
 
 
 def gap_fill_interpolation_df(responses: DataFrame) -> DataFrame:
@@ -72,3 +73,42 @@ def latest_usable_payloads_df(responses: DataFrame) -> DataFrame:
     cols = ["location_code", "response_id", "run_id", "loaded_at", "payload"]
     return latest_per_key(responses.where(usable_flag()).select(*cols), ["location_code"],
                           ["loaded_at", "response_id"])
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+
+# Day rows with only the lowest position of each date within a response.
+_FIRST_POSITION_ROWS_SQL = f"""
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY response_id, obs_date ORDER BY position) AS rn
+                   FROM ({PAYLOAD_DAILY_ROWS_SQL})) WHERE rn = 1"""
+
+VALUE_REVISIONS_SQL = f"""
+SELECT location_code, obs_date,
+       CAST(count(DISTINCT {{'a': max_temp_c, 'b': min_temp_c, 'c': precipitation_mm, 'd': max_wind_kmh,
+                             'e': sunshine_hours}}) AS INTEGER) AS versions,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       max(max_temp_c) - min(max_temp_c) AS max_temp_change_c
+FROM ({_FIRST_POSITION_ROWS_SQL})
+GROUP BY location_code, obs_date
+HAVING count(DISTINCT response_id) >= 2
+   AND count(DISTINCT {{'a': max_temp_c, 'b': min_temp_c, 'c': precipitation_mm, 'd': max_wind_kmh,
+                        'e': sunshine_hours}}) >= 2
+"""
+
+_MEASURES = ["max_temp_c", "min_temp_c", "precipitation_mm", "max_wind_kmh", "sunshine_hours"]
+_BEFORE = "OVER (PARTITION BY response_id ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_AFTER = "OVER (PARTITION BY response_id ORDER BY position ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
+_NEIGHBOURS_SQL = ",\n".join(
+    f"last_value({m} IGNORE NULLS) {_BEFORE} AS {m}_pv, "
+    f"last_value(CASE WHEN {m} IS NOT NULL THEN position END IGNORE NULLS) {_BEFORE} AS {m}_pp, "
+    f"first_value({m} IGNORE NULLS) {_AFTER} AS {m}_nv, "
+    f"first_value(CASE WHEN {m} IS NOT NULL THEN position END IGNORE NULLS) {_AFTER} AS {m}_np"
+    for m in _MEASURES)
+GAP_FILL_INTERPOLATION_SQL = f"""
+SELECT response_id, location_code, position, obs_date,
+       {", ".join(f"coalesce({m}, {m}_pv + ({m}_nv - {m}_pv) * (position - {m}_pp) / ({m}_np - {m}_pp)) AS {m}"
+                  for m in _MEASURES)},
+       CAST({" + ".join(f"CASE WHEN {m} IS NULL AND {m}_pv IS NOT NULL AND {m}_nv IS NOT NULL THEN 1 ELSE 0 END"
+                        for m in _MEASURES)} AS INTEGER) AS filled_measures
+FROM (SELECT *, {_NEIGHBOURS_SQL} FROM ({DAILY_ROWS_KEEP_NULLS_SQL}))
+"""
