@@ -172,25 +172,65 @@ def latest_catalogue_snapshot_df(snapshots: DataFrame) -> DataFrame:
                           ["region"], ["loaded_at", "snapshot_id"])
 
 
-def dimension_versions(snapshots: DataFrame) -> DataFrame:
-    """Validity intervals of each code's name, capital and coordinates."""
+HISTORY_FIELDS = ["country_name", "capital", "latitude", "longitude"]
+HISTORY_COLUMNS = ["country_code", "valid_from", "valid_to", *HISTORY_FIELDS, "is_current"]
+
+
+def _snapshot_dimension_records(snapshots: DataFrame) -> DataFrame:
+    """Per (snapshot, code) the dimension fields, the highest position winning."""
     recs = dimension_records(country_records(successful_snapshots(snapshots),
                                              keep=["snapshot_id", "loaded_at"]))
     recs = recs.where(F.col("country_code").isNotNull())
-    latest = latest_per_key(recs, ["snapshot_id", "country_code"], ["position"])
-    fields = ["country_name", "capital", "latitude", "longitude"]
+    return latest_per_key(recs, ["snapshot_id", "country_code"], ["position"]).select(
+        "country_code", "loaded_at", "snapshot_id", *HISTORY_FIELDS)
+
+
+def _versions(recs: DataFrame) -> DataFrame:
+    """Collapse each code's records, ordered by load time, into versions.
+
+    A version starts where the fields differ (null-safe) from the previous
+    record; it is valid until the next version starts.  The window runs per
+    code over its records, one per snapshot.
+    """
     w = Window.partitionBy("country_code").orderBy("loaded_at", "snapshot_id")
-    prev = F.lag(F.struct(*fields)).over(w)
-    starts = (latest.withColumn("__prev", prev)
-              .where(F.col("__prev").isNull() | ~F.col("__prev").eqNullSafe(F.struct(*fields))))
-    w2 = Window.partitionBy("country_code").orderBy("loaded_at", "snapshot_id")
+    prev = F.lag(F.struct(*HISTORY_FIELDS)).over(w)
+    starts = (recs.withColumn("__prev", prev)
+              .where(F.col("__prev").isNull() | ~F.col("__prev").eqNullSafe(F.struct(*HISTORY_FIELDS))))
     return starts.select(
         "country_code",
         F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(w2).alias("valid_to"),
-        *fields,
-    ).withColumn("is_current", F.col("valid_to").isNull()).select(
-        "country_code", "valid_from", "valid_to", *fields, "is_current")
+        F.lead("loaded_at").over(w).alias("valid_to"),
+        *HISTORY_FIELDS,
+    ).withColumn("is_current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)
+
+
+def dimension_versions(snapshots: DataFrame) -> DataFrame:
+    """Validity intervals of each code's name, capital and coordinates."""
+    return _versions(_snapshot_dimension_records(snapshots))
+
+
+def merge_dimension_history(open_versions: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge new snapshots into a stored history; return ``(closed, still_open)``.
+
+    ``open_versions`` holds the current version of each code (``valid_to``
+    NULL).  Each open version is placed before the code's new records and the
+    versions are rebuilt from there, so a record equal to the open version
+    extends it and a changed one closes it.  ``closed`` holds only versions
+    closed by this merge (to append to the stored closed versions, which are
+    never rewritten); ``still_open`` is the next set of open versions.
+    Records loaded at or before a code's open version are taken as merged
+    already, so passing a snapshot twice changes nothing.
+    """
+    stored = open_versions.select(
+        "country_code", F.col("valid_from").alias("loaded_at"),
+        F.lit(None).cast("bigint").alias("snapshot_id"), *HISTORY_FIELDS)
+    fresh = _snapshot_dimension_records(snapshots)
+    since = open_versions.select(F.col("country_code").alias("__k"), F.col("valid_from").alias("__from"))
+    fresh = (fresh.join(since, fresh["country_code"] == since["__k"], "left")
+             .where(F.col("__from").isNull() | (F.col("loaded_at") > F.col("__from")))
+             .select(*stored.columns))
+    versions = _versions(stored.unionByName(fresh))
+    return versions.where(F.col("valid_to").isNotNull()), versions.where(F.col("valid_to").isNull())
 
 
 def run_context(runs: DataFrame, run_id: int | None = None):

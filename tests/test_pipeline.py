@@ -95,3 +95,29 @@ def test_pure_plans_agree_with_the_pipeline(spark, scratch):
     shapes = {r.position: r.reason for r in Q.catalogue_record_shapes(spark, base).where("snapshot_id = 1").collect()}
     assert shapes == {0: "ok", 1: "ok", 2: "no_capital", 3: "no_coordinates", 4: "bad_coordinate_count",
                       5: "ok", 6: "ok", 7: "ok", 8: "null_code"}
+
+
+def test_history_and_revised_facts_in_the_store(spark, scratch):
+    from meteolake.plans.catalogue import HISTORY_COLUMNS, dimension_versions
+    from meteolake.plans.loads import facts_latest_revision_df
+    t = golden.tables(spark)
+    job = RefreshJob(spark, f"{scratch}/lake")
+    job.run(1, t["catalogue_snapshots"], t["weather_responses"])
+    closed_after_one = rows(job.lake.read("dim_history"), "country_code", "valid_from")
+    job.run(2, t["catalogue_snapshots"], t["weather_responses"])
+    job.run(2, t["catalogue_snapshots"], t["weather_responses"])
+    hist = rows(job.dimension_history().select(*HISTORY_COLUMNS), "country_code", "valid_from")
+    assert hist == rows(dimension_versions(t["catalogue_snapshots"]).select(*HISTORY_COLUMNS),
+                        "country_code", "valid_from")
+    # Run 2 renames the capital of AAA: the first version is closed, the new one open.
+    aaa = [r for r in hist if r[0] == "AAA"]
+    assert [(r[4], r[2] is None) for r in aaa] == [("Alpha", False), ("Newalpha", True)]
+    assert set(closed_after_one) <= set(hist)
+
+    v1 = job.revise_facts(t["weather_responses"])
+    v2 = job.revise_facts(t["weather_responses"])
+    assert v2 == v1 + 1
+    first = rows(job.lake.read_version("fact_daily_weather_revised", v1), "country_code", "obs_date")
+    assert first == rows(job.lake.read("fact_daily_weather_revised"), "country_code", "obs_date")
+    assert first == rows(facts_latest_revision_df(job.lake.read("fact_daily_weather"), t["weather_responses"]),
+                         "country_code", "obs_date")
