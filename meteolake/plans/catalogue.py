@@ -302,6 +302,7 @@ WHERE json_valid(payload) AND json_type(payload) = 'ARRAY'
 _RECORDS_SQL = """
     SELECT snapshot_id, run_id, region, loaded_at, CAST(i AS INTEGER) AS position,
            json_extract_string(el, '$.cca3') AS cca3,
+           json_extract(el, '$.cca3') IS NOT NULL AS cca3_present,
            json_extract_string(el, '$.name.common') AS common_name,
            CASE WHEN json_type(el, '$.capital') = 'ARRAY' THEN CAST(json_array_length(el, '$.capital') AS INTEGER) END
                AS capital_count,
@@ -384,3 +385,55 @@ SELECT p.snapshot_id, o.cca3, p.previous_snapshot_id, 'removed' AS change
 FROM pairs p JOIN recs o ON o.snapshot_id = p.previous_snapshot_id
 WHERE NOT EXISTS (SELECT 1 FROM recs n WHERE n.snapshot_id = p.snapshot_id AND n.cca3 = o.cca3)
 """
+
+# The run a one-run job takes by default: the latest by as_of, started_at, run_id.
+_LATEST_RUN_ROW_SQL = "(SELECT * FROM fetch_runs ORDER BY as_of DESC, started_at DESC, run_id DESC LIMIT 1)"
+_MEASURE_LIST_SQL = ("['temperature_2m_max', 'temperature_2m_min', 'precipitation_sum', 'wind_speed_10m_max', "
+                     "'sunshine_duration']")
+
+WEATHER_REQUESTS_SQL = f"""
+SELECT r.run_id, c.position, CASE WHEN c.cca3_present THEN c.cca3 ELSE 'TUNDMATU' END AS request_key,
+       c.latlng[1] AS latitude, c.latlng[2] AS longitude,
+       CAST(r.as_of - 33 AS DATE) AS start_date, CAST(r.as_of - 3 AS DATE) AS end_date,
+       {_MEASURE_LIST_SQL} AS measures, 'auto' AS timezone
+FROM ({_RECORDS_SQL}) c JOIN {_LATEST_RUN_ROW_SQL} r ON r.run_id = c.run_id
+WHERE coalesce(c.capital_count > 0 AND c.latlng_size = 2, false)
+"""
+
+RESUME_STOPPED_RUNS_SQL = f"""
+WITH stopped AS (SELECT run_id, as_of FROM fetch_runs WHERE finished_at IS NULL),
+recs AS (
+  SELECT run_id, position, CASE WHEN cca3_present THEN cca3 ELSE 'TUNDMATU' END AS location_code,
+         latlng[1] AS latitude, latlng[2] AS longitude
+  FROM ({_RECORDS_SQL})
+  WHERE run_id IN (SELECT run_id FROM stopped) AND coalesce(capital_count > 0 AND latlng_size = 2, false)),
+owed AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, location_code ORDER BY position DESC) AS rn
+                        FROM recs) WHERE rn = 1)
+SELECT o.run_id, o.location_code, o.latitude, o.longitude,
+       CAST(s.as_of - 33 AS DATE) AS start_date, CAST(s.as_of - 3 AS DATE) AS end_date
+FROM owed o JOIN stopped s ON s.run_id = o.run_id
+WHERE NOT EXISTS (SELECT 1 FROM weather_responses w
+                  WHERE w.run_id = o.run_id AND w.location_code IS NOT DISTINCT FROM o.location_code
+                    AND w.http_status IN (200, 404))
+"""
+
+# The dimension after the default run's load: the region's newest snapshot
+# up to the run's as_of, upserted into the stored dimension.
+DIMENSION_LOAD_RUN_SQL = f"""
+WITH r AS {_LATEST_RUN_ROW_SQL},
+snap AS (
+  SELECT s.snapshot_id FROM catalogue_snapshots s JOIN fetch_runs fr ON fr.run_id = s.run_id, r
+  WHERE s.http_status = 200 AND fr.region = r.region AND fr.as_of <= r.as_of
+  ORDER BY s.loaded_at DESC, s.snapshot_id DESC LIMIT 1),
+recs AS (
+  SELECT cca3 AS country_code, common_name AS country_name,
+         CASE WHEN coalesce(capital_count, 0) > 0 THEN first_capital ELSE 'Tundmatu' END AS capital,
+         latlng[1] AS latitude, latlng[2] AS longitude
+  FROM (SELECT *, row_number() OVER (PARTITION BY cca3 ORDER BY position DESC) AS rn
+        FROM ({_RECORDS_SQL}) WHERE snapshot_id IN (SELECT snapshot_id FROM snap) AND latlng[1] IS NOT NULL)
+  WHERE rn = 1)
+SELECT d.country_code, d.country_name, d.capital, d.latitude, d.longitude FROM country_dimension d
+WHERE NOT EXISTS (SELECT 1 FROM recs WHERE recs.country_code IS NOT DISTINCT FROM d.country_code)
+UNION ALL
+SELECT * FROM recs
+"""

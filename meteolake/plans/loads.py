@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meteolake.operators.keys import (anti_join_null_safe, distinct_by, earliest_per_key,
                                       insert_missing, latest_per_key, upsert)
-from meteolake.plans.catalogue import (country_records, dimension_records, run_context,
+from meteolake.plans.catalogue import (DIMENSION_LOAD_RUN_SQL, country_records, dimension_records, run_context,
                                        successful_snapshots)
 from meteolake.plans.payloads import (FACT_MEASURES, PAYLOAD_DAILY_ROWS_SQL, _days, daily_rows_from_parsed,
                                       parse_weather_payloads, usable_flag)
@@ -281,3 +281,33 @@ SELECT CASE WHEN c.obs_date IS NOT NULL THEN c.location_code ELSE f.country_code
 FROM daily_weather f FULL OUTER JOIN c
   ON f.country_code IS NOT DISTINCT FROM c.location_code AND f.obs_date = c.obs_date
 """
+
+REFRESH_ALL_RUNS_SQL = f"""
+WITH ok AS (SELECT run_id, as_of, started_at FROM fetch_runs WHERE NOT (last_stage IS NULL AND finished_at IS NOT NULL)),
+chosen AS (
+  SELECT response_id, run_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, location_code ORDER BY loaded_at DESC, response_id DESC) AS rn
+    FROM weather_responses WHERE http_status = 200 AND payload IS NOT NULL AND json_valid(payload))
+  WHERE rn = 1),
+days AS (SELECT d.*, c.run_id FROM ({PAYLOAD_DAILY_ROWS_SQL}) d JOIN chosen c ON c.response_id = d.response_id),
+cand AS (
+  SELECT location_code AS country_code, obs_date, max_temp_c, min_temp_c, precipitation_mm, max_wind_kmh, sunshine_hours
+  FROM (SELECT days.*, row_number() OVER (PARTITION BY location_code, obs_date
+                                          ORDER BY ok.as_of, ok.started_at, ok.run_id, position) AS rn
+        FROM days JOIN ok ON ok.run_id = days.run_id)
+  WHERE rn = 1)
+SELECT * FROM daily_weather
+UNION ALL
+SELECT c.* FROM cand c WHERE NOT EXISTS (
+  SELECT 1 FROM daily_weather f WHERE f.country_code IS NOT DISTINCT FROM c.country_code AND f.obs_date = c.obs_date)
+"""
+
+REPORTS_AFTER_REFRESH_SQL = f"""
+WITH dim AS ({DIMENSION_LOAD_RUN_SQL}), facts AS ({FACT_LOAD_RUN_SQL})
+SELECT d.capital, d.country_name,
+       CAST(sign(S) * ((abs(S) + n) // (2 * n)) / 100.0 AS DOUBLE) AS avg_temp_c
+FROM (SELECT country_code, COUNT(*) AS n, SUM(CAST(round((max_temp_c + min_temp_c) * 100) AS BIGINT)) AS S
+      FROM facts WHERE country_code IS NOT NULL GROUP BY country_code) f
+JOIN dim d ON d.country_code = f.country_code
+ORDER BY avg_temp_c DESC, f.country_code
+"""

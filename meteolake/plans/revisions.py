@@ -53,8 +53,9 @@ def first_delivery_facts_df(facts: DataFrame, responses: DataFrame) -> DataFrame
     """Batch form of the streaming fact ingest: stored facts plus earliest deliveries."""
     from meteolake.operators.keys import insert_missing
     from meteolake.schemas import FACT_COLUMNS
+    from meteolake.streaming.jobs import first_delivery_order
     days = payload_daily_rows_df(responses).withColumnRenamed("location_code", "country_code")
-    first = earliest_per_key(days, ["country_code", "obs_date"], ["loaded_at", "response_id", "position"])
+    first = earliest_per_key(days, ["country_code", "obs_date"], first_delivery_order())
     return insert_missing(facts.select(*FACT_COLUMNS), first.select(*FACT_COLUMNS), ["country_code", "obs_date"])
 
 
