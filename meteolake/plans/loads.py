@@ -24,7 +24,7 @@ from meteolake.operators.keys import (anti_join_null_safe, distinct_by, earliest
                                       insert_missing, latest_per_key, upsert)
 from meteolake.plans.catalogue import (DIMENSION_LOAD_RUN_SQL, country_records, dimension_records, run_context,
                                        successful_snapshots)
-from meteolake.plans.payloads import (FACT_MEASURES, PAYLOAD_DAILY_ROWS_SQL, _days, daily_rows_from_parsed,
+from meteolake.plans.payloads import (FACT_MEASURES, PAYLOAD_DAILY_ROWS_SQL, PAYLOAD_REJECTS_SQL, _days, daily_rows_from_parsed,
                                       parse_weather_payloads, usable_flag)
 from meteolake.schemas import FACT_COLUMNS
 
@@ -311,3 +311,43 @@ FROM (SELECT country_code, COUNT(*) AS n, SUM(CAST(round((max_temp_c + min_temp_
 JOIN dim d ON d.country_code = f.country_code
 ORDER BY avg_temp_c DESC, f.country_code
 """
+
+_LATEST_RUN_ROW_SQL = "(SELECT * FROM fetch_runs ORDER BY as_of DESC, started_at DESC, run_id DESC LIMIT 1)"
+_USABLE_SQL = "(w.http_status = 200 AND w.payload IS NOT NULL AND json_valid(w.payload))"
+
+STALE_STAGED_PAYLOADS_SQL = f"""
+SELECT s.location_code, s.run_id AS staged_run_id, s.loaded_at AS staged_loaded_at,
+       CAST(date_diff('day', CAST(s.loaded_at AS DATE), r.as_of) AS INTEGER) AS age_days,
+       EXISTS (SELECT 1 FROM weather_responses w
+               WHERE w.run_id = r.run_id AND w.location_code IS NOT DISTINCT FROM s.location_code
+                 AND NOT coalesce({_USABLE_SQL}, false)) AS failed_in_run
+FROM ({CATALOGUE_EXTRACT_RUN_SQL}) s, {_LATEST_RUN_ROW_SQL} r
+WHERE s.run_id <> r.run_id
+"""
+
+WEATHER_REFRESH_RUN_SQL = f"""
+WITH r AS {_LATEST_RUN_ROW_SQL},
+snap AS (SELECT s.payload FROM catalogue_snapshots s JOIN r ON s.run_id = r.run_id WHERE s.http_status = 200 LIMIT 1),
+own AS (SELECT DISTINCT ON (response_id) w.* FROM weather_responses w JOIN r ON w.run_id = r.run_id),
+staged AS ({CATALOGUE_EXTRACT_RUN_SQL}),
+counts AS (
+  SELECT (SELECT count(*) FROM snap) > 0 AS ok,
+         (SELECT CAST(json_array_length(payload) AS BIGINT) FROM snap) AS countries_received,
+         (SELECT count(*) FROM own) AS requested,
+         (SELECT count(*) FROM own w WHERE NOT coalesce({_USABLE_SQL}, false)) AS failed,
+         (SELECT count(*) FROM staged) AS staged,
+         (SELECT count(*) FROM ({PAYLOAD_DAILY_ROWS_SQL}) d WHERE d.response_id IN (SELECT response_id FROM staged))
+             AS candidate_rows,
+         (SELECT count(*) FROM ({FACT_LOAD_RUN_SQL})) - (SELECT count(*) FROM daily_weather) AS inserted_rows,
+         (SELECT count(*) FROM ({PAYLOAD_REJECTS_SQL}) j WHERE j.response_id IN (SELECT response_id FROM staged))
+             AS rejected)
+SELECT r.run_id, c.ok AS catalogue_ok,
+       CAST(CASE WHEN c.ok THEN c.countries_received ELSE 0 END AS BIGINT) AS countries_received,
+       CAST(CASE WHEN c.ok THEN c.requested ELSE 0 END AS BIGINT) AS requested,
+       CAST(CASE WHEN c.ok THEN c.failed ELSE 0 END AS BIGINT) AS failed,
+       CAST(CASE WHEN c.ok THEN c.staged ELSE 0 END AS BIGINT) AS staged,
+       CAST(CASE WHEN c.ok THEN c.candidate_rows ELSE 0 END AS BIGINT) AS candidate_rows,
+       CAST(CASE WHEN c.ok THEN c.inserted_rows ELSE 0 END AS BIGINT) AS inserted_rows,
+       CAST(CASE WHEN c.ok THEN c.rejected ELSE 0 END AS BIGINT) AS rejected
+FROM r, counts c
+"""
