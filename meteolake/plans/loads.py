@@ -17,7 +17,7 @@ pure plans; :mod:`meteolake.plans.pipeline` writes their results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.operators.keys import (anti_join_null_safe, distinct_by, earliest_per_key,
@@ -173,6 +173,64 @@ def refresh_all_runs_df(runs: DataFrame, responses: DataFrame, facts: DataFrame)
     return insert_missing(facts.select(*FACT_COLUMNS), first, FACT_KEY)
 
 
+def load_counts_history_df(runs: DataFrame, responses: DataFrame, facts: DataFrame) -> DataFrame:
+    """Load counts of every run of the replay in :func:`refresh_all_runs_df`.
+
+    One row per run, in run order within its region: requests and failures
+    (each logged response once), day rows transformed from the run's own
+    newest usable payload per code, rows the run adds to the fact table
+    (first write wins over earlier runs and the stored facts), rejected
+    payloads and days, and the running total of added rows per region.
+
+    The transformed day slots are written once with ``checkpoint()``: both
+    the per-run counts and the first-write-wins aggregation read them, so the
+    JSON is parsed a single time.
+    """
+    from meteolake.functions.dates import strict_iso_date
+    from meteolake.plans.payloads import distinct_responses
+    from meteolake.session import checkpoint_dir
+    checkpoint_dir(runs.sparkSession)
+    catalogue_ok = ~(F.col("last_stage").isNull() & F.col("finished_at").isNotNull())
+    ordered = runs.select("run_id", "region", *[c for c in run_order_columns() if c != "run_id"],
+                          catalogue_ok.alias("catalogue_ok"))
+    # The flag is taken before the dedup shuffle, so no payload text moves for the counts.
+    logged = distinct_responses(responses.select("response_id", "run_id", usable_flag().alias("__ok")))
+    fetched = logged.groupBy("run_id").agg(F.count(F.lit(1)).alias("requested"),
+                                           F.count(F.when(~F.col("__ok"), F.lit(1))).alias("failed"))
+    # Copies of a logged response are identical, so picking per (run, code) needs no dedup first.
+    usable = responses.where(usable_flag()).select("run_id", "location_code", "response_id", "loaded_at", "payload")
+    per_run = latest_per_key(usable, ["run_id", "location_code"], ["loaded_at", "response_id"])
+    keep = ["run_id", "location_code"]
+    parsed = parse_weather_payloads(per_run.select(*keep, "payload"), keep=keep)
+    # One slot per position below the shortest array; a rejected payload
+    # (NULL length) or an empty one gives a single slot without a position.
+    slots = (parsed
+             .select(*keep, "payload_reject",
+                     F.posexplode_outer(F.slice(F.col("time"), 1, F.col("shortest"))).alias("position", "raw_time"))
+             .join(ordered.where("catalogue_ok").select("run_id", "as_of", "started_at"), "run_id")
+             .select(*keep, "as_of", "started_at", "payload_reject", "position",
+                     strict_iso_date(F.col("raw_time")).alias("obs_date"))
+             .checkpoint())
+    counts = slots.groupBy("run_id").agg(
+        F.count("obs_date").alias("candidate_rows"),
+        (F.count("payload_reject")
+         + F.count(F.when(F.col("position").isNotNull() & F.col("obs_date").isNull(), F.lit(1)))).alias("rejected"))
+    first = earliest_per_key(
+        slots.where(F.col("obs_date").isNotNull()).select(
+            F.col("location_code").alias("country_code"), "obs_date", "as_of", "started_at", "run_id", "position"),
+        FACT_KEY, [*run_order_columns(), "position"])
+    inserted = (anti_join_null_safe(first, facts.select(*FACT_KEY), FACT_KEY)
+                .groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted_rows")))
+    out = ordered.join(fetched, "run_id", "left").join(counts, "run_id", "left").join(inserted, "run_id", "left")
+    n = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+         for c in ["requested", "failed", "candidate_rows", "inserted_rows", "rejected"]}
+    w = (Window.partitionBy("region").orderBy(*run_order_columns())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (out.select("region", "run_id", "as_of", "started_at", "catalogue_ok", *n.values())
+            .select("region", "run_id", "as_of", "catalogue_ok", *n,
+                    F.sum("inserted_rows").over(w).cast("bigint").alias("inserted_total")))
+
+
 def facts_latest_revision_df(facts: DataFrame, responses: DataFrame) -> DataFrame:
     from meteolake.plans.payloads import payload_daily_rows_df
     days = payload_daily_rows_df(responses).withColumnRenamed("location_code", "country_code")
@@ -351,3 +409,43 @@ SELECT r.run_id, c.ok AS catalogue_ok,
        CAST(CASE WHEN c.ok THEN c.rejected ELSE 0 END AS BIGINT) AS rejected
 FROM r, counts c
 """
+
+LOAD_COUNTS_HISTORY_SQL = f"""
+WITH runs AS (SELECT run_id, region, as_of, started_at,
+                     NOT (last_stage IS NULL AND finished_at IS NOT NULL) AS catalogue_ok FROM fetch_runs),
+logged AS (SELECT DISTINCT ON (response_id) * FROM weather_responses),
+fetched AS (
+  SELECT run_id, COUNT(*) AS requested,
+         COUNT(*) FILTER (WHERE NOT coalesce(http_status = 200 AND payload IS NOT NULL AND json_valid(payload), false)) AS failed
+  FROM logged GROUP BY run_id),
+chosen AS (
+  SELECT c.response_id, c.run_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, location_code ORDER BY loaded_at DESC, response_id DESC) AS rn
+    FROM logged WHERE http_status = 200 AND payload IS NOT NULL AND json_valid(payload)) c
+  JOIN runs r ON r.run_id = c.run_id AND r.catalogue_ok
+  WHERE rn = 1),
+days AS (SELECT d.location_code, d.obs_date, d.position, c.run_id FROM ({PAYLOAD_DAILY_ROWS_SQL}) d
+         JOIN chosen c ON c.response_id = d.response_id),
+cand AS (SELECT run_id, COUNT(*) AS candidate_rows FROM days GROUP BY run_id),
+rej AS (SELECT c.run_id, COUNT(*) AS rejected FROM ({PAYLOAD_REJECTS_SQL}) j
+        JOIN chosen c ON c.response_id = j.response_id GROUP BY c.run_id),
+first AS (
+  SELECT * FROM (
+    SELECT days.*, row_number() OVER (PARTITION BY location_code, obs_date
+                                      ORDER BY r.as_of, r.started_at, r.run_id, position) AS rn
+    FROM days JOIN runs r ON r.run_id = days.run_id)
+  WHERE rn = 1),
+ins AS (
+  SELECT run_id, COUNT(*) AS inserted_rows FROM first f
+  WHERE NOT EXISTS (SELECT 1 FROM daily_weather d
+                    WHERE d.country_code IS NOT DISTINCT FROM f.location_code AND d.obs_date = f.obs_date)
+  GROUP BY run_id)
+SELECT r.region, r.run_id, r.as_of, r.catalogue_ok,
+       coalesce(requested, 0) AS requested, coalesce(failed, 0) AS failed,
+       coalesce(candidate_rows, 0) AS candidate_rows, coalesce(inserted_rows, 0) AS inserted_rows,
+       coalesce(rejected, 0) AS rejected,
+       CAST(SUM(coalesce(inserted_rows, 0)) OVER (PARTITION BY r.region ORDER BY r.as_of, r.started_at, r.run_id
+                                               ROWS UNBOUNDED PRECEDING) AS BIGINT) AS inserted_total
+FROM runs r LEFT JOIN fetched USING (run_id) LEFT JOIN cand USING (run_id)
+LEFT JOIN ins USING (run_id) LEFT JOIN rej USING (run_id)
+"""

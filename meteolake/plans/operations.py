@@ -17,7 +17,7 @@ from meteolake.functions.dates import month_start, seconds_between
 from meteolake.functions.geo import HAVERSINE_KM_SQL, haversine_km
 from meteolake.functions.numeric import as_decimal, round_half_up
 from meteolake.operators.keys import distinct_by
-from meteolake.plans.payloads import distinct_responses, usable_flag
+from meteolake.plans.payloads import PAYLOAD_REJECTS_SQL, distinct_responses, payload_rejects_df, usable_flag
 from meteolake.plans.catalogue import successful_snapshots
 
 
@@ -83,6 +83,21 @@ def fetch_failure_summary_df(runs: DataFrame, responses: DataFrame) -> DataFrame
                  round_half_up(F.avg(as_decimal(F.col("attempts"))), 2).alias("mean_attempts")))
 
 
+def quarantine_summary_df(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Rejected payloads and days per run, region and reason.
+
+    Counts are first taken per payload (one shuffle keyed by response id, so
+    a hot location code is spread over many keys), then per run and reason.
+    """
+    rejects = payload_rejects_df(responses, keep=["response_id", "run_id", "location_code"])
+    per_payload = (rejects.groupBy("run_id", "response_id", "reason")
+                   .agg(F.count("position").alias("days")))
+    per_run = (per_payload.groupBy("run_id", "reason")
+               .agg(F.count(F.lit(1)).alias("payloads"), F.sum("days").cast("bigint").alias("days")))
+    return (per_run.join(runs.select("run_id", "region", "as_of"), "run_id", "left")
+            .select("run_id", "region", "as_of", "reason", "payloads", "days"))
+
+
 def _delay_micros():
     return (F.unix_micros(F.col("loaded_at").cast("timestamp"))
             - F.unix_micros(F.col("requested_at").cast("timestamp")))
@@ -241,6 +256,16 @@ FROM (SELECT r.region, w.location_code, w.attempts,
 WHERE kind IS NOT NULL GROUP BY region, kind
 """
 
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT q.run_id, r.region, r.as_of, q.reason, q.payloads, q.days
+FROM (SELECT w.run_id, j.reason, COUNT(DISTINCT j.response_id) AS payloads, COUNT(j.position) AS days
+      FROM ({PAYLOAD_REJECTS_SQL}) j
+      JOIN (SELECT DISTINCT ON (response_id) response_id, run_id FROM weather_responses) w
+        ON w.response_id = j.response_id
+      GROUP BY w.run_id, j.reason) q
+LEFT JOIN fetch_runs r ON r.run_id = q.run_id
+"""
+
 MOST_POLLED_LOCATIONS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY requests DESC, location_code ASC NULLS LAST) AS INTEGER) AS rank_no,
        location_code, requests,

@@ -138,8 +138,13 @@ def payload_daily_rows_df(responses: DataFrame, fill_nulls: bool = True) -> Data
     return daily_rows_from_parsed(parsed, ROW_KEEP, fill_nulls)
 
 
-def payload_rejects_df(responses: DataFrame) -> DataFrame:
-    keep = ["response_id", "location_code"]
+def payload_rejects_df(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Whole payloads and single days that cannot load, with a reason.
+
+    ``keep`` lists the response columns carried along (default: the response
+    id and location code).
+    """
+    keep = keep or ["response_id", "location_code"]
     ok = distinct_responses(responses.where(F.col("http_status") == 200))
     parsed = parse_weather_payloads(ok.select(*keep, "payload"), keep=keep)
     whole = (parsed.where(F.col("payload_reject").isNotNull())

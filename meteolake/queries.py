@@ -163,6 +163,11 @@ def daily_rows_keep_nulls(spark: SparkSession, base: str) -> DataFrame:
     return pay.payload_daily_rows_df(T.weather_responses(spark, base), fill_nulls=False)
 
 
+def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected payloads and days per run, region and reason."""
+    return ops.quarantine_summary_df(T.fetch_runs(spark, base), T.weather_responses(spark, base))
+
+
 def payload_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Payloads and days that cannot load, with a reason."""
     return pay.payload_rejects_df(T.weather_responses(spark, base))
@@ -211,6 +216,12 @@ def weather_refresh_run(spark: SparkSession, base: str, run_id: int | None = Non
                                         _facts(spark, base), run_id)
 
 
+def load_counts_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per region, the load counts of every run of the replay over time."""
+    return loads.load_counts_history_df(T.fetch_runs(spark, base), T.weather_responses(spark, base),
+                                        _facts(spark, base))
+
+
 def refresh_all_runs(spark: SparkSession, base: str) -> DataFrame:
     """The fact table after replaying every run in order, first write winning."""
     return loads.refresh_all_runs_df(T.fetch_runs(spark, base), T.weather_responses(spark, base),

@@ -31,8 +31,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder used to cut lineage with ``checkpoint()``.
 
     A cluster names it in ``spark.checkpoint.dir``; it is read from the
-    session and never replaced.  Only when nothing is set (a local run or a
-    test) a fresh folder is made for this process.
+    session and never replaced.  Only a local-mode session (a test or a run
+    on one machine) with nothing set gets a fresh folder of its own; on a
+    cluster a machine-local folder would be lost with its executor, so an
+    unset setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,6 +42,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="meteolake-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
