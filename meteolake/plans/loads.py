@@ -17,7 +17,7 @@ pure plans; :mod:`meteolake.plans.pipeline` writes their results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from meteolake.operators.keys import (anti_join_null_safe, distinct_by, earliest_per_key,
@@ -67,20 +67,23 @@ def dimension_load_run_df(runs: DataFrame, snapshots: DataFrame, dimension: Data
     return upsert(dimension, rows, ["country_code"])
 
 
-def staged_day_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def staged_day_rows(staged: DataFrame, observation: Observation | None = None
+                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Candidate fact rows, rejects and all day rows of staged payloads.
 
     Returns ``(candidates, rejects, days)``.  Candidates hold one row per
     (code, date), the lowest position of a repeated date winning; rejects hold
     whole payloads (``position`` NULL) and days with a bad date; ``days``
     holds every loadable day row, repeated dates included (the candidate
-    count a load reports).
+    count a load reports).  With ``observation``, that count is also taken as
+    ``candidate_rows`` by the first action that computes the candidates.
     """
     keep = ["location_code", "response_id"]
     parsed = parse_weather_payloads(staged.select(*keep, "payload"), keep=keep)
     days = daily_rows_from_parsed(parsed, keep)
+    counted = days if observation is None else days.observe(observation, F.count(F.lit(1)).alias("candidate_rows"))
     candidates = earliest_per_key(
-        days.withColumnRenamed("location_code", "country_code"), FACT_KEY, ["position"]
+        counted.withColumnRenamed("location_code", "country_code"), FACT_KEY, ["position"]
     ).select(*FACT_COLUMNS)
     whole = (parsed.where(F.col("payload_reject").isNotNull())
              .select(*keep, F.lit(None).cast("int").alias("position"),
