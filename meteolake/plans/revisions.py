@@ -40,8 +40,10 @@ def value_revisions_df(responses: DataFrame) -> DataFrame:
     days = payload_daily_rows_df(responses)
     first_pos = earliest_per_key(days, ["response_id", "obs_date"], ["position"])
     tup = F.struct(*[F.col(m) for m in FACT_MEASURES])
+    # One row per (response, date) and one code per response: a plain count is
+    # the number of responses, leaving a single distinct aggregate (no Expand).
     per_day = (first_pos.groupBy("location_code", "obs_date")
-               .agg(F.count_distinct("response_id").alias("__responses"),
+               .agg(F.count(F.lit(1)).alias("__responses"),
                     F.count_distinct(tup).cast("int").alias("versions"),
                     F.min("loaded_at").alias("first_loaded_at"),
                     F.max("loaded_at").alias("last_loaded_at"),
