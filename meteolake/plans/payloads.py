@@ -147,14 +147,16 @@ def payload_rejects_df(responses: DataFrame, keep: list[str] | None = None) -> D
     keep = keep or ["response_id", "location_code"]
     ok = distinct_responses(responses.where(F.col("http_status") == 200))
     parsed = parse_weather_payloads(ok.select(*keep, "payload"), keep=keep)
-    whole = (parsed.where(F.col("payload_reject").isNotNull())
-             .select(*keep, F.lit(None).cast("int").alias("position"),
-                     F.col("payload_reject").alias("reason"),
-                     F.lit(None).cast("string").alias("raw_value")))
-    days = (_days(parsed, keep).where(F.col("obs_date").isNull())
+    # One pass over the parse: a rejected payload (NULL length) explodes to a
+    # single slot without a position, a loadable one to one slot per day.
+    slots = parsed.select(*keep, "payload_reject", F.posexplode_outer(
+        F.slice(F.col("time"), 1, F.col("shortest"))).alias("position", "raw_time"))
+    whole = F.col("payload_reject").isNotNull()
+    bad_date = F.col("position").isNotNull() & strict_iso_date(F.col("raw_time")).isNull()
+    return (slots.where(whole | bad_date)
             .select(*keep, F.col("position").cast("int").alias("position"),
-                    F.lit("bad_date").alias("reason"), F.col("raw_time").alias("raw_value")))
-    return whole.unionByName(days)
+                    F.coalesce(F.col("payload_reject"), F.lit("bad_date")).alias("reason"),
+                    F.when(~whole, F.col("raw_time")).alias("raw_value")))
 
 
 def truncated_day_counts_df(responses: DataFrame) -> DataFrame:
