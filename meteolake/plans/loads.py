@@ -25,7 +25,7 @@ from meteolake.operators.keys import (anti_join_null_safe, distinct_by, earliest
 from meteolake.plans.catalogue import (DIMENSION_LOAD_RUN_SQL, country_records, dimension_records, run_context,
                                        successful_snapshots)
 from meteolake.plans.payloads import (FACT_MEASURES, PAYLOAD_DAILY_ROWS_SQL, PAYLOAD_REJECTS_SQL, _days, daily_rows_from_parsed,
-                                      parse_weather_payloads, usable_flag)
+                                      parse_weather_payloads, rejects_from_parsed, usable_flag)
 from meteolake.schemas import FACT_COLUMNS
 
 FACT_KEY = ["country_code", "obs_date"]
@@ -82,13 +82,7 @@ def staged_day_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     candidates = earliest_per_key(
         days.withColumnRenamed("location_code", "country_code"), FACT_KEY, ["position"]
     ).select(*FACT_COLUMNS)
-    whole = (parsed.where(F.col("payload_reject").isNotNull())
-             .select(*keep, F.lit(None).cast("int").alias("position"),
-                     F.col("payload_reject").alias("reason"), F.lit(None).cast("string").alias("raw_value")))
-    bad_days = (_days(parsed, keep).where(F.col("obs_date").isNull())
-                .select(*keep, F.col("position").cast("int").alias("position"),
-                        F.lit("bad_date").alias("reason"), F.col("raw_time").alias("raw_value")))
-    return candidates, whole.unionByName(bad_days), days
+    return candidates, rejects_from_parsed(parsed, keep), days
 
 
 def fact_load_run_df(runs: DataFrame, responses: DataFrame, facts: DataFrame,

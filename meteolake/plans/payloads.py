@@ -146,7 +146,11 @@ def payload_rejects_df(responses: DataFrame, keep: list[str] | None = None) -> D
     """
     keep = keep or ["response_id", "location_code"]
     ok = distinct_responses(responses.where(F.col("http_status") == 200))
-    parsed = parse_weather_payloads(ok.select(*keep, "payload"), keep=keep)
+    return rejects_from_parsed(parse_weather_payloads(ok.select(*keep, "payload"), keep=keep), keep)
+
+
+def rejects_from_parsed(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """Rejects of parsed payloads: whole ones (``position`` NULL) and days with a bad date."""
     # One pass over the parse: a rejected payload (NULL length) explodes to a
     # single slot without a position, a loadable one to one slot per day.
     slots = parsed.select(*keep, "payload_reject", F.posexplode_outer(
