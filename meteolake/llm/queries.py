@@ -8,11 +8,13 @@ environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import bpe, token_counts
+from meteolake.llm import bpe, chat, decontaminate, neighbours, token_counts, warc
+from meteolake.session import checkpoint_dir
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -36,3 +38,38 @@ def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than a 4096-token context."""
     counts = token_counts.count_tokens(_table(spark, base, "documents"), _vocabulary("piece_bpe_32k.model"))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def nearest_vectors(spark: SparkSession, base: str, every: int = 20, k: int = 20) -> DataFrame:
+    """The 20 nearest vectors of every twentieth id, searched for among all vectors."""
+    vectors = _table(spark, base, "embeddings")
+    index = neighbours.build_index(vectors, k)
+    return neighbours.nearest(index, vectors.where(F.col("vec_id") % every == 0), k)
+
+
+def benchmark_hits(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and of which items."""
+    docs = decontaminate.find_matches(_table(spark, base, "documents").select("doc_id", "text"), _table(spark, base, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.array_compact(F.col("found.matches.item_id"))))
+    return docs.select("doc_id", "found.n_words", "found.n_hit", items.alias("items")).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def web_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Store all pages in web archives and list the records that a reader finds in them."""
+    path = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4()}"
+    warc.write_archives(_table(spark, base, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations and read them back: digests of their turns and of the text under the loss mask."""
+    formatted = chat.format_conversations(turns)
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    read = chat.parse_conversations(formatted.withColumn("loss", chat.loss_text(formatted)))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), digest(told).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), digest(F.col("loss")).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
