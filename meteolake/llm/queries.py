@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import bpe, chat, decontaminate, neighbours, token_counts, warc
+from meteolake.llm import bpe, chat, decontaminate, factor_dedup, neighbours, quality, suffix_dedup, token_counts, warc
 from meteolake.session import checkpoint_dir
 
 
@@ -73,3 +73,23 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), digest(told).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"), digest(F.col("loss")).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that an earlier place of the corpus has."""
+    cut = suffix_dedup.remove_repeated_bytes(_table(spark, base, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words that occur more than once."""
+    cut = factor_dedup.remove_repeated_words(_table(spark, base, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def text_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it passes its language's threshold."""
+    labels = _table(spark, base, "labels")
+    trusted = labels.where((F.col("quality") == 1) & (F.col("toxic") == 0))
+    docs = quality.score_quality(_table(spark, base, "documents").select("doc_id", "text", "lang"), trusted)
+    return docs.select("doc_id", "lang", "quality.perplexity", "quality.threshold", "quality.passes")

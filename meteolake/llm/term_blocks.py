@@ -32,6 +32,15 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows of a join's smaller side that every task may hold.
+HELD_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """``df``, a few numbers a row, marked for broadcast if it is small enough; else the join shuffles."""
+    return F.broadcast(df) if df.count() <= HELD_ROWS else df
+
+
 def _pack(doc: np.ndarray, term: np.ndarray) -> tuple[bytes, int]:
     """Distinct (document, term) pairs and their counts, sorted, as differences; and how many there are."""
     pairs, counts = np.unique(doc.astype(np.int64) << 32 | term, return_counts=True)
