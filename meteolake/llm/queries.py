@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import bpe, chat, decontaminate, factor_dedup, neighbours, quality, suffix_dedup, token_counts, warc
+from meteolake.llm import bpe, chat, decontaminate, factor_dedup, neighbours, ngram_join, quality, suffix_dedup, token_counts, warc
 from meteolake.session import checkpoint_dir
 
 
@@ -93,3 +93,8 @@ def text_quality(spark: SparkSession, base: str) -> DataFrame:
     trusted = labels.where((F.col("quality") == 1) & (F.col("toxic") == 0))
     docs = quality.score_quality(_table(spark, base, "documents").select("doc_id", "text", "lang"), trusted)
     return docs.select("doc_id", "lang", "quality.perplexity", "quality.threshold", "quality.passes")
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents belong together by at least 85 % common four-word shingles, directly or through others."""
+    return ngram_join.near_duplicates(_table(spark, base, "documents"), words=4, percent=85)
