@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES, CHUNK_TEXTS = 2 << 20, 50_000
 _BASE = 0x9E3779B97F4A7C15
 _powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
 
@@ -68,13 +68,13 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a piece holds at most ``limit`` bytes of text, or one text."""
+    """Cut batches so that a piece holds at most ``limit`` bytes and ``CHUNK_TEXTS`` texts, or one text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends, start = np.cumsum(sizes), 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
+            stop = min(start + CHUNK_TEXTS, max(start + 1, int(np.searchsorted(ends, before + limit, "right"))))
             yield batch.slice(start, stop - start)
             start = stop
 

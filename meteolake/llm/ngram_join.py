@@ -7,8 +7,8 @@ enough if the openings of their lists (their prefixes) share an n-gram, so:
 2. n-grams that only one group has are dropped, the rest is expanded to the groups' member sets;
 3. sets that share an n-gram are compared exactly, unless their sizes or places already rule them out.
 
-What counts is who is connected, not every link.  So each list is first compared with a few of its own
-sets only; after that, sets that are already connected aren't compared again.  Sets that are still apart
+What counts is who is connected, not every link.  So each list is first compared with one, then a few of
+its own sets only; after that, sets that are already connected aren't compared again.  Sets that are still apart
 are compared with every set of their lists.
 
 The order of n-grams decides how much there is to compare, never the result.  It comes from counts in a
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +31,10 @@ from meteolake.llm.fingerprints import BETWEEN_SPACES, RangeHash, Words, chunks,
 from meteolake.llm.term_blocks import small_side
 from meteolake.session import checkpoint_dir
 
-SLOTS = 1 << 20
+#: Counters for the order of n-grams, and the parts they are summed in.
+SLOTS, RANGES = 1 << 20, 16
+#: Counters of a set's profile, and sets whose profiles are compared at once.
+PROFILE, BLOCK_SETS = 128, 256
 #: Prefix entries that one task sorts.
 BUCKET_ENTRIES = 1_000_000
 #: Sets of each list that the others are compared with first.
@@ -50,41 +53,75 @@ class Shingles:
         doc = np.repeat(np.arange(len(count)), grams)
         start = words.offsets[doc] + np.arange(len(doc)) - np.repeat(np.cumsum(grams) - grams, grams)
         gram = RangeHash(words.hash)(start, start + np.minimum(count, n)[doc])
-        order = np.lexsort((gram, doc))
-        doc, gram = doc[order], gram[order]
-        new = np.append(True, (doc[1:] != doc[:-1]) | (gram[1:] != gram[:-1]))[:len(doc)]
-        self.doc, self.gram = doc[new], gram[new]
+        # The text's number and 48 bits of the fingerprint, as one number to sort.
+        both = np.unique(doc.astype(np.uint64) << np.uint64(48) | gram >> np.uint64(16))
+        self.doc, self.gram = (both >> np.uint64(48)).astype(np.int64), both & np.uint64((1 << 48) - 1)
         self.size = np.bincount(self.doc, minlength=len(count))
         self.ends = np.concatenate([[0], np.cumsum(self.size)])
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.gram), dtype=np.uint64)])
         self.key = mix(sums[self.ends[1:]] - sums[self.ends[:-1]] + self.size.astype(np.uint64))
 
 
+def _pack(grams: np.ndarray) -> bytes:
+    """Six bytes for each n-gram."""
+    return grams.astype(np.uint32).tobytes() + (grams >> np.uint64(32)).astype(np.uint16).tobytes()
+
+
+def _unpack(packed: pa.Buffer) -> np.ndarray:
+    n = len(packed) // 6
+    return np.frombuffer(packed, np.uint16, n, 4 * n).astype(np.uint64) << np.uint64(32) | np.frombuffer(packed, np.uint32, n)
+
+
 def _slot(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(44)).astype(np.int64)
+    return (grams >> np.uint64(28)).astype(np.int64)
 
 
 def _describe(docs: DataFrame, text: str, doc_id: str, n: int) -> DataFrame:
-    """Per document the size and key of its set (null without words); per task a row with its frequent n-grams' slots."""
+    """Per document the size, key and profile of its set (nulls without words); per task rows with parts of its slots' counts."""
     schema = T.StructType([T.StructField("doc_id", docs.schema[doc_id].dataType), T.StructField("size", T.LongType()), T.StructField("key", T.LongType()),
-                           T.StructField("slots", T.ArrayType(T.IntegerType())), T.StructField("counts", T.ArrayType(T.LongType()))])
+                           T.StructField("profile", T.BinaryType()), T.StructField("range", T.IntegerType()), T.StructField("task", T.IntegerType()), T.StructField("counts", T.BinaryType())])
     arrow = to_arrow_schema(schema)
 
+    def rows(**columns) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else pa.nulls(n, f.type) for f in arrow], schema=arrow)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SLOTS, np.int64)
+        counts = np.zeros(SLOTS, np.uint64)
         for piece in chunks(batches, text):
             sets = Shingles(piece.column(text), n)
-            counts += np.bincount(_slot(sets.gram), minlength=SLOTS)
-            nothing = pa.nulls(piece.num_rows)
-            yield pa.RecordBatch.from_arrays([piece.column(doc_id), pa.array(sets.size), pa.array(sets.key.view(np.int64), mask=sets.size == 0),
-                                              nothing.cast(arrow.field("slots").type), nothing.cast(arrow.field("counts").type)], schema=arrow)
-        slots = np.flatnonzero(counts > counts.mean() + 4 * counts.mean() ** 0.5 + 2)
-        yield pa.RecordBatch.from_arrays([pa.nulls(1, arrow.field("doc_id").type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
-                                          pa.array([slots], arrow.field("slots").type), pa.array([counts[slots]], arrow.field("counts").type)], schema=arrow)
+            counts += np.bincount(_slot(sets.gram), minlength=SLOTS).astype(np.uint64)
+            profile = np.bincount(sets.doc * PROFILE + (sets.gram % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE * len(sets.size)).astype(np.uint16)
+            ends = pa.py_buffer(np.arange(len(sets.size) + 1, dtype=np.int32) * 2 * PROFILE)
+            profiles = pa.BinaryArray.from_buffers(pa.binary(), len(sets.size), [None, ends, pa.py_buffer(profile)])
+            countable = (sets.size > 0) & (sets.size < 1 << 16)
+            yield rows(doc_id=piece.column(doc_id), size=pa.array(sets.size), key=pa.array(sets.key.view(np.int64), mask=sets.size == 0),
+                       profile=pa.compute.if_else(pa.array(countable), profiles, None))
+        task = TaskContext.get().partitionId()
+        yield rows(range=pa.array(range(RANGES), pa.int32()), task=pa.array([task] * RANGES, pa.int32()), counts=pa.array([x.tobytes() for x in np.split(counts, RANGES)]))
 
     return docs.select(doc_id, text).mapInArrow(describe, schema).checkpoint()
 
 
+def _slot_counts(described: DataFrame) -> np.ndarray:
+    """How many n-grams of all documents' sets fall in each slot: ``SLOTS`` numbers, summed up step by step."""
+    def add(key: tuple, some: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), np.uint64) for x in some["counts"])
+        return pa.table({"range": pa.array([key[0].as_py()], pa.int32()), "task": pa.array([key[1].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
+
+    parts = described.where("range is not null").select("range", "task", "counts")
+    tasks = (parts.agg(F.max("task")).first()[0] or 0) + 1
+    while True:
+        tasks = -(-tasks // 32)
+        parts = parts.groupBy("range", F.floor(F.col("task") / 32).cast("int").alias("group")).applyInArrow(add, "range int, task int, counts binary")
+        if tasks <= 1:
+            break
+    found = np.zeros((RANGES, SLOTS // RANGES), np.int64)
+    for row in parts.collect():
+        found[row["range"]] = np.frombuffer(row["counts"], np.uint64)
+    return found.ravel()
+
+
 def _listed(docs: DataFrame, text: str, n: int, percent: int, frequency: Broadcast, buckets: int) -> DataFrame:
     """Groups by the n-grams that their prefixes share with other groups, and (place -1) sets by their group."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +130,7 @@ def _listed(docs: DataFrame, text: str, n: int, percent: int, frequency: Broadca
             own = np.zeros(len(sets.size), bool)
             own[np.unique(sets.key, return_index=True)[1]] = True
             own &= sets.size > 0
-            order = np.lexsort((sets.gram, frequency.value[_slot(sets.gram)], sets.doc))
+            order = np.argsort(sets.doc << 40 | frequency.value[_slot(sets.gram)], kind="stable")
             place = np.arange(len(order)) - sets.ends[sets.doc]
             opening = np.flatnonzero(own[sets.doc] & (place <= sets.size[sets.doc] - (percent * sets.size[sets.doc] + 99) // 100))
             gram, doc, place = sets.gram[order[opening]], sets.doc[opening], place[opening]
@@ -120,27 +157,46 @@ def _listed(docs: DataFrame, text: str, n: int, percent: int, frequency: Broadca
         new = np.append(True, ~same | (group[1:] != group[:-1]))
         token, group, size, place = token[new], group[new], size[new], place[new]
         same = token[1:] == token[:-1]
-        wanted = np.append(False, same) | np.append(same, False) | (place < 0)
+        wanted = np.append(False, same) | np.append(same, False)
+        # Lists of the same groups give the same pairs, so one of them is enough.
+        first = np.flatnonzero(np.append(True, ~same)[:len(token)])
+        if len(first):
+            _, one = np.unique(np.add.reduceat(mix(group.view(np.uint64)), first), return_index=True)
+            chosen = np.zeros(len(first), bool)
+            chosen[one] = True
+            wanted &= np.repeat(chosen, np.diff(np.append(first, len(token))))
+        wanted |= place < 0
         return pa.table({"token": token[wanted], "set": group[wanted], "size": size[wanted], "place": place[wanted]})
 
     return docs.select(text).mapInArrow(prefixes, PIECE).groupBy("bucket").applyInArrow(shared, LISTED).checkpoint()
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets have the wanted similarity."""
+def _similar(pairs: DataFrame, own: DataFrame, docs: DataFrame, text: str, doc_id: str, words: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets have the wanted similarity, compared n-gram by n-gram."""
+    def with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in chunks(batches, text):
+            sets = Shingles(piece.column(text), words)
+            grams = pa.array([_pack(sets.gram[a:b]) for a, b in zip(sets.ends[:-1].tolist(), sets.ends[1:].tolist(), strict=True)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(sets.key.view(np.int64)), grams], ["key", "grams"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
             for x, y in zip(batch.column("grams_a"), batch.column("grams_b"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                x, y = (_unpack(v.as_buffer()) for v in (x, y))
                 both = np.concatenate([x, y])
                 both.sort()
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 similar.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    side = lambda name: sets.select(F.col("key").alias(name), F.col("grams").alias(f"grams_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "grams_a", "grams_b").mapInArrow(compare, "a long, b long")
+    def side(sets: DataFrame, name: str) -> DataFrame:
+        return sets.select(F.col("key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in sets.columns if c != "key"))
+
+    wanted = small_side(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    chosen = small_side(own.join(wanted, "key", "left_semi").select(F.col("doc_id").alias(doc_id)).distinct())
+    sets = docs.join(chosen, doc_id, "left_semi").select(text).mapInArrow(with_grams, "key long, grams binary").dropDuplicates(["key"]).checkpoint()
+    return pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b").mapInArrow(compare, "a long, b long").checkpoint()
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -157,22 +213,50 @@ def connected(links: DataFrame) -> DataFrame:
         labels = new.select("node", "label")
 
 
-def _candidates(lists: DataFrame, percent: int, hubs: int | None) -> DataFrame:
-    """Pairs of sets with different labels in one list: with a few of its sets, or all that are left."""
-    apart = lists.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("token")
-    lists = lists.join(apart, "token", "left_semi")
+def _candidates(lists: DataFrame, profiles: DataFrame, percent: int, hubs: int | None) -> DataFrame:
+    """Pairs of sets with different labels in one list that may be similar: with a few of its sets, or all that are left.
+
+    Profiles (how many n-grams of a set fall in each of ``PROFILE`` classes) bound what two sets can have in
+    common.  They are compared block by block, so that pairs they rule out never become rows.
+    """
+    apart = lists.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where("low < high").select("token", "n")
+    lists = lists.join(apart, "token")
     if hubs:
-        order = Window.partitionBy("token").orderBy(F.xxhash64("token", "set"))
-        some = lists.withColumn("n", F.row_number().over(order)).where(F.col("n") <= hubs)
+        # A single one is the same in all lists of a cluster, several differ.
+        order = Window.partitionBy("token").orderBy(F.xxhash64("set") if hubs == 1 else F.xxhash64("token", "set"))
+        some = lists.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= hubs).drop("nth")
     else:  # sets outside the largest connected part of their list
-        parts = lists.groupBy("token", "label").agg(F.count("*").alias("n"))
-        largest = parts.groupBy("token").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
-        some = lists.join(largest, "token").where("label != largest")
-    some = some.select("token", *(F.col(c).alias(f"{c}_2") for c in ("set", "size", "place", "label")))
-    most = F.least("place", "place_2") + 1 + F.least(F.col("size") - F.col("place"), F.col("size_2") - F.col("place_2")) - 1
-    possible = (F.lit(100 + percent) * most >= F.lit(percent) * (F.col("size") + F.col("size_2")))
-    return (lists.join(some, "token").where((F.col("label") != F.col("label_2")) & possible)
-            .select(F.least("set", "set_2").alias("a"), F.greatest("set", "set_2").alias("b")).distinct())
+        parts = lists.groupBy("token", "label").agg(F.count("*").alias("members"))
+        largest = parts.groupBy("token").agg(F.max_by("label", F.struct("members", "label")).alias("largest"))
+        some = lists.join(largest, "token").where("label != largest").drop("largest")
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("set"), F.ceil(F.col("n") / BLOCK_SETS))
+        values = F.struct("set", "label", "size", "place", "profile")
+        return rows.join(profiles, "set").groupBy("token", block.alias(f"block_{name}")).agg(F.collect_list(values).alias(name))
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unknown = b"\xff" * 2 * PROFILE
+        for batch in batches:
+            found = []
+            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
+                x, y = x.values, y.values
+                number = lambda name: (x.field(name).to_numpy()[:, None], y.field(name).to_numpy()[None])
+                (size_x, size_y), (place_x, place_y), (label_x, label_y), (set_x, set_y) = map(number, ("size", "place", "label", "set"))
+                most = np.minimum(place_x, place_y) + np.minimum(size_x - place_x, size_y - place_y)
+                i, j = np.nonzero((label_x != label_y) & ((100 + percent) * most.astype(np.int64) >= percent * (size_x + size_y)))
+                profile_x, profile_y = (np.frombuffer(b"".join(v or unknown for v in s.field("profile").to_pylist()), np.uint16).reshape(-1, PROFILE) for s in (x, y))
+                for k in range(0, len(i), 100_000):
+                    a, b = i[k:k + 100_000], j[k:k + 100_000]
+                    most = np.minimum(profile_x[a], profile_y[b]).sum(1, dtype=np.int64)
+                    near = (100 + percent) * most >= percent * (size_x[a, 0] + size_y[0, b]).astype(np.int64)
+                    a, b = set_x[a[near], 0], set_y[0, b[near]]
+                    found.append((np.minimum(a, b), np.maximum(a, b)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["a", "b"])
+
+    pairs = blocks(lists, "x").join(blocks(some, "y"), "token").select("x", "y").mapInArrow(possible, "a long, b long")
+    return pairs.distinct().checkpoint()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -186,11 +270,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     checkpoint_dir(spark)
     docs = docs.withColumn(text, F.col(text).cast("string"))
     described = _describe(docs, text, doc_id, words)
-    slots = (described.where("slots is not null").select(F.explode(F.arrays_zip("slots", "counts")).alias("s"))
-             .groupBy("s.slots").agg(F.sum("s.counts").alias("count")).toArrow())
-    frequency = np.zeros(SLOTS, np.int64)
-    frequency[slots["slots"].to_numpy()] = slots["count"].to_numpy()
-    own = described.where("slots is null").select("doc_id", "size", "key")
+    frequency = _slot_counts(described)
+    own = described.where("range is null").select("doc_id", "size", "key")
+    sets = described.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("profile").alias("profile")).checkpoint()
     buckets = int((own.agg(F.sum("size")).first()[0] or 0) * (1 - percent / 100) / BUCKET_ENTRIES) + 1
     found = _listed(docs, text, words, percent, spark.sparkContext.broadcast(frequency), buckets)
 
@@ -199,22 +281,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     lists = (found.where("place >= 0").withColumnRenamed("set", "group").join(members, "group").select("token", F.col("member").alias("set"), "size", "place")
              .union(found.where("place < 0").join(large, F.col("token") == F.col("group"), "left_semi").select("token", "set", "size", F.lit(0)))).checkpoint()
 
-    listed = small_side(own.join(lists.select(F.col("set").alias("key")).distinct(), "key").groupBy("key").agg(F.min("doc_id").alias(doc_id)).select(doc_id).distinct())
-
-    def with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in chunks(batches, text):
-            sets = Shingles(piece.column(text), words)
-            grams = pa.array([sets.gram[a:b].tobytes() for a, b in zip(sets.ends[:-1].tolist(), sets.ends[1:].tolist(), strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(sets.key.view(np.int64)), grams], ["key", "grams"])
-
-    sets = docs.join(listed, doc_id, "left_semi").select(text).mapInArrow(with_grams, "key long, grams binary").dropDuplicates(["key"]).checkpoint()
-    labelled = lists.withColumn("label", F.col("set"))
-    links = _similar(_candidates(labelled, percent, HUBS), sets, percent).checkpoint()
-    labels = connected(links)
-    labelled = lists.join(labels, F.col("set") == F.col("node"), "left").select(*lists.columns, F.coalesce("label", "set").alias("label")).checkpoint()
-    rest = _similar(_candidates(labelled, percent, None), sets, percent).checkpoint()
-    if rest.limit(1).count():
-        labels = connected(links.union(rest))
+    profiles = sets.select(F.col("key").alias("set"), "profile")
+    links = labels = None
+    for hubs in (1, HUBS, None):
+        labelled = lists.withColumn("label", F.col("set"))
+        if labels:
+            labelled = lists.join(labels, F.col("set") == F.col("node"), "left").select(*lists.columns, F.coalesce("label", "set").alias("label")).checkpoint()
+        new = _similar(_candidates(labelled, profiles, percent, hubs), sets, docs, text, doc_id, words, percent)
+        if not links or new.limit(1).count():
+            links = links.union(new) if links else new
+            labels = connected(links)
     own = own.join(labels, F.col("key") == F.col("node"), "left").select("doc_id", "size", F.coalesce("label", "key").alias("label"))
     least = own.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("least"))
     return own.join(least, "label", "left").select(F.col("doc_id").alias(doc_id), F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
