@@ -5,7 +5,7 @@ enough if the openings of their lists (their prefixes) share an n-gram, so:
 
 1. sets of one size with equal prefixes form a group, and groups are listed by the n-grams of their prefix;
 2. n-grams that only one group has are dropped, the rest is expanded to the groups' member sets;
-3. sets that share an n-gram are compared exactly, unless their sizes or places already rule them out.
+3. sets that share an n-gram are compared exactly, unless their sizes or profiles already rule them out.
 
 What counts is who is connected, not every link.  So each list is first compared with one, then a few of
 its own sets only; after that, sets that are already connected aren't compared again.  Sets that are still apart
@@ -39,8 +39,8 @@ PROFILE, BLOCK_SETS = 128, 256
 BUCKET_ENTRIES = 1_000_000
 #: Sets of each list that the others are compared with first.
 HUBS = 4
-PIECE = "bucket int, tokens array<long>, sets array<long>, sizes array<int>, places array<int>"
-LISTED = "token long, set long, size int, place int"
+PIECE = "bucket int, tokens array<long>, sets array<long>, sizes array<int>"
+LISTED = "token long, set long, size int"
 
 
 class Shingles:
@@ -91,10 +91,10 @@ def _describe(docs: DataFrame, text: str, doc_id: str, n: int) -> DataFrame:
         for piece in chunks(batches, text):
             sets = Shingles(piece.column(text), n)
             counts += np.bincount(_slot(sets.gram), minlength=SLOTS).astype(np.uint64)
-            profile = np.bincount(sets.doc * PROFILE + (sets.gram % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE * len(sets.size)).astype(np.uint16)
-            ends = pa.py_buffer(np.arange(len(sets.size) + 1, dtype=np.int32) * 2 * PROFILE)
-            profiles = pa.BinaryArray.from_buffers(pa.binary(), len(sets.size), [None, ends, pa.py_buffer(profile)])
-            countable = (sets.size > 0) & (sets.size < 1 << 16)
+            profile = np.bincount(sets.doc * PROFILE + (sets.gram % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE * len(sets.size)).reshape(-1, PROFILE)
+            ends = pa.py_buffer(np.arange(len(sets.size) + 1, dtype=np.int32) * PROFILE)
+            profiles = pa.BinaryArray.from_buffers(pa.binary(), len(sets.size), [None, ends, pa.py_buffer(profile.astype(np.uint8))])
+            countable = (sets.size > 0) & (profile.max(axis=1, initial=0) < 256)
             yield rows(doc_id=piece.column(doc_id), size=pa.array(sets.size), key=pa.array(sets.key.view(np.int64), mask=sets.size == 0),
                        profile=pa.compute.if_else(pa.array(countable), profiles, None))
         task = TaskContext.get().partitionId()
@@ -123,7 +123,10 @@ def _slot_counts(described: DataFrame) -> np.ndarray:
 
 
 def _listed(docs: DataFrame, text: str, n: int, percent: int, frequency: Broadcast, buckets: int) -> DataFrame:
-    """Groups by the n-grams that their prefixes share with other groups, and (place -1) sets by their group."""
+    """Lists of groups that share an n-gram of their prefixes, and (size negative) the sets of each group.
+
+    ``token`` stands for the list: n-grams that the same groups share have one list.
+    """
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in chunks(batches, text):
             sets = Shingles(piece.column(text), n)
@@ -133,42 +136,41 @@ def _listed(docs: DataFrame, text: str, n: int, percent: int, frequency: Broadca
             order = np.argsort(sets.doc << 40 | frequency.value[_slot(sets.gram)], kind="stable")
             place = np.arange(len(order)) - sets.ends[sets.doc]
             opening = np.flatnonzero(own[sets.doc] & (place <= sets.size[sets.doc] - (percent * sets.size[sets.doc] + 99) // 100))
-            gram, doc, place = sets.gram[order[opening]], sets.doc[opening], place[opening]
+            gram, doc = sets.gram[order[opening]], sets.doc[opening]
             sums = np.zeros(len(own), np.uint64)
             np.add.at(sums, doc, mix(gram))
             group = mix(sums ^ mix(sets.size.astype(np.uint64)))
             members = np.flatnonzero(own)
             token = np.concatenate([gram, group[members]])
             columns = (token.view(np.int64), np.concatenate([group[doc], sets.key[members]]).view(np.int64),
-                       np.concatenate([sets.size[doc], sets.size[members]]), np.concatenate([place, np.full(len(members), -1)]))
+                       np.concatenate([sets.size[doc], -sets.size[members]]))
             bucket = (token % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             found, first = np.unique(bucket[order], return_index=True)
             if len(found):
                 offsets = pa.array(np.append(first, len(order)), pa.int32())
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order], t)) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *lists], ["bucket", "tokens", "sets", "sizes", "places"])
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order], t)) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32()), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *lists], ["bucket", "tokens", "sets", "sizes"])
 
     def shared(key: tuple, pieces: pa.Table) -> pa.Table:
-        token, group, size, place = (pieces[c].combine_chunks().flatten().to_numpy() for c in ("tokens", "sets", "sizes", "places"))
+        token, group, size = (pieces[c].combine_chunks().flatten().to_numpy() for c in ("tokens", "sets", "sizes"))
         order = np.lexsort((group, token))
-        token, group, size, place = token[order], group[order], size[order], place[order]
-        same = token[1:] == token[:-1]
-        new = np.append(True, ~same | (group[1:] != group[:-1]))
-        token, group, size, place = token[new], group[new], size[new], place[new]
-        same = token[1:] == token[:-1]
-        wanted = np.append(False, same) | np.append(same, False)
-        # Lists of the same groups give the same pairs, so one of them is enough.
-        first = np.flatnonzero(np.append(True, ~same)[:len(token)])
+        token, group, size = token[order], group[order], size[order]
+        new = np.append(True, (token[1:] != token[:-1]) | (group[1:] != group[:-1]))[:len(token)]
+        token, group, size = token[new], group[new], size[new]
+        first = np.flatnonzero(np.append(True, token[1:] != token[:-1])[:len(token)])
+        count = np.diff(np.append(first, len(token)))
         if len(first):
-            _, one = np.unique(np.add.reduceat(mix(group.view(np.uint64)), first), return_index=True)
-            chosen = np.zeros(len(first), bool)
-            chosen[one] = True
-            wanted &= np.repeat(chosen, np.diff(np.append(first, len(token))))
-        wanted |= place < 0
-        return pa.table({"token": token[wanted], "set": group[wanted], "size": size[wanted], "place": place[wanted]})
+            name = mix(np.add.reduceat(mix(group.view(np.uint64)), first) + count.astype(np.uint64)).view(np.int64)
+            one = np.zeros(len(first), bool)
+            one[np.unique(name, return_index=True)[1]] = True
+            listed = np.repeat(one & (count > 1), count) & (size > 0)
+            token = np.where(size > 0, np.repeat(name, count), token)
+            wanted = listed | (size < 0)
+            token, group, size = token[wanted], group[wanted], size[wanted]
+        return pa.table({"token": token, "set": group, "size": size})
 
-    return docs.select(text).mapInArrow(prefixes, PIECE).groupBy("bucket").applyInArrow(shared, LISTED).checkpoint()
+    return docs.select(text).mapInArrow(prefixes, PIECE).groupBy("bucket").applyInArrow(shared, LISTED).distinct().checkpoint()
 
 
 def _similar(pairs: DataFrame, own: DataFrame, docs: DataFrame, text: str, doc_id: str, words: int, percent: int) -> DataFrame:
@@ -193,24 +195,28 @@ def _similar(pairs: DataFrame, own: DataFrame, docs: DataFrame, text: str, doc_i
     def side(sets: DataFrame, name: str) -> DataFrame:
         return sets.select(F.col("key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in sets.columns if c != "key"))
 
-    wanted = small_side(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     chosen = small_side(own.join(wanted, "key", "left_semi").select(F.col("doc_id").alias(doc_id)).distinct())
-    sets = docs.join(chosen, doc_id, "left_semi").select(text).mapInArrow(with_grams, "key long, grams binary").dropDuplicates(["key"]).checkpoint()
+    sets = docs.join(chosen, doc_id, "left_semi").select(text).mapInArrow(with_grams, "key long, grams binary").checkpoint()
     return pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b").mapInArrow(compare, "a long, b long").checkpoint()
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """``node`` and the least ``label`` that it is connected with, for every node of ``links`` (``a``, ``b``)."""
+def connected(links: DataFrame, steps: int | None = None) -> DataFrame:
+    """``node`` and the least ``label`` that it is connected with, for every node of ``links`` (``a``, ``b``).
+
+    With ``steps``, labels travel over so many links only; nodes with equal labels are connected all the same.
+    """
     both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("label")).checkpoint()
+    labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("label"))
     while True:
-        near = both.join(labels.select(F.col("node").alias("other"), F.col("label").alias("seen")), "other").groupBy("node").agg(F.min("seen").alias("seen"))
+        before = labels
+        for _ in range(steps or 2):
+            near = both.join(labels.select(F.col("node").alias("other"), F.col("label").alias("seen")), "other").groupBy("node").agg(F.min("seen").alias("seen"))
+            labels = labels.join(near, "node").select("node", F.least("label", "seen").alias("label"))
         jump = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))
-        new = (labels.join(near, "node").join(jump, "label", "left")
-               .select("node", F.least("label", "seen", "further").alias("label"), (F.least("seen", "further") < F.col("label")).alias("moved")).checkpoint())
-        if not new.where("moved").limit(1).count():
-            return new.select("node", "label")
-        labels = new.select("node", "label")
+        labels = labels.join(jump, "label", "left").select("node", F.least("label", "further").alias("label")).checkpoint()
+        if steps or not labels.join(before.withColumnRenamed("label", "old"), "node").where("label < old").limit(1).count():
+            return labels
 
 
 def _candidates(lists: DataFrame, profiles: DataFrame, percent: int, hubs: int | None) -> DataFrame:
@@ -232,23 +238,25 @@ def _candidates(lists: DataFrame, profiles: DataFrame, percent: int, hubs: int |
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         block = F.pmod(F.xxhash64("set"), F.ceil(F.col("n") / BLOCK_SETS))
-        values = F.struct("set", "label", "size", "place", "profile")
+        values = F.struct("set", "label", "size", "profile")
         return rows.join(profiles, "set").groupBy("token", block.alias(f"block_{name}")).agg(F.collect_list(values).alias(name))
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unknown = b"\xff" * 2 * PROFILE
+        unknown = b"\xff" * PROFILE
         for batch in batches:
             found = []
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
                 x, y = x.values, y.values
                 number = lambda name: (x.field(name).to_numpy()[:, None], y.field(name).to_numpy()[None])
-                (size_x, size_y), (place_x, place_y), (label_x, label_y), (set_x, set_y) = map(number, ("size", "place", "label", "set"))
-                most = np.minimum(place_x, place_y) + np.minimum(size_x - place_x, size_y - place_y)
-                i, j = np.nonzero((label_x != label_y) & ((100 + percent) * most.astype(np.int64) >= percent * (size_x + size_y)))
-                profile_x, profile_y = (np.frombuffer(b"".join(v or unknown for v in s.field("profile").to_pylist()), np.uint16).reshape(-1, PROFILE) for s in (x, y))
+                (size_x, size_y), (label_x, label_y), (set_x, set_y) = map(number, ("size", "label", "set"))
+                least, most = np.minimum(size_x, size_y).astype(np.int64), np.maximum(size_x, size_y).astype(np.int64)
+                i, j = np.nonzero((label_x != label_y) & (100 * least >= percent * most))
+                profile_x, profile_y = (np.frombuffer(b"".join(v or unknown for v in s.field("profile").to_pylist()), np.uint8).reshape(-1, PROFILE) for s in (x, y))
+                known_x, known_y = (s.field("profile").is_valid().to_numpy(zero_copy_only=False) for s in (x, y))
                 for k in range(0, len(i), 100_000):
                     a, b = i[k:k + 100_000], j[k:k + 100_000]
                     most = np.minimum(profile_x[a], profile_y[b]).sum(1, dtype=np.int64)
+                    most[~(known_x[a] & known_y[b])] = np.iinfo(np.int32).max
                     near = (100 + percent) * most >= percent * (size_x[a, 0] + size_y[0, b]).astype(np.int64)
                     a, b = set_x[a[near], 0], set_y[0, b[near]]
                     found.append((np.minimum(a, b), np.maximum(a, b)))
@@ -276,11 +284,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     buckets = int((own.agg(F.sum("size")).first()[0] or 0) * (1 - percent / 100) / BUCKET_ENTRIES) + 1
     found = _listed(docs, text, words, percent, spark.sparkContext.broadcast(frequency), buckets)
 
-    members = found.where("place < 0").select(F.col("token").alias("group"), F.col("set").alias("member"))
+    members = found.where("size < 0").select(F.col("token").alias("group"), F.col("set").alias("member"))
     large = members.groupBy("group").count().where("count > 1")
-    lists = (found.where("place >= 0").withColumnRenamed("set", "group").join(members, "group").select("token", F.col("member").alias("set"), "size", "place")
-             .union(found.where("place < 0").join(large, F.col("token") == F.col("group"), "left_semi").select("token", "set", "size", F.lit(0)))).checkpoint()
-
+    lists = (found.where("size > 0").withColumnRenamed("set", "group").join(members, "group").select("token", F.col("member").alias("set"), "size")
+             .union(found.where("size < 0").join(large, F.col("token") == F.col("group"), "left_semi").select("token", "set", -F.col("size")))).checkpoint()
     profiles = sets.select(F.col("key").alias("set"), "profile")
     links = labels = None
     for hubs in (1, HUBS, None):
@@ -290,7 +297,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
         new = _similar(_candidates(labelled, profiles, percent, hubs), sets, docs, text, doc_id, words, percent)
         if not links or new.limit(1).count():
             links = links.union(new) if links else new
-            labels = connected(links)
+            labels = connected(links, 2 if hubs == 1 else None)
     own = own.join(labels, F.col("key") == F.col("node"), "left").select("doc_id", "size", F.coalesce("label", "key").alias("label"))
     least = own.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("least"))
     return own.join(least, "label", "left").select(F.col("doc_id").alias(doc_id), F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
