@@ -35,7 +35,7 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Words a task remembers before it starts afresh; bounds its memory, not its results.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 NEVER = np.int64(1) << 40
 
 
