@@ -21,6 +21,7 @@ import itertools
 import json
 from collections.abc import Callable
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -35,8 +36,10 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Words a task remembers before it starts afresh; bounds its memory, not its results.
-REMEMBERED_WORDS = 200_000
-NEVER = np.int64(1) << 40
+REMEMBERED_WORDS = 400_000
+#: Words of more bytes are merged one by one.
+SHORT = 64
+NEVER, BETWEEN = np.int64(1) << 40, "\u0100"
 
 
 def _byte_characters() -> dict[str, int]:
@@ -46,6 +49,19 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def token_bytes(spec: dict) -> list[bytes]:
+    """What each id stands for."""
+    byte_of = _byte_characters()
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    found = [b""] * (max([*spec["model"]["vocab"].values(), *special.values()]) + 1)
+    for token, i in spec["model"]["vocab"].items():
+        if token not in special:
+            found[i] = bytes(byte_of[c] for c in token)
+    for text, i in special.items():
+        found[i] = text.encode()
+    return found
+
+
 class _WordIndex(dict):
     """Numbers words in order of first use."""
 
@@ -55,18 +71,12 @@ class _WordIndex(dict):
 
 
 class ByteBpe:
-    """Encoder and decoder for one byte-level BPE vocabulary in the tokenizers library's JSON format."""
+    """Encoder for one byte-level BPE vocabulary in the tokenizers library's JSON format."""
 
-    def __init__(self, spec: str):
-        spec = json.loads(spec)
-        byte_of = _byte_characters()
-        ids = spec["model"]["vocab"]
+    def __init__(self, spec: dict):
+        ids, self.bytes = spec["model"]["vocab"], token_bytes(spec)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        size = max([*ids.values(), *self.special.values()]) + 1
-        self.bytes = [b""] * size
-        for token, i in ids.items():
-            if token not in self.special:
-                self.bytes[i] = bytes(byte_of[c] for c in token)
+        size, special = len(self.bytes), set(self.special.values())
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         a = np.array([ids[x] for x, _ in pairs], np.int64)
         b = np.array([ids[y] for _, y in pairs], np.int64)
@@ -77,18 +87,19 @@ class ByteBpe:
         if len(np.unique(made)) < len(made) or (np.maximum(self.rank[a], self.rank[b]) >= ranks).any():
             raise ValueError("each merge must make a new token out of earlier ones")
         order = np.argsort(a << 32 | b)
-        self.pair_keys, self.pair_ranks = (a << 32 | b)[order], ranks[order]
+        self.pair_keys, self.pair_ranks, self.made = (a << 32 | b)[order], ranks[order], made
         self.merges = dict(zip(zip(a.tolist(), b.tolist(), strict=True), zip(ranks.tolist(), made.tolist(), strict=True), strict=True))
         # A token that its own bytes don't encode to can't occur in any result.
         reachable = self.rank < 0
         own = self.first_merge(a, b) == ranks
         for t, l, r, ok in zip(made.tolist(), a.tolist(), b.tolist(), own.tolist(), strict=True):
             reachable[t] = ok and reachable[l] and reachable[r]
-        self.ids = {x: i for i, x in enumerate(self.bytes) if x and reachable[i]}
+        self.ids = {x: i for i, x in enumerate(self.bytes) if x and reachable[i] and i not in special}
         self.single = [self.ids[bytes([b])] for b in range(256)]
-        self.longest = max(map(len, self.ids))
-        for text, i in self.special.items():
-            self.bytes[i] = text.encode()
+        self.match = ahocorasick.Automaton()
+        for text, i in self.ids.items():
+            self.match.add_word(text.decode("latin-1"), i)
+        self.match.make_automaton()
         self.find_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self._forget()
 
@@ -104,8 +115,7 @@ class ByteBpe:
             y, y_until, at = b[rows], np.full(len(rows), NEVER), np.arange(len(rows))
             while len(at):
                 key = x[at] << 32 | y
-                place = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
-                rank = np.where(self.pair_keys[place] == key, self.pair_ranks[place], NEVER)
+                rank = self.rank_of(key)
                 crosses = (rank < x_until[at]) & (rank <= y_until)
                 np.minimum.at(first, rows[at[crosses]], rank[crosses])
                 deeper = self.left[y] >= 0
@@ -114,17 +124,18 @@ class ByteBpe:
             rows, x, x_until = rows[deeper], self.right[x[deeper]], self.rank[x[deeper]]
         return first
 
-    def longest_match(self, word: bytes) -> list[int]:
-        if (whole := self.ids.get(word)) is not None:
-            return [whole]
-        found, at, get = [], 0, self.ids.get
-        while at < len(word):
-            end = min(len(word), at + self.longest)
-            while (token := get(word[at:end])) is None:
-                end -= 1
-            found.append(token)
-            at = end
-        return found
+    def rank_of(self, pairs: np.ndarray) -> np.ndarray:
+        place = np.minimum(np.searchsorted(self.pair_keys, pairs), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[place] == pairs, self.pair_ranks[place], NEVER)
+
+    def longest_matches(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The longest token from the left, again and again, for all words: tokens and the number of their word."""
+        if not words:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        text = BETWEEN.join(w.decode("latin-1") for w in words)  # the mark is in no token
+        found = np.fromiter(itertools.chain.from_iterable(self.match.iter_long(text)), np.int64)
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        return found[1::2], np.searchsorted(ends, found[::2], "right")
 
     def merge(self, word: bytes) -> list[int]:
         """The exact encoding: always the merge of lowest rank, leftmost first."""
@@ -146,17 +157,47 @@ class ByteBpe:
                     heapq.heappush(heap, (m[0], p, m[1], tokens[p], tokens[q]))
         return [t for t in tokens if t >= 0]
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        found = [self.longest_match(w) for w in words]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(itertools.chain.from_iterable(found), np.int64, counts.sum())
-        owner = np.repeat(np.arange(len(found)), counts)
+    def merge_short(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The exact encoding of many words, one merge of each at a time: tokens and the number of their word."""
+        tokens = np.array(self.single)[np.frombuffer(b"".join(words), np.uint8)]
+        owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        done = []
+        while len(tokens):
+            rank = np.full(len(tokens), NEVER)
+            rank[:-1] = np.where(owner[1:] == owner[:-1], self.rank_of(tokens[:-1] << 32 | tokens[1:]), NEVER)
+            first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            least = np.minimum.reduceat(rank, first)
+            size = np.diff(np.append(first, len(tokens)))
+            at = np.flatnonzero((rank == np.repeat(least, size)) & (rank < NEVER))
+            at = at[np.append(True, owner[at[1:]] != owner[at[:-1]])[:len(at)]]
+            tokens[at] = self.made[rank[at]]
+            over = np.repeat(least == NEVER, size)
+            done.append((tokens[over], owner[over]))
+            rest = ~over
+            rest[at + 1] = False
+            tokens, owner = tokens[rest], owner[rest]
+        tokens, owner = (np.concatenate(x) for x in zip(*done, strict=True)) if done else (tokens, owner)
+        order = np.argsort(owner, kind="stable")
+        return tokens[order], owner[order]
+
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words, end to end, and how many each has."""
+        flat, owner = self.longest_matches(words)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, which = np.unique(flat[inside] << 32 | flat[inside + 1], return_inverse=True)
         wrong = self.first_merge(pairs >> 32, pairs & 0xFFFFFFFF) < NEVER
-        for i in np.unique(owner[inside[wrong[which]]]).tolist():
-            found[i] = self.merge(words[i])
-        return found
+        failed = np.unique(owner[inside[wrong[which]]])
+        right = np.ones(len(words), bool)
+        right[failed] = False
+        short = np.array([i for i in failed.tolist() if len(words[i]) <= SHORT], np.int64)
+        tokens, place = self.merge_short([words[i] for i in short.tolist()])
+        parts, owners = [flat[right[owner]], tokens], [owner[right[owner]], short[place]]
+        for i in failed.tolist():
+            if len(words[i]) > SHORT:
+                parts.append(np.array(self.merge(words[i]), np.int64))
+                owners.append(np.full(len(parts[-1]), i))
+        owner = np.concatenate(owners)
+        return np.concatenate(parts)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
 
     def _forget(self) -> None:
         self.known, self.tokens = _WordIndex(), np.zeros(0, np.uint32)
@@ -165,14 +206,14 @@ class ByteBpe:
     def _learn(self) -> None:
         """Encode the words that were numbered since the last call."""
         new = list(itertools.islice(self.known, len(self.start), None))
-        found = self.encode_words([w.encode() if isinstance(w, str) else b"" for w in new])
-        for i, word in enumerate(new):
-            if isinstance(word, tuple):
-                found[i] = [self.special[word[0]]]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
+        tokens, counts = self.encode_words([w.encode() if isinstance(w, str) else b"" for w in new])
+        special = [i for i, w in enumerate(new) if isinstance(w, tuple)]
+        if special:
+            tokens = np.insert(tokens, (np.cumsum(counts) - counts)[special], [self.special[new[i][0]] for i in special])
+            counts[special] = 1
         self.start = np.concatenate([self.start, len(self.tokens) + np.cumsum(counts) - counts])
         self.count = np.concatenate([self.count, counts])
-        self.tokens = np.concatenate([self.tokens, np.fromiter(itertools.chain.from_iterable(found), np.uint32, counts.sum())])
+        self.tokens = np.concatenate([self.tokens, tokens.astype(np.uint32)])
 
     def _words(self, text: str) -> list:
         if self.find_special is None or not self.find_special.search(text):
@@ -194,19 +235,15 @@ class ByteBpe:
         flat = self.tokens[np.repeat(self.start[index] - ends[:-1], counts) + np.arange(ends[-1])]
         return flat, ends[np.concatenate([[0], np.cumsum(per_text)])]
 
-    def decode(self, ids: np.ndarray) -> str:
-        table = self.bytes
-        return b"".join([table[i] for i in ids.tolist()]).decode("utf-8", "replace")
-
 
-_loaded: dict[str, ByteBpe] = {}
+_loaded: dict[tuple, ByteBpe | list[bytes]] = {}
 
 
-def _codec(name: str, spec: Broadcast) -> ByteBpe:
-    """The codec of a vocabulary, kept with the words it has learnt for all tasks of this worker process."""
-    if name not in _loaded:
-        _loaded[name] = ByteBpe(spec.value)
-    return _loaded[name]
+def _kept(kind: Callable, name: str, spec: Broadcast) -> ByteBpe | list[bytes]:
+    """The encoder (with the words it has learnt) or the decoder's table, for all tasks of this worker process."""
+    if (kind, name) not in _loaded:
+        _loaded[kind, name] = kind(json.loads(spec.value))
+    return _loaded[kind, name]
 
 
 def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
@@ -222,14 +259,15 @@ def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column], C
     def encode(texts: pa.Array) -> pa.Array:
         found = []
         for piece in chunks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
-            ids, offsets = _codec(name, spec).encode(piece.column(0).to_pylist())
+            ids, offsets = _kept(ByteBpe, name, spec).encode(piece.column(0).to_pylist())
             buffers = [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
             found.append(pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers))
         return pa.concat_arrays(found) if found else pa.array([], pa.binary())
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        own = _codec(name, spec)
-        return pa.array([own.decode(np.frombuffer(x or b"", "<u4")) for x in ids.to_pylist()], pa.string())
+        table = _kept(token_bytes, name, spec)
+        text = lambda x: b"".join([table[i] for i in np.frombuffer(x.as_buffer() or b"", "<u4").tolist()]).decode("utf-8", "replace")
+        return pa.array([text(x) for x in ids], pa.string())
 
     return encode, decode

@@ -77,6 +77,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BY
             stop = min(start + CHUNK_TEXTS, max(start + 1, int(np.searchsorted(ends, before + limit, "right"))))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()  # worker processes live on between stages
 
 
 class Words:
