@@ -15,17 +15,15 @@ training file.  Null text counts as empty; an empty text has no tokens.
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import itertools
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -236,16 +234,6 @@ class ByteBpe:
         return flat, ends[np.concatenate([[0], np.cumsum(per_text)])]
 
 
-_loaded: dict[tuple, ByteBpe | list[bytes]] = {}
-
-
-def _kept(kind: Callable, name: str, spec: Broadcast) -> ByteBpe | list[bytes]:
-    """The encoder (with the words it has learnt) or the decoder's table, for all tasks of this worker process."""
-    if (kind, name) not in _loaded:
-        _loaded[kind, name] = kind(json.loads(spec.value))
-    return _loaded[kind, name]
-
-
 def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """Column functions ``encode`` (string to binary ids) and ``decode`` (binary ids to string).
 
@@ -253,21 +241,25 @@ def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column], C
     """
     with open(path, encoding="utf-8") as file:
         content = file.read()
-    name, spec = hashlib.sha256(content.encode()).hexdigest(), spark.sparkContext.broadcast(content)
+    spec = spark.sparkContext.broadcast(content)
 
+    # Each task has its own codec: what a worker process kept would add up over stages.
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        found = []
-        for piece in chunks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
-            ids, offsets = _kept(ByteBpe, name, spec).encode(piece.column(0).to_pylist())
-            buffers = [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
-            found.append(pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers))
-        return pa.concat_arrays(found) if found else pa.array([], pa.binary())
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = ByteBpe(json.loads(spec.value))
+        for texts in batches:
+            found = []
+            for piece in chunks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
+                ids, offsets = own.encode(piece.column(0).to_pylist())
+                buffers = [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+                found.append(pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers))
+            yield pa.concat_arrays(found) if found else pa.array([], pa.binary())
 
     @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        table = _kept(token_bytes, name, spec)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = token_bytes(json.loads(spec.value))
         text = lambda x: b"".join([table[i] for i in np.frombuffer(x.as_buffer() or b"", "<u4").tolist()]).decode("utf-8", "replace")
-        return pa.array([text(x) for x in ids], pa.string())
+        for ids in batches:
+            yield pa.array([text(x) for x in ids], pa.string())
 
     return encode, decode
