@@ -8,6 +8,8 @@ series of their own, as in the loads.
 
 from __future__ import annotations
 
+import itertools
+
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -169,42 +171,32 @@ def sample_days_per_country_df(facts: DataFrame, k: int = 5, seed: int = 0) -> D
     return (facts.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= k).drop("__rn"))
 
 
-def iterative_outlier_trim_df(facts: DataFrame, z: float = 3.0, min_kept: int = 3,
-                              max_rounds: int = 100) -> DataFrame:
+def iterative_outlier_trim_df(facts: DataFrame, z: float = 3.0, min_kept: int = 3) -> DataFrame:
     """Drop days beyond ``z`` sample standard deviations until none are dropped.
 
-    Each round is one aggregation per code and one filter; all codes advance
-    together, and the loop ends when a round drops nothing anywhere.  The
-    per-round check is a single count brought to the driver; lineage is cut
-    with ``checkpoint()`` every few rounds.
+    Each round is one window and one filter for all codes together.  A code that drops nothing is
+    settled and leaves; the loop ends when all have.  Lineage is cut with ``checkpoint()`` every round.
     """
     from meteolake.session import checkpoint_dir
     checkpoint_dir(facts.sparkSession)
     days = facts.groupBy(CODE).agg(F.count(F.lit(1)).alias("days"))
-    kept = facts.select(CODE, midrange().alias("m"))
-    rounds = days.select(CODE, F.lit(0).alias("rounds"))
+    kept, settled = facts.select(CODE, midrange().alias("m")), None
     w = Window.partitionBy(CODE)
-    for i in range(max_rounds):
+    for rounds in itertools.count():
         stats = kept.select(CODE, "m", F.avg("m").over(w).alias("__mu"), F.stddev_samp("m").over(w).alias("__sd"),
                             F.count(F.lit(1)).over(w).alias("__n"))
-        active = F.col("__n") >= min_kept
-        drop = active & (F.abs(F.col("m") - F.col("__mu")) > F.lit(z) * F.col("__sd"))
-        marked = stats.withColumn("__drop", F.coalesce(drop, F.lit(False))).checkpoint()
-        dropped = marked.where("__drop").groupBy(CODE).agg(F.lit(1).alias("__r"))
-        if dropped.limit(1).count() == 0:
+        drop = (F.col("__n") >= min_kept) & (F.abs(F.col("m") - F.col("__mu")) > F.lit(z) * F.col("__sd"))
+        marked = (stats.withColumn("__drop", F.coalesce(drop, F.lit(False)))
+                  .select(CODE, "m", "__drop", F.max("__drop").over(w).alias("__open")).checkpoint())
+        done = marked.where(~F.col("__open")).groupBy(F.col(CODE).alias("__k")).agg(
+            F.count(F.lit(1)).alias("kept_days"), F.lit(rounds).alias("rounds"), F.avg("m").alias("trimmed_mean_c"),
+            F.stddev_samp("m").alias("trimmed_sd_c"))
+        settled = (settled.unionByName(done) if settled else done).checkpoint()
+        kept = marked.where(F.col("__open") & ~F.col("__drop")).select(CODE, "m")
+        if kept.limit(1).count() == 0:
             break
-        rounds = (rounds.join(dropped, null_safe_join_condition(rounds, dropped, [CODE]), "left")
-                  .select(rounds[CODE], (F.col("rounds") + F.coalesce(F.col("__r"), F.lit(0))).alias("rounds"))
-                  .checkpoint())
-        kept = marked.where(~F.col("__drop")).select(CODE, "m")
-    summary = kept.groupBy(CODE).agg(F.count(F.lit(1)).alias("kept_days"), F.avg("m").alias("trimmed_mean_c"),
-                                     F.stddev_samp("m").alias("trimmed_sd_c"))
-    rounds = rounds.select(F.col(CODE).alias("__k"), "rounds")
-    out = days.join(rounds, days[CODE].eqNullSafe(rounds["__k"])).select(days[CODE], "days", "rounds")
-    summary = summary.withColumnRenamed(CODE, "__k")
-    return (out.join(summary, out[CODE].eqNullSafe(summary["__k"]), "left")
-            .select(out[CODE], "days", F.coalesce("kept_days", F.lit(0)).cast("bigint").alias("kept_days"),
-                    F.col("rounds").cast("int").alias("rounds"), "trimmed_mean_c", "trimmed_sd_c"))
+    return (days.join(settled, F.col(CODE).eqNullSafe(F.col("__k")))
+            .select(CODE, "days", "kept_days", "rounds", "trimmed_mean_c", "trimmed_sd_c"))
 
 
 def seasonal_temperature_model_df(facts: DataFrame, min_dates: int = 10) -> DataFrame:

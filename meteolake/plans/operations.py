@@ -22,16 +22,15 @@ from meteolake.plans.catalogue import successful_snapshots
 
 
 def response_outcomes_df(responses: DataFrame) -> DataFrame:
-    r = distinct_responses(responses.select("response_id", "run_id", "location_code",
-                                            "http_status", "attempts", "payload"))
     v = J.parse(F.col("payload"))
     outcome = (F.when(F.col("http_status").isNull(), F.lit("timeout"))
                .when(F.col("http_status") != 200, F.lit("http_error"))
                .when(F.col("__v").isNull(), F.lit("bad_body"))
                .when(~J.is_non_empty_object(J.get(F.col("__v"), "$.daily")), F.lit("no_daily"))
                .otherwise(F.lit("ok")))
-    return (r.select("response_id", "run_id", "location_code", "http_status", "attempts", v.alias("__v"))
-            .select("response_id", "run_id", "location_code", "http_status", "attempts", outcome.alias("outcome")))
+    # Repeated rows go last: only the outcome is shuffled, not the payload.
+    r = responses.select("response_id", "run_id", "location_code", "http_status", "attempts", v.alias("__v"))
+    return distinct_responses(r.select("response_id", "run_id", "location_code", "http_status", "attempts", outcome.alias("outcome")))
 
 
 def failed_requests(responses: DataFrame) -> DataFrame:
@@ -40,8 +39,7 @@ def failed_requests(responses: DataFrame) -> DataFrame:
 
 
 def response_metadata_df(responses: DataFrame) -> DataFrame:
-    r = distinct_responses(responses.where(F.col("http_status") == 200).select(
-        "response_id", "location_code", "latitude", "longitude", "payload"))
+    r = responses.where(F.col("http_status") == 200)
     v = r.select("response_id", "location_code", "latitude", "longitude",
                  J.parse(F.col("payload")).alias("__v")).where(F.col("__v").isNotNull())
     x = F.col("__v")
@@ -55,11 +53,11 @@ def response_metadata_df(responses: DataFrame) -> DataFrame:
         F.when(J.is_integer(off), J.get(off, "$", "int")).alias("utc_offset_seconds"),
         J.number_or_null(x, "$.elevation").alias("elevation_m"),
     )
-    return meta.select(
+    return distinct_responses(meta.select(
         "response_id", "location_code", "returned_latitude", "returned_longitude", "timezone",
         "utc_offset_seconds", "elevation_m",
         haversine_km(F.col("latitude"), F.col("longitude"),
-                     F.col("returned_latitude"), F.col("returned_longitude")).alias("offset_km"))
+                     F.col("returned_latitude"), F.col("returned_longitude")).alias("offset_km")))
 
 
 def _with_region(responses: DataFrame, runs: DataFrame) -> DataFrame:
@@ -67,16 +65,14 @@ def _with_region(responses: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def fetch_failure_summary_df(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    r = _with_region(distinct_responses(responses.select(
-        "response_id", "run_id", "location_code", "http_status", "attempts", "payload")), runs)
     s = F.col("http_status")
     kind = (F.when(s.isNull(), F.lit("timeout"))
             .when(s == 429, F.lit("rate_limited"))
             .when(s.between(500, 599), F.lit("server_error"))
             .when(s.between(400, 499), F.lit("client_error"))
             .when((s == 200) & ~usable_flag(s, F.col("payload")), F.lit("bad_body")))
-    return (r.select("region", "location_code", "attempts", kind.alias("kind"))
-            .where(F.col("kind").isNotNull())
+    failed = responses.select("response_id", "run_id", "location_code", "attempts", kind.alias("kind"))
+    return (_with_region(distinct_responses(failed.where(F.col("kind").isNotNull())), runs)
             .groupBy("region", "kind")
             .agg(F.count(F.lit(1)).alias("failures"),
                  F.count_distinct("location_code").alias("locations"),
@@ -175,10 +171,10 @@ def distinct_locations_df(runs: DataFrame, responses: DataFrame, rsd: float = 0.
 
 def run_history_report_df(runs: DataFrame, snapshots: DataFrame, responses: DataFrame) -> DataFrame:
     cat_ok = successful_snapshots(snapshots).select("run_id").distinct().withColumn("__cat_ok", F.lit(True))
-    req = (distinct_responses(responses.select("response_id", "run_id", "http_status", "attempts", "payload"))
+    req = (distinct_responses(responses.select("response_id", "run_id", "attempts", usable_flag().alias("usable")))
            .groupBy("run_id")
            .agg(F.count(F.lit(1)).alias("requests"),
-                F.count(F.when(usable_flag(), F.lit(1))).alias("ok"),
+                F.count(F.when(F.col("usable"), F.lit(1))).alias("ok"),
                 F.count(F.when(F.col("attempts") > 1, F.lit(1))).alias("retried")))
     duration = ((F.unix_micros(F.col("finished_at").cast("timestamp"))
                  - F.unix_micros(F.col("started_at").cast("timestamp"))) / F.lit(1_000_000)).cast("bigint")

@@ -187,3 +187,14 @@ def test_precipitation_quantiles_within_error(spark, data_root, odd_dir, which):
         assert r.days == len(vals)
         for v, q in [(r.p50_mm, 0.5), (r.p95_mm, 0.95)]:
             assert _rank_ok(vals, v, q), (code, q, v)
+
+
+def test_iterative_outlier_trim_goes_on_until_nothing_is_dropped(spark):
+    """Each round drops the largest value of a geometric series, down to ten, which can't have an outlier."""
+    import datetime as dt
+
+    from meteolake.plans.climate import iterative_outlier_trim_df
+    rows = [("AAA", dt.date(2024, 1, 1) + dt.timedelta(i), 10.0 ** i, 10.0 ** i) for i in range(115)] + [("BBB", dt.date(2024, 1, 1), 1.0, 1.0)]
+    facts = spark.createDataFrame(rows, "country_code string, obs_date date, max_temp_c double, min_temp_c double").coalesce(1)
+    got = {r.country_code: (r.days, r.kept_days, r.rounds) for r in iterative_outlier_trim_df(facts).collect()}
+    assert got == {"AAA": (115, 10, 105), "BBB": (1, 1, 0)}
