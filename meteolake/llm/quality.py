@@ -108,7 +108,7 @@ class _Tables:
                 self.tables[kind, n] = ngram[own], value[own].astype(np.float32)
 
     def _find(self, kind: str, size: int, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys, values = self.tables.get((kind, size), (np.zeros(1, np.int64), np.full(1, np.nan, np.float32)))
+        keys, values = self.tables.get((kind, size), (np.full(1, -1), np.zeros(1, np.float32)))
         at = np.minimum(np.searchsorted(keys, ngrams), len(keys) - 1)
         return keys[at] == ngrams, values[at]
 
@@ -163,7 +163,7 @@ def add_log_perplexity(docs: DataFrame, model: DataFrame, into: str, text: str =
 
 def _excess(perplexity: str, text: str) -> Column:
     """Short texts vary more by chance, so they may stray further."""
-    return F.col(perplexity) - F.lit(SLACK) / F.sqrt(F.octet_length(text))
+    return F.col(perplexity) - F.try_divide(F.lit(SLACK), F.sqrt(F.octet_length(text)))
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, into: str = "quality") -> DataFrame:
@@ -184,5 +184,5 @@ def score_quality(docs: DataFrame, trusted: DataFrame, into: str = "quality") ->
     docs = add_log_perplexity(docs, model, into).join(own, F.col("lang").eqNullSafe(F.col("_lang")), "left")
     limit = F.coalesce("limit", F.lit(float("inf") if overall is None else overall))
     return docs.withColumn(into, F.struct(
-        F.col(into).alias("perplexity"), (limit + F.lit(SLACK) / F.sqrt(F.octet_length("text"))).alias("threshold"),
+        F.col(into).alias("perplexity"), (limit + F.try_divide(F.lit(SLACK), F.sqrt(F.octet_length("text")))).alias("threshold"),
         F.coalesce(_excess(into, "text") <= limit + 1e-6, F.lit(False)).alias("passes"))).drop("_lang", "limit")
