@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm.fingerprints import chunks
+from meteolake.llm.fingerprints import chunks, release_memory
 
 #: How byte-level tokenizers split text before they merge.
 WORDS = regex.compile(
@@ -254,6 +254,8 @@ def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column], C
                 buffers = [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
                 found.append(pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers))
             yield pa.concat_arrays(found) if found else pa.array([], pa.binary())
+        del own
+        release_memory()
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

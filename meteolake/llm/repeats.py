@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from meteolake.llm.fingerprints import BETWEEN_SPACES, CHUNK_BYTES, RangeHash, Words, byte_hash, chunks, flat_bytes, mix
+from meteolake.llm.fingerprints import BETWEEN_SPACES, CHUNK_BYTES, RangeHash, Words, byte_hash, chunks, flat_bytes, mix, release_memory
 from meteolake.session import checkpoint_dir
 
 #: Blocks whose entries one task compares.
@@ -231,6 +231,7 @@ def remove_repeats(docs: DataFrame, units: Callable[[pa.Array], Bytes | SpacedWo
                 texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
                 answers = [{x["bucket"]: np.frombuffer(x["answers"], np.uint8) for x in value(name).as_py() or []} for name in ("one", "two") if name in batch.schema.names]
                 yield value("block").as_py(), value("docs").values.to_numpy(), value("rows").values if "rows" in batch.schema.names else None, Groups(units(texts), length), answers
+            release_memory()
 
     def packed(found: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         if rows := list(found):
