@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from meteolake.llm.fingerprints import BETWEEN_SPACES, RangeHash, Words, chunks, flat_bytes, mix
+from meteolake.llm.fingerprints import BETWEEN_SPACES, RangeHash, Words, chunks, flat_bytes, mix, release_memory
 from meteolake.llm.term_blocks import small_side
 from meteolake.session import checkpoint_dir
 
@@ -279,6 +279,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     docs = docs.withColumn(text, F.col(text).cast("string"))
     described = _describe(docs, text, doc_id, words)
     frequency = _slot_counts(described)
+    release_memory()
     own = described.where("range is null").select("doc_id", "size", "key")
     sets = described.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("profile").alias("profile")).checkpoint()
     buckets = int((own.agg(F.sum("size")).first()[0] or 0) * (1 - percent / 100) / BUCKET_ENTRIES) + 1

@@ -17,11 +17,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteolake.llm.fingerprints import chunks, flat_bytes
+from meteolake.llm.fingerprints import chunks, flat_bytes, release_memory
 from meteolake.llm.term_blocks import BLOCK_BYTES, small_side, term_blocks, weighted_sums, written
 
 ORDER = 5
@@ -137,16 +138,27 @@ def _joined_log_probability(ngrams: DataFrame, model: DataFrame) -> DataFrame:
     return ngrams.select("term", score.alias("score"))
 
 
-def add_log_perplexity(docs: DataFrame, model: DataFrame, into: str, text: str = "text") -> DataFrame:
-    """All rows and columns of ``docs`` with the mean surprise per byte (natural log) in column ``into``."""
-    size = F.octet_length(text)
+def hold(model: DataFrame) -> Broadcast | None:
+    """The model as arrays for every task, or nothing if it is too large for that."""
     if model.count() > HELD_NGRAMS:
+        return None
+    tables = model.sparkSession.sparkContext.broadcast(_Tables(model.toArrow()))
+    release_memory()
+    return tables
+
+
+def add_log_perplexity(docs: DataFrame, model: DataFrame, tables: Broadcast | None, into: str, text: str = "text") -> DataFrame:
+    """All rows and columns of ``docs`` with the mean surprise per byte (natural log) in column ``into``.
+
+    ``tables`` is ``hold(model)``.  Without it the n-grams of ``docs`` are joined with the model.
+    """
+    size = F.octet_length(text)
+    if tables is None:
         copy = f"{into}_text"
         blocks = term_blocks(docs.withColumn(copy, F.col(text)), copy, docs.columns, T.LongType(), _occurrences)
         ngrams = blocks.select(F.explode("terms").alias("term")).distinct()
         scored = weighted_sums(blocks, _joined_log_probability(ngrams, model).withColumnRenamed("score", into), [into])
         return scored.withColumn(into, -F.col(into) / F.nullif(size, F.lit(0)))
-    tables = docs.sparkSession.sparkContext.broadcast(_Tables(model.toArrow()))
 
     @F.arrow_udf("double")
     def surprise(texts: pa.Array) -> pa.Array:
@@ -176,12 +188,13 @@ def score_quality(docs: DataFrame, trusted: DataFrame, into: str = "quality") ->
     known = docs.select("doc_id", "text", "lang").join(trusted, "doc_id", "left_semi")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     model = train(known.where(~held_out))
-    sure = add_log_perplexity(known.where(held_out), model, "surprise")
+    tables = hold(model)
+    sure = add_log_perplexity(known.where(held_out), model, tables, "surprise")
     limit = F.percentile_approx(_excess("surprise", "text"), F.lit(QUANTILE), F.lit(10_000))
     limits = written(sure.where(F.col("surprise").isNotNull()).rollup("lang").agg(limit.alias("limit"), F.grouping("lang").alias("all")))
     overall = limits.where(F.col("all") == 1).agg(F.max("limit")).first()[0]
     own = small_side(limits.where(F.col("all") == 0).select(F.col("lang").alias("_lang"), "limit"))
-    docs = add_log_perplexity(docs, model, into).join(own, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+    docs = add_log_perplexity(docs, model, tables, into).join(own, F.col("lang").eqNullSafe(F.col("_lang")), "left")
     limit = F.coalesce("limit", F.lit(float("inf") if overall is None else overall))
     return docs.withColumn(into, F.struct(
         F.col(into).alias("perplexity"), (limit + F.try_divide(F.lit(SLACK), F.sqrt(F.octet_length("text")))).alias("threshold"),
