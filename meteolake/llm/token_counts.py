@@ -1,8 +1,9 @@
 """Token counts of whole texts without tokenizing any text.
 
 A SentencePiece BPE model never joins a word to the white space after it, so a text has as many
-tokens as its space-led words have together.  Each distinct word is counted once in the whole corpus
-and its count is joined to the documents' word frequencies.
+tokens as its space-led words have together.  Each task counts every distinct word of a block of texts
+once and joins the counts to the texts' words.  Nothing is shuffled, so a frequent word costs no more
+than a rare one, and a lost task is simply run again.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from meteolake.llm.term_blocks import term_blocks, weighted_sums
+from meteolake.llm.fingerprints import chunks
+from meteolake.llm.term_blocks import BLOCK_BYTES
 
 #: A word with the spaces before it, spaces before a line's end, or the line's end.
 WORDS = re.compile(r"\n| *[^ \n]+| +")
@@ -50,13 +51,21 @@ def _piece_counter(spark: SparkSession, path: str) -> Callable[[Column], Column]
         raise ValueError(f"{path} has pieces that reach across words")
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf(T.IntegerType())
-    def count(terms: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
         # A line's end keeps the space that the library puts before a text away from the word.
         alone = len(own.encode("\n"))
-        for some in terms:
-            yield pa.array([len(x) - alone for x in own.encode(["\n" + t for t in some.to_pylist()], num_threads=1)], pa.int32())
+        for texts in batches:
+            found = [np.zeros(0, np.int64)]
+            for piece in chunks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", BLOCK_BYTES):
+                doc, word, distinct = words(piece.column(0))
+                sizes = []
+                for start in range(0, len(distinct), 10_000):
+                    some = distinct.slice(start, 10_000).to_pylist()
+                    sizes += [len(x) - alone for x in own.encode(["\n" + w for w in some], num_threads=1)]
+                found.append(np.bincount(doc, np.array(sizes, np.int64)[word], piece.num_rows).astype(np.int64))
+            yield pa.array(np.concatenate(found))
 
     return count
 
@@ -68,7 +77,4 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", keep: tup
     ``model_path`` is a SentencePiece BPE model that the driver can read.
     """
     count = _piece_counter(docs.sparkSession, model_path)
-    sized = docs.select(*keep, text, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"))
-    blocks = term_blocks(sized, text, [*keep, "n_bytes"], T.StringType(), words)
-    pieces = blocks.select(F.explode("terms").alias("term")).distinct().withColumn("n_tokens", count("term"))
-    return weighted_sums(blocks, pieces, ["n_tokens"]).withColumn("n_tokens", F.col("n_tokens").cast("long"))
+    return docs.select(*keep, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), count(text).alias("n_tokens"))
