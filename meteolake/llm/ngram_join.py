@@ -76,6 +76,15 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(28)).astype(np.int64)
 
 
+def _packed_counts(counts: np.ndarray) -> bytes:
+    """A part of the slots' counts, compressed: a small task has few n-grams and needs little room."""
+    return pa.compress(counts.tobytes(), "zstd", asbytes=True)
+
+
+def _counts(packed: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, SLOTS // RANGES * 8, "zstd", asbytes=True), np.uint64)
+
+
 def _describe(docs: DataFrame, text: str, doc_id: str, n: int) -> DataFrame:
     """Per document the size, key and profile of its set (nulls without words); per task rows with parts of its slots' counts."""
     schema = T.StructType([T.StructField("doc_id", docs.schema[doc_id].dataType), T.StructField("size", T.LongType()), T.StructField("key", T.LongType()),
@@ -98,7 +107,7 @@ def _describe(docs: DataFrame, text: str, doc_id: str, n: int) -> DataFrame:
             yield rows(doc_id=piece.column(doc_id), size=pa.array(sets.size), key=pa.array(sets.key.view(np.int64), mask=sets.size == 0),
                        profile=pa.compute.if_else(pa.array(countable), profiles, None))
         task = TaskContext.get().partitionId()
-        yield rows(range=pa.array(range(RANGES), pa.int32()), task=pa.array([task] * RANGES, pa.int32()), counts=pa.array([x.tobytes() for x in np.split(counts, RANGES)]))
+        yield rows(range=pa.array(range(RANGES), pa.int32()), task=pa.array([task] * RANGES, pa.int32()), counts=pa.array([_packed_counts(x) for x in np.split(counts, RANGES)]))
 
     return docs.select(doc_id, text).mapInArrow(describe, schema).checkpoint()
 
@@ -106,8 +115,8 @@ def _describe(docs: DataFrame, text: str, doc_id: str, n: int) -> DataFrame:
 def _slot_counts(described: DataFrame) -> np.ndarray:
     """How many n-grams of all documents' sets fall in each slot: ``SLOTS`` numbers, summed up step by step."""
     def add(key: tuple, some: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_buffer(), np.uint64) for x in some["counts"])
-        return pa.table({"range": pa.array([key[0].as_py()], pa.int32()), "task": pa.array([key[1].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
+        total = sum(_counts(x.as_py()) for x in some["counts"])
+        return pa.table({"range": pa.array([key[0].as_py()], pa.int32()), "task": pa.array([key[1].as_py()], pa.int32()), "counts": pa.array([_packed_counts(total)], pa.binary())})
 
     parts = described.where("range is not null").select("range", "task", "counts")
     tasks = (parts.agg(F.max("task")).first()[0] or 0) + 1
@@ -118,7 +127,7 @@ def _slot_counts(described: DataFrame) -> np.ndarray:
             break
     found = np.zeros((RANGES, SLOTS // RANGES), np.int64)
     for row in parts.collect():
-        found[row["range"]] = np.frombuffer(row["counts"], np.uint64)
+        found[row["range"]] = _counts(row["counts"])
     return found.ravel()
 
 
