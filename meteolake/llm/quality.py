@@ -2,8 +2,8 @@
 
 The model is an interpolated modified Kneser-Ney model over the bytes of a text, so it needs no
 vocabulary and covers every language.  Its counts are joined and summed by n-gram in Spark.  A document
-passes if its perplexity isn't above what trusted documents of its language show: a high quantile over
-trusted documents that the model has not seen.
+passes if its perplexity isn't above what trusted documents of its language show: a high quantile over all
+of them, each scored by a model that has not seen it.
 
 An n-gram is a number: its bytes, the latest lowest.  A text starts after zero bytes, which stand for
 nothing else.  Null and empty texts have no perplexity and don't pass.
@@ -12,7 +12,8 @@ nothing else.  Null and empty texts have no perplexity and don't pass.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,10 +29,12 @@ from meteolake.llm.term_blocks import BLOCK_BYTES, small_side, term_blocks, weig
 ORDER = 5
 #: N-grams of all orders that tasks may hold as arrays (12 bytes each); a larger model is joined instead.
 HELD_NGRAMS = 8_000_000
-#: One in so many trusted documents sets the thresholds and trains nothing.
-HELD_OUT = 10
+#: Trusted documents are scored for the thresholds in so many parts, each by a model of the other parts.
+FOLDS = 5
 #: The share of trusted documents below the threshold, and what a text of n bytes may add to it: slack / sqrt(n).
 QUANTILE, SLACK = 0.998, 3.0
+#: With so many trusted documents a language's own quantile weighs as much as that of all languages.
+ENOUGH = 500
 
 
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,49 +53,61 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return np.repeat(np.arange(len(texts)), np.diff(offsets)), place, pa.array(distinct)
 
 
-def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """How often each n-gram of the highest order occurs in the corpus: ``ngram``, ``count``."""
+def count_ngrams(docs: DataFrame, text: str = "text", part: str | None = None, parts: int = 1) -> DataFrame:
+    """How often each n-gram of the highest order occurs in each part of the corpus: ``ngram``, ``count_0``, ``count_1`` and so on."""
+    names = [f"count_{i}" for i in range(parts)]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in chunks(batches, text, BLOCK_BYTES):
-            place, distinct = pd.factorize(_ngrams(piece.column(text))[0])
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(np.bincount(place, minlength=len(distinct)))], ["ngram", "count"])
+            codes, offsets = _ngrams(piece.column(text))
+            place, distinct = pd.factorize(codes)
+            del codes
+            if part:
+                place += np.repeat(piece.column(part).to_numpy() * len(distinct), np.diff(offsets))
+            found = np.bincount(place, minlength=parts * len(distinct)).reshape(parts, len(distinct))
+            yield pa.RecordBatch.from_arrays([pa.array(distinct), *map(pa.array, found)], ["ngram", *names])
+
+    counts = docs.select(text, *([F.col(part).cast("long").alias(part)] if part else [])).mapInArrow(count, ", ".join(f"{c} long" for c in ("ngram", *names)))
+    return counts.groupBy("ngram").agg(*(F.sum(c).alias(c) for c in names))
 
-    return docs.select(text).mapInArrow(count, "ngram long, count long").groupBy("ngram").agg(F.sum("count").alias("count"))
 
+def _discount(counts: DataFrame) -> Column:
+    """What an n-gram of ``counts`` gives to unseen ones: by model, and whether it was seen once, twice or more often."""
+    found = {-1: [0.5, 1.0, 1.5]}
+    for model, *n in counts.groupBy("model").agg(*(F.count_if(F.col("count") == i) for i in range(1, 5))).collect():
+        y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
+        found[model] = [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.05), i - 0.05) if n[i - 1] and n[i] else 0.5 * i for i in (1, 2, 3)]
+    by_model = F.create_map(*(F.lit(x) for pair in found.items() for x in pair))
+    return by_model[F.col("model")][F.least("count", F.lit(3)).cast("int") - 1]
 
-def _discounts(counts: DataFrame) -> list[float]:
-    """What n-grams seen once, twice and more often give to unseen ones."""
-    n = counts.agg(*(F.count_if(F.col("count") == i) for i in range(1, 5))).first()
-    y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
-    return [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.05), i - 0.05) if n[i - 1] and n[i] else 0.5 * i for i in (1, 2, 3)]
 
+def train(docs: DataFrame, text: str = "text", part: str | None = None, models: Sequence[Collection[int]] = ((0,),)) -> DataFrame:
+    """Models by number ``model``: for each ``size`` and ``ngram`` the log probability ``seen`` and, as a context, the log weight ``rest`` of the shorter model.
 
-def train(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The model: for each ``size`` and ``ngram`` its log probability ``seen`` and, as a context, the log weight ``rest`` of the shorter model."""
-    counts = written(count_ngrams(docs, text))
+    Column ``part`` numbers the parts of ``docs`` from 0; ``models`` has the parts that train each model.
+    """
+    counts = count_ngrams(docs, text, part, 1 + max(i for own in models for i in own))
+    each = (F.struct(F.lit(n).alias("model"), sum(F.col(f"count_{i}") for i in own).alias("count")) for n, own in enumerate(models))
+    counts = written(counts.select("ngram", F.inline(F.array(*each))).where("count > 0"))
     shorter = None
     orders = [counts]
     for size in range(ORDER - 1, 0, -1):  # below the highest order a count is the number of different bytes before
-        orders.insert(0, written(orders[0].groupBy((F.col("ngram").bitwiseAND(F.lit((1 << 8 * size) - 1))).alias("ngram")).agg(F.count("*").alias("count"))))
+        orders.insert(0, written(orders[0].groupBy("model", (F.col("ngram").bitwiseAND(F.lit((1 << 8 * size) - 1))).alias("ngram")).agg(F.count("*").alias("count"))))
     found = []
     for size, counts in enumerate(orders, 1):
-        once, twice, more = _discounts(counts)
-        less = F.when(F.col("count") == 1, once).when(F.col("count") == 2, twice).otherwise(more)
+        less = _discount(counts)
         context = F.shiftright("ngram", 8)
-        contexts = counts.groupBy(context.alias("context")).agg(F.sum("count").alias("total"), F.sum(less).alias("freed"))
-        own = counts.withColumn("context", context).join(contexts, "context").withColumn("share", F.greatest(F.col("count") - less, F.lit(0.0)) / F.col("total"))
+        contexts = counts.groupBy("model", context.alias("context")).agg(F.sum("count").alias("total"), F.sum(less).alias("freed"))
+        own = counts.withColumn("context", context).join(contexts, ["model", "context"]).withColumn("share", F.greatest(F.col("count") - less, F.lit(0.0)) / F.col("total"))
         below = F.lit(1 / 256)
         if shorter is not None:
-            own = own.withColumn("suffix", F.col("ngram").bitwiseAND(F.lit((1 << 8 * (size - 1)) - 1))).join(shorter, "suffix")
+            own = own.withColumn("suffix", F.col("ngram").bitwiseAND(F.lit((1 << 8 * (size - 1)) - 1))).join(shorter, ["model", "suffix"])
             below = F.col("below")
-        own = written(own.select("ngram", (F.col("share") + F.col("freed") / F.col("total") * below).alias("p")))
-        shorter = own.select(F.col("ngram").alias("suffix"), F.col("p").alias("below"))
-        found.append(own.select(F.lit(size).alias("size"), "ngram", F.log("p").alias("seen"), F.lit(None).cast("double").alias("rest")))
-        found.append(contexts.select(F.lit(size - 1).alias("size"), F.col("context").alias("ngram"), F.lit(None).cast("double").alias("seen"), F.log(F.col("freed") / F.col("total")).alias("rest")))
-    model = found[0]
-    for more in found[1:]:
-        model = model.unionByName(more)
-    return written(model)
+        own = written(own.select("model", "ngram", (F.col("share") + F.col("freed") / F.col("total") * below).alias("p")))
+        shorter = own.select("model", F.col("ngram").alias("suffix"), F.col("p").alias("below"))
+        found.append(own.select("model", F.lit(size).alias("size"), "ngram", F.log("p").alias("seen"), F.lit(None).cast("double").alias("rest")))
+        found.append(contexts.select("model", F.lit(size - 1).alias("size"), F.col("context").alias("ngram"), F.lit(None).cast("double").alias("seen"), F.log(F.col("freed") / F.col("total")).alias("rest")))
+    return written(reduce(DataFrame.unionByName, found))
 
 
 class _Tables:
@@ -185,15 +200,19 @@ def score_quality(docs: DataFrame, trusted: DataFrame, into: str = "quality") ->
     any, or for a language without any, the threshold is that of all languages or none, and all texts pass.
     """
     trusted = small_side(trusted.select("doc_id").distinct())
-    known = docs.select("doc_id", "text", "lang").join(trusted, "doc_id", "left_semi")
-    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    model = train(known.where(~held_out))
-    tables = hold(model)
-    sure = add_log_perplexity(known.where(held_out), model, tables, "surprise")
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS))  # copies of a text are left out together
+    known = docs.select("doc_id", "text", "lang").join(trusted, "doc_id", "left_semi").withColumn("fold", fold)
+    others = [[i for i in range(FOLDS) if i != left_out] for left_out in range(FOLDS)]
+    models = train(known, part="fold", models=[*others, range(FOLDS)])
+    *unseen, model = (models.where(F.col("model") == n) for n in range(FOLDS + 1))
+    sure = reduce(DataFrame.unionByName, (add_log_perplexity(known.where(F.col("fold") == n), m, hold(m), "surprise") for n, m in enumerate(unseen)))
     limit = F.percentile_approx(_excess("surprise", "text"), F.lit(QUANTILE), F.lit(10_000))
-    limits = written(sure.where(F.col("surprise").isNotNull()).rollup("lang").agg(limit.alias("limit"), F.grouping("lang").alias("all")))
+    limits = written(sure.where(F.col("surprise").isNotNull()).rollup("lang").agg(limit.alias("limit"), F.count("*").alias("n"), F.grouping("lang").alias("all")))
     overall = limits.where(F.col("all") == 1).agg(F.max("limit")).first()[0]
-    own = small_side(limits.where(F.col("all") == 0).select(F.col("lang").alias("_lang"), "limit"))
+    # The quantile of a few documents is too low, never too high: it is only raised.
+    pulled = (F.col("n") * F.col("limit") + ENOUGH * F.lit(overall)) / (F.col("n") + ENOUGH)
+    own = small_side(limits.where(F.col("all") == 0).select(F.col("lang").alias("_lang"), F.greatest("limit", pulled).alias("limit")))
+    tables = hold(model)
     docs = add_log_perplexity(docs, model, tables, into).join(own, F.col("lang").eqNullSafe(F.col("_lang")), "left")
     limit = F.coalesce("limit", F.lit(float("inf") if overall is None else overall))
     return docs.withColumn(into, F.struct(

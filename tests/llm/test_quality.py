@@ -45,3 +45,12 @@ def test_without_trusted_text_everything_with_text_passes(spark, docs):
     got = quality.score_quality(df, df.select("doc_id").limit(0)).collect()
     assert {r.doc_id for r in got if r.quality["passes"]} == {2002, 2003, 0}
     assert quality.score_quality(df.limit(0), df.select("doc_id")).count() == 0
+
+
+def test_a_language_with_few_trusted_texts_keeps_its_clean_texts(spark, docs):
+    """Made-up texts: one language has ten trusted ones among those of another."""
+    rng = random.Random(3)
+    few = [(i, prose(rng, rng.randint(10, 60), ("mare", "sole", "rosso", "vento", "lento")), "it", "x") for i in range(3000, 3300)]
+    df = spark.createDataFrame(docs[:400] + few, SCHEMA)
+    got = quality.score_quality(df, df.where("doc_id < 400 or doc_id between 3000 and 3009").select("doc_id")).where("lang = 'it'").collect()
+    assert sum(r.quality["passes"] for r in got) >= 0.98 * len(few)
