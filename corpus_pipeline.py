@@ -21,10 +21,10 @@ PASSAGE_BYTES = 200
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that a language model of trusted text finds too surprising."""
+    """Drop documents that a language model of trusted text finds too surprising, and those with toxic words."""
     labels = spark.read.parquet(f"{base}/labels.parquet")
     trusted = labels.where((F.col("quality") == 1) & (F.col("toxic") == 0))
-    return quality.score_quality(docs, trusted, "_quality").where("_quality.passes").select(*docs.columns)
+    return quality.score_quality(docs, trusted, "_quality", labels.where("toxic = 1")).where("_quality.passes").select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

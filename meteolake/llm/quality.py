@@ -1,9 +1,10 @@
-"""Text quality by the perplexity of a language model trained on trusted text.
+"""Text quality by language models of trusted and of toxic text.
 
 The model is an interpolated modified Kneser-Ney model over the bytes of a text, so it needs no
 vocabulary and covers every language.  Its counts are joined and summed by n-gram in Spark.  A document
 passes if its perplexity isn't above what trusted documents of its language show: a high quantile over all
-of them, each scored by a model that has not seen it.
+of them, each scored by a model that has not seen it.  A few insults vanish in a text's mean, so it must also
+have no short stretch that the model of toxic text expects much more than that of trusted text does.
 
 An n-gram is a number: its bytes, the latest lowest.  A text starts after zero bytes, which stand for
 nothing else.  Null and empty texts have no perplexity and don't pass.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.llm.fingerprints import chunks, flat_bytes, release_memory
-from meteolake.llm.term_blocks import BLOCK_BYTES, small_side, term_blocks, weighted_sums, written
+from meteolake.llm.term_blocks import BLOCK_BYTES, small_side, summaries, term_blocks, written
 
 ORDER = 5
 #: N-grams of all orders that tasks may hold as arrays (12 bytes each); a larger model is joined instead.
@@ -33,6 +34,8 @@ HELD_NGRAMS = 8_000_000
 FOLDS = 5
 #: The share of trusted documents below the threshold, and what a text of n bytes may add to it: slack / sqrt(n).
 QUANTILE, SLACK = 0.998, 3.0
+#: Bytes of the stretches in which toxic words are looked for.
+STRETCH = 24
 #: With so many trusted documents a language's own quantile weighs as much as that of all languages.
 ENOUGH = 500
 
@@ -50,7 +53,19 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     codes, offsets = _ngrams(texts)
     place, distinct = pd.factorize(codes)
-    return np.repeat(np.arange(len(texts)), np.diff(offsets)), place, pa.array(distinct)
+    return offsets, place, pa.array(distinct)
+
+
+def _summarise(offsets: np.ndarray, usual: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text its surprise, and the most that a stretch of it is likelier as toxic text (logs), from the log probabilities of its bytes."""
+    size, starts = np.diff(offsets), offsets[:-1]
+    sums = np.concatenate([[0], np.cumsum(usual)])
+    surprise, worst = sums[starts] - sums[offsets[1:]], np.zeros(len(size))
+    if len(usual):
+        sums = np.concatenate([[0], np.cumsum(toxic - usual)])
+        since = np.maximum(np.arange(1, len(sums)) - STRETCH, np.repeat(starts, size))
+        worst[size > 0] = np.maximum.reduceat(sums[1:] - sums[since], starts[size > 0])
+    return surprise, worst
 
 
 def count_ngrams(docs: DataFrame, text: str = "text", part: str | None = None, parts: int = 1) -> DataFrame:
@@ -141,16 +156,23 @@ class _Tables:
         return found
 
 
-def _joined_log_probability(ngrams: DataFrame, model: DataFrame) -> DataFrame:
-    """``term`` and its log probability ``score``, by joins with the model."""
-    score = F.lit(-math.log(256))
+def _joined_log_probability(ngrams: DataFrame, models: dict[str, DataFrame]) -> DataFrame:
+    """``term`` and its log probability under each of ``models``, by name, by a join with their n-grams."""
+    keys = []
     for size in range(1, ORDER + 1):
         code = F.col("term").bitwiseAND(F.lit((1 << 8 * size) - 1))
-        part = lambda n, kind, name: model.where((F.col("size") == n) & F.col(kind).isNotNull()).select(F.col("ngram").alias(f"key_{name}"), F.col(kind).alias(name))
-        seen, rest = part(size, "seen", f"seen_{size}"), part(size - 1, "rest", f"rest_{size}")
-        ngrams = ngrams.join(seen, code == F.col(f"key_seen_{size}"), "left").join(rest, F.shiftright(code, 8) == F.col(f"key_rest_{size}"), "left")
-        score = F.coalesce(f"seen_{size}", F.coalesce(f"rest_{size}", F.lit(0.0)) + score)
-    return ngrams.select("term", score.alias("score"))
+        keys += [F.struct(F.lit(n).alias("key"), F.lit(length).alias("size"), part.alias("ngram"), F.lit(whole).alias("whole"))
+                 for n, length, part, whole in ((size, size, code, True), (-size, size - 1, F.shiftright(code, 8), False))]
+    known = reduce(DataFrame.unionByName, (m.select(F.lit(name).alias("name"), "size", "ngram", F.col("seen").isNotNull().alias("whole"), F.coalesce("seen", "rest").alias("value")) for name, m in models.items()))
+    found = ngrams.select("term", F.inline(F.array(*keys))).join(known, ["size", "ngram", "whole"], "left")
+    value = lambda name, key: F.max(F.when((F.col("name") == name) & (F.col("key") == key), F.col("value")))
+    scores = []
+    for name in models:
+        score = F.lit(-math.log(256))
+        for size in range(1, ORDER + 1):
+            score = F.coalesce(value(name, size), F.coalesce(value(name, -size), F.lit(0.0)) + score)
+        scores.append(score.alias(name))
+    return found.groupBy("term").agg(*scores)
 
 
 def hold(model: DataFrame) -> Broadcast | None:
@@ -162,30 +184,28 @@ def hold(model: DataFrame) -> Broadcast | None:
     return tables
 
 
-def add_log_perplexity(docs: DataFrame, model: DataFrame, tables: Broadcast | None, into: str, text: str = "text") -> DataFrame:
-    """All rows and columns of ``docs`` with the mean surprise per byte (natural log) in column ``into``.
+def add_scores(docs: DataFrame, usual: DataFrame, toxic: DataFrame, tables: tuple[Broadcast | None, Broadcast | None], text: str = "text") -> DataFrame:
+    """All rows and columns of ``docs`` with the mean ``_surprise`` per byte and the log ratio of the most toxic stretch, ``_toxicity``.
 
-    ``tables`` is ``hold(model)``.  Without it the n-grams of ``docs`` are joined with the model.
+    ``tables`` has ``hold()`` of both models.  If one is missing, the n-grams of ``docs`` are joined with the models.
     """
-    size = F.octet_length(text)
-    if tables is None:
-        copy = f"{into}_text"
+    mean = F.col("_surprise") / F.nullif(F.octet_length(text), F.lit(0))
+    if None in tables:
+        copy = "_text"
         blocks = term_blocks(docs.withColumn(copy, F.col(text)), copy, docs.columns, T.LongType(), _occurrences)
         ngrams = blocks.select(F.explode("terms").alias("term")).distinct()
-        scored = weighted_sums(blocks, _joined_log_probability(ngrams, model).withColumnRenamed("score", into), [into])
-        return scored.withColumn(into, -F.col(into) / F.nullif(size, F.lit(0)))
+        values = _joined_log_probability(ngrams, {"usual": usual, "toxic": toxic})
+        return summaries(blocks, values, ["usual", "toxic"], ["_surprise", "_toxicity"], _summarise).withColumn("_surprise", mean)
 
-    @F.arrow_udf("double")
-    def surprise(texts: pa.Array) -> pa.Array:
-        found = [np.zeros(0)]
+    @F.arrow_udf("struct<_surprise: double, _toxicity: double>")
+    def scores(texts: pa.Array) -> pa.Array:
+        found = [(np.zeros(0), np.zeros(0))]
         for piece in chunks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
-            codes, offsets = _ngrams(piece.column(0))
-            place, distinct = pd.factorize(codes)
-            sums = np.concatenate([[0], np.cumsum(tables.value.log_probability(distinct)[place])])
-            found.append(sums[offsets[:-1]] - sums[offsets[1:]])
-        return pa.array(np.concatenate(found))
+            offsets, place, distinct = _occurrences(piece.column(0))
+            found.append(_summarise(offsets, *(t.value.log_probability(distinct.to_numpy())[place] for t in tables)))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["_surprise", "_toxicity"])
 
-    return docs.withColumn(into, surprise(F.col(text)) / F.nullif(size, F.lit(0)))
+    return docs.withColumn("_scores", scores(F.col(text))).select(*docs.columns, "_scores.*").withColumn("_surprise", mean)
 
 
 def _excess(perplexity: str, text: str) -> Column:
@@ -193,28 +213,37 @@ def _excess(perplexity: str, text: str) -> Column:
     return F.col(perplexity) - F.try_divide(F.lit(SLACK), F.sqrt(F.octet_length(text)))
 
 
-def score_quality(docs: DataFrame, trusted: DataFrame, into: str = "quality") -> DataFrame:
-    """All rows and columns of ``docs`` with a struct ``into``: ``perplexity``, ``threshold`` (both logs per byte) and ``passes``.
+def score_quality(docs: DataFrame, trusted: DataFrame, into: str = "quality", toxic: DataFrame | None = None) -> DataFrame:
+    """All rows and columns of ``docs`` with a struct ``into``: ``perplexity`` and its ``threshold`` (logs per byte), ``toxicity`` and its ``toxicity_limit`` (log ratios), and ``passes``.
 
-    ``docs`` has ``doc_id``, ``text`` and ``lang``.  ``trusted`` has the ``doc_id`` of trusted documents; without
-    any, or for a language without any, the threshold is that of all languages or none, and all texts pass.
+    ``docs`` has ``doc_id``, ``text`` and ``lang``.  ``trusted`` and ``toxic`` have the ``doc_id`` of trusted and of toxic
+    documents.  Without any trusted ones all texts pass; a language without any has the limits of all languages.
+    Without toxic ones only perplexity counts.
     """
-    trusted = small_side(trusted.select("doc_id").distinct())
+    marked = trusted.select("doc_id", F.lit(False).alias("bad"))
+    if toxic is not None:
+        marked = marked.union(toxic.select("doc_id", F.lit(True)))
+    marked = small_side(marked.groupBy("doc_id").agg(F.max("bad").alias("bad")))
     fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS))  # copies of a text are left out together
-    known = docs.select("doc_id", "text", "lang").join(trusted, "doc_id", "left_semi").withColumn("fold", fold)
+    known = docs.select("doc_id", "text", "lang").join(marked, "doc_id").withColumn("fold", F.when(F.col("bad"), FOLDS).otherwise(fold))
     others = [[i for i in range(FOLDS) if i != left_out] for left_out in range(FOLDS)]
-    models = train(known, part="fold", models=[*others, range(FOLDS)])
-    *unseen, model = (models.where(F.col("model") == n) for n in range(FOLDS + 1))
-    sure = reduce(DataFrame.unionByName, (add_log_perplexity(known.where(F.col("fold") == n), m, hold(m), "surprise") for n, m in enumerate(unseen)))
-    limit = F.percentile_approx(_excess("surprise", "text"), F.lit(QUANTILE), F.lit(10_000))
-    limits = written(sure.where(F.col("surprise").isNotNull()).rollup("lang").agg(limit.alias("limit"), F.count("*").alias("n"), F.grouping("lang").alias("all")))
-    overall = limits.where(F.col("all") == 1).agg(F.max("limit")).first()[0]
+    models = train(known, part="fold", models=[*others, range(FOLDS), [FOLDS]])
+    *unseen, usual, bad = (models.where(F.col("model") == n) for n in range(FOLDS + 2))
+    held, any_toxic = hold(bad), bool(bad.limit(1).count())
+    sure = reduce(DataFrame.unionByName, (add_scores(known.where(F.col("fold") == n), m, bad, (hold(m), held)) for n, m in enumerate(unseen)))
+    high = lambda value: F.percentile_approx(value, F.lit(QUANTILE), F.lit(10_000))
+    limits = written(sure.where(F.col("_surprise").isNotNull()).rollup("lang").agg(
+        high(_excess("_surprise", "text")).alias("_limit"), high(F.col("_toxicity")).alias("_toxic_limit"), F.count("*").alias("n"), F.grouping("lang").alias("all")))
+    names = ["_limit", "_toxic_limit"]
+    overall = dict(zip(names, limits.where(F.col("all") == 1).agg(*(F.max(c) for c in names)).first(), strict=True))
     # The quantile of a few documents is too low, never too high: it is only raised.
-    pulled = (F.col("n") * F.col("limit") + ENOUGH * F.lit(overall)) / (F.col("n") + ENOUGH)
-    own = small_side(limits.where(F.col("all") == 0).select(F.col("lang").alias("_lang"), F.greatest("limit", pulled).alias("limit")))
-    tables = hold(model)
-    docs = add_log_perplexity(docs, model, tables, into).join(own, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-    limit = F.coalesce("limit", F.lit(float("inf") if overall is None else overall))
-    return docs.withColumn(into, F.struct(
-        F.col(into).alias("perplexity"), (limit + F.try_divide(F.lit(SLACK), F.sqrt(F.octet_length("text")))).alias("threshold"),
-        F.coalesce(_excess(into, "text") <= limit + 1e-6, F.lit(False)).alias("passes"))).drop("_lang", "limit")
+    pulled = lambda c: F.greatest(c, (F.col("n") * F.col(c) + ENOUGH * F.lit(overall[c])) / (F.col("n") + ENOUGH)).alias(c)
+    own = small_side(limits.where(F.col("all") == 0).select(F.col("lang").alias("_lang"), *map(pulled, names)))
+    scored = add_scores(docs, usual, bad, (hold(usual), held)).join(own, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+    limit, toxic_limit = (F.coalesce(c, F.lit(float("inf") if overall[c] is None else overall[c])) for c in names)
+    if not any_toxic:
+        toxic_limit = F.lit(float("inf"))
+    return scored.withColumn(into, F.struct(
+        F.col("_surprise").alias("perplexity"), (limit + F.try_divide(F.lit(SLACK), F.sqrt(F.octet_length("text")))).alias("threshold"),
+        F.col("_toxicity").alias("toxicity"), toxic_limit.alias("toxicity_limit"),
+        F.coalesce((_excess("_surprise", "text") <= limit + 1e-6) & (F.col("_toxicity") <= toxic_limit + 1e-6), F.lit(False)).alias("passes"))).select(*docs.columns, into)

@@ -88,10 +88,10 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def text_quality(spark: SparkSession, base: str) -> DataFrame:
-    """Perplexity of every document under a model of trusted text, and whether it passes its language's threshold."""
+    """Perplexity of every document under a model of trusted text, and whether it passes its language's limits for that and for toxic words."""
     labels = _table(spark, base, "labels")
     trusted = labels.where((F.col("quality") == 1) & (F.col("toxic") == 0))
-    docs = quality.score_quality(_table(spark, base, "documents").select("doc_id", "text", "lang"), trusted)
+    docs = quality.score_quality(_table(spark, base, "documents").select("doc_id", "text", "lang"), trusted, toxic=labels.where("toxic = 1"))
     return docs.select("doc_id", "lang", "quality.perplexity", "quality.threshold", "quality.passes")
 
 

@@ -1,8 +1,8 @@
-"""Per-document term frequencies in blocks, for joins that carry each term once a block.
+"""The terms of documents in blocks, for joins that carry each term once a block.
 
 A join of every (document, term) pair with a table of term values moves as many rows as the corpus
-has words, and a frequent term puts a row of each document into one task.  Here the frequencies of a
-few thousand documents stay together, packed, and only the block's distinct terms are joined.
+has words, and a frequent term puts a row of each document into one task.  Here the terms of a
+few thousand documents stay together, packed in their order, and only the block's distinct terms are joined.
 """
 
 from __future__ import annotations
@@ -41,25 +41,12 @@ def small_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= HELD_ROWS else df
 
 
-def _pack(doc: np.ndarray, term: np.ndarray) -> tuple[bytes, int]:
-    """Distinct (document, term) pairs and their counts, sorted, as differences; and how many there are."""
-    pairs, counts = np.unique(doc.astype(np.int64) << 32 | term, return_counts=True)
-    steps = [np.diff(x, prepend=0).astype(np.int32) for x in (pairs >> 32, pairs & 0xFFFFFFFF)]
-    return pa.compress(np.concatenate([*steps, counts.astype(np.int32)]).tobytes(), "zstd", asbytes=True), len(pairs)
-
-
-def unpack(entries: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document places, term places and counts."""
-    doc, term, count = np.frombuffer(pa.decompress(entries, size * 12, "zstd", asbytes=True), np.int32).reshape(3, size)
-    return np.cumsum(doc), np.cumsum(term), count
-
-
 def term_blocks(docs: DataFrame, text: str, keep: list[str], term_type: T.DataType,
                 terms_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, pa.Array]]) -> DataFrame:
-    """Write one row per block: its documents' ``keep`` columns, its distinct terms, their frequencies.
+    """Write one row per block: its documents' ``keep`` columns, its distinct terms, where they occur.
 
-    ``terms_of`` gets some texts and returns, for every occurrence of a term, the place of its text
-    and of its term, and the distinct terms.
+    ``terms_of`` gets some texts and returns the offsets of each text's terms, the place of every term among
+    the distinct ones, and the distinct terms.
     """
     kept = T.StructType([docs.schema[c] for c in keep])
     schema = T.StructType([
@@ -70,8 +57,9 @@ def term_blocks(docs: DataFrame, text: str, keep: list[str], term_type: T.DataTy
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(chunks(batches, text, BLOCK_BYTES)):
-            doc, term, terms = terms_of(batch.column(text))
-            entries, size = _pack(doc, term)
+            offsets, place, terms = terms_of(batch.column(text))
+            entries = np.concatenate([offsets, place], dtype=np.int32, casting="unsafe")
+            size, entries = len(entries), pa.compress(entries.tobytes(), "zstd", asbytes=True)
             rows = pa.StructArray.from_arrays([batch.column(c) for c in keep], fields=list(arrow.field("docs").type.value_type))
             one = lambda values, kind: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values).cast(kind)
             yield pa.RecordBatch.from_arrays([
@@ -81,30 +69,31 @@ def term_blocks(docs: DataFrame, text: str, keep: list[str], term_type: T.DataTy
     return written(docs.select(*keep, text).mapInArrow(blocks, schema))
 
 
-def weighted_sums(blocks: DataFrame, values: DataFrame, names: list[str]) -> DataFrame:
-    """Per document, for each value column in ``names``: the sum over its terms of frequency times value.
+def summaries(blocks: DataFrame, values: DataFrame, names: list[str], results: list[str], summarise: Callable[..., tuple[np.ndarray, ...]]) -> DataFrame:
+    """Per document the numbers ``results`` that ``summarise`` makes of the values of its terms, in their order.
 
-    ``values`` has one row per term, in column ``term``; terms without a row count as zero.
+    ``values`` has one row per term, in column ``term``, and the value columns ``names``; terms without a row
+    count as zero.  ``summarise`` gets offsets of texts and an array for each name.
     """
     kept = blocks.schema["docs"].dataType.elementType
-    schema = T.StructType([*kept.fields, *(T.StructField(n, T.DoubleType()) for n in names)])
+    schema = T.StructType([*kept.fields, *(T.StructField(n, T.DoubleType()) for n in results)])
     arrow = to_arrow_schema(schema)
     terms = blocks.select("block", F.posexplode("terms").alias("place", "term"))
     found = (terms.join(values, "term").groupBy("block")
              .agg(F.collect_list(F.struct("place", *(F.col(n).cast("double").alias(n) for n in names))).alias("found")))
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                rows, found = batch.column("docs")[i].values, batch.column("found")[i].values
-                doc, term, count = unpack(batch.column("entries")[i].as_py(), batch.column("size")[i].as_py())
-                totals = []
-                for n in names:
-                    value = np.zeros(term.max(initial=-1) + 1)
-                    if found is not None and len(found):
-                        value[found.field("place").to_numpy()] = found.field(n).to_numpy(zero_copy_only=False)
-                    totals.append(pa.array(np.bincount(doc, value[term] * count, len(rows))))
-                yield pa.RecordBatch.from_arrays([*rows.flatten(), *totals], schema=arrow)
+                rows, found, size = batch.column("docs")[i].values, batch.column("found")[i].values, batch.column("size")[i].as_py()
+                entries = np.frombuffer(pa.decompress(batch.column("entries")[i].as_py(), size * 4, "zstd", asbytes=True), np.int32)
+                offsets, place = entries[:len(rows) + 1], entries[len(rows) + 1:]
+                value = np.zeros((len(names), place.max(initial=-1) + 1))
+                if found is not None and len(found):
+                    for own, n in zip(value, names, strict=True):
+                        own[found.field("place").to_numpy()] = found.field(n).to_numpy(zero_copy_only=False)
+                told = [summarise(np.array([0, b - a]), *value[:, place[a:b]]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([*rows.flatten(), *(pa.array(np.concatenate(x)) for x in zip(*told, strict=True))], schema=arrow)
 
     return (blocks.select("block", "docs", "entries", "size").join(found, "block", "left")
-            .mapInArrow(sums, schema))
+            .mapInArrow(each, schema))

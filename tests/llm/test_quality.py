@@ -54,3 +54,15 @@ def test_a_language_with_few_trusted_texts_keeps_its_clean_texts(spark, docs):
     df = spark.createDataFrame(docs[:400] + few, SCHEMA)
     got = quality.score_quality(df, df.where("doc_id < 400 or doc_id between 3000 and 3009").select("doc_id")).where("lang = 'it'").collect()
     assert sum(r.quality["passes"] for r in got) >= 0.98 * len(few)
+
+
+@pytest.mark.parametrize("held", [quality.HELD_NGRAMS, 0])
+def test_a_few_toxic_words_in_a_long_text_fail_it(spark, monkeypatch, docs, held):
+    """Made-up texts: an insult in every hundred plain words, some of them labelled."""
+    monkeypatch.setattr(quality, "HELD_NGRAMS", held)
+    rng = random.Random(4)
+    toxic = [(i, f"{prose(rng, 50)} you pathetic clown {prose(rng, 50)}", "en", "x") for i in range(4000, 4060)]
+    df = spark.createDataFrame(docs[:400] + toxic, SCHEMA)
+    got = quality.score_quality(df, df.where("doc_id < 300").select("doc_id"), toxic=df.where("doc_id between 4000 and 4029").select("doc_id"))
+    passes = {r.doc_id: r.quality["passes"] for r in got.collect()}
+    assert not any(passes[i] for i in range(4030, 4060)) and sum(passes[i] for i in range(300, 400)) >= 97
