@@ -120,8 +120,8 @@ def train(docs: DataFrame, text: str = "text", part: str | None = None, models:
             below = F.col("below")
         own = written(own.select("model", "ngram", (F.col("share") + F.col("freed") / F.col("total") * below).alias("p")))
         shorter = own.select("model", F.col("ngram").alias("suffix"), F.col("p").alias("below"))
-        found.append(own.select("model", F.lit(size).alias("size"), "ngram", F.log("p").alias("seen"), F.lit(None).cast("double").alias("rest")))
-        found.append(contexts.select("model", F.lit(size - 1).alias("size"), F.col("context").alias("ngram"), F.lit(None).cast("double").alias("seen"), F.log(F.col("freed") / F.col("total")).alias("rest")))
+        found.append(own.select("model", F.lit(size).alias("size"), "ngram", F.log("p").cast("float").alias("seen"), F.lit(None).cast("float").alias("rest")))
+        found.append(contexts.select("model", F.lit(size - 1).alias("size"), F.col("context").alias("ngram"), F.lit(None).cast("float").alias("seen"), F.log(F.col("freed") / F.col("total")).cast("float").alias("rest")))
     return written(reduce(DataFrame.unionByName, found))
 
 
@@ -136,7 +136,7 @@ class _Tables:
             for n in np.unique(size).tolist():
                 own = np.flatnonzero(size == n)
                 own = own[np.argsort(ngram[own])]
-                self.tables[kind, n] = ngram[own], value[own].astype(np.float32)
+                self.tables[kind, n] = ngram[own], value[own]
 
     def _find(self, kind: str, size: int, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys, values = self.tables.get((kind, size), (np.full(1, -1), np.zeros(1, np.float32)))
@@ -163,7 +163,7 @@ def _joined_log_probability(ngrams: DataFrame, models: dict[str, DataFrame]) ->
         code = F.col("term").bitwiseAND(F.lit((1 << 8 * size) - 1))
         keys += [F.struct(F.lit(n).alias("key"), F.lit(length).alias("size"), part.alias("ngram"), F.lit(whole).alias("whole"))
                  for n, length, part, whole in ((size, size, code, True), (-size, size - 1, F.shiftright(code, 8), False))]
-    known = reduce(DataFrame.unionByName, (m.select(F.lit(name).alias("name"), "size", "ngram", F.col("seen").isNotNull().alias("whole"), F.coalesce("seen", "rest").alias("value")) for name, m in models.items()))
+    known = reduce(DataFrame.unionByName, (m.select(F.lit(name).alias("name"), "size", "ngram", F.col("seen").isNotNull().alias("whole"), F.coalesce("seen", "rest").cast("double").alias("value")) for name, m in models.items()))
     found = ngrams.select("term", F.inline(F.array(*keys))).join(known, ["size", "ngram", "whole"], "left")
     value = lambda name, key: F.max(F.when((F.col("name") == name) & (F.col("key") == key), F.col("value")))
     scores = []
@@ -232,7 +232,8 @@ def score_quality(docs: DataFrame, trusted: DataFrame, into: str = "quality", to
     held, any_toxic = hold(bad), bool(bad.limit(1).count())
     sure = reduce(DataFrame.unionByName, (add_scores(known.where(F.col("fold") == n), m, bad, (hold(m), held)) for n, m in enumerate(unseen)))
     high = lambda value: F.percentile_approx(value, F.lit(QUANTILE), F.lit(10_000))
-    limits = written(sure.where(F.col("_surprise").isNotNull()).rollup("lang").agg(
+    # Not by the score: Spark would move that filter below the join with the labels and score every document for it.
+    limits = written(sure.where(F.octet_length("text") > 0).rollup("lang").agg(
         high(_excess("_surprise", "text")).alias("_limit"), high(F.col("_toxicity")).alias("_toxic_limit"), F.count("*").alias("n"), F.grouping("lang").alias("all")))
     names = ["_limit", "_toxic_limit"]
     overall = dict(zip(names, limits.where(F.col("all") == 1).agg(*(F.max(c) for c in names)).first(), strict=True))

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -66,3 +67,50 @@ def test_a_few_toxic_words_in_a_long_text_fail_it(spark, monkeypatch, docs, held
     got = quality.score_quality(df, df.where("doc_id < 300").select("doc_id"), toxic=df.where("doc_id between 4000 and 4029").select("doc_id"))
     passes = {r.doc_id: r.quality["passes"] for r in got.collect()}
     assert not any(passes[i] for i in range(4030, 4060)) and sum(passes[i] for i in range(300, 400)) >= 97
+
+
+def kneser_ney(texts: list[bytes]):
+    """The model in plain Python: the log probability of the last byte of ``ngram`` after the others."""
+    order, tops = quality.ORDER, Counter()
+    for text in texts:
+        padded = bytes(order - 1) + text
+        tops.update(padded[i:i + order] for i in range(len(text)))
+    counts = {order: tops}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(gram[1:] for gram in counts[n + 1])
+    discounts, followers = {}, {}
+    for n, own in counts.items():
+        times = Counter(own.values())
+        y = times[1] / (times[1] + 2 * times[2]) if times[1] else 0.5
+        discounts[n] = [min(max(i - (i + 1) * y * times[i + 1] / times[i], 0.05), i - 0.05) if times[i] and times[i + 1] else 0.5 * i for i in (1, 2, 3)]
+        followers[n] = defaultdict(list)
+        for gram, count in own.items():
+            followers[n][gram[:-1]].append(count)
+    discount = lambda n, count: discounts[n][min(count, 3) - 1]
+
+    def probability(gram: bytes) -> float:
+        if not gram:
+            return 1 / 256
+        n, shorter = len(gram), probability(gram[1:])
+        known = followers[n].get(gram[:-1])
+        if not known:
+            return shorter
+        count = counts[n][gram]
+        share = count - discount(n, count) if count else 0
+        return (share + sum(discount(n, c) for c in known) * shorter) / sum(known)
+
+    return lambda gram: math.log(probability(gram))
+
+
+@pytest.mark.parametrize("held", [True, False])
+def test_scores_equal_those_of_a_plain_model(spark, docs, held):
+    texts = [t for _, t, *_ in docs[:60]]
+    model = quality.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    probability = kneser_ney([t.encode() for t in texts])
+    unseen = [t for _, t, *_ in docs[60:90]] + ["süß?", "Q", "the the"]
+    tables = (quality.hold(model),) * 2 if held else (None, None)
+    got = quality.add_scores(spark.createDataFrame([(t,) for t in unseen], "text string"), model, model, tables).collect()
+    for row in got:
+        padded = bytes(quality.ORDER - 1) + row.text.encode()
+        want = -sum(probability(padded[i:i + quality.ORDER]) for i in range(len(row.text.encode())))
+        assert math.isclose(row["_surprise"], want / len(row.text.encode()), rel_tol=1e-5)
