@@ -13,7 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import bpe, chat, decontaminate, factor_dedup, neighbours, ngram_join, quality, suffix_dedup, token_counts, warc
+from meteolake.llm import (bpe, chat, decontaminate, factor_dedup, neighbours, ngram_join, quality, quality_rules, suffix_dedup,
+                           token_counts, warc, whitening)
+from meteolake.llm.term_blocks import written
 from meteolake.session import checkpoint_dir
 
 
@@ -98,3 +100,28 @@ def text_quality(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Which documents belong together by at least 85 % common four-word shingles, directly or through others."""
     return ngram_join.near_duplicates(_table(spark, base, "documents"), words=4, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, base: str, components: int = 8) -> DataFrame:
+    """All embeddings on their strongest components, uncorrelated and of unit variance, with how much each component explains."""
+    vectors = _table(spark, base, "embeddings")
+    model = whitening.fit(vectors, components)
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], columns)
+    found = whitening.whiten(vectors, model)
+    error = whitening.identity_error(found, len(model.explained))
+    explained = F.array(*map(F.lit, model.explained))
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"),
+        F.col("value").alias("whitened"), F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def rule_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Counts that describe each document, and whether fixed limits and then rules learned from the labels keep it."""
+    texts = written(quality_rules.add_statistics(_table(spark, base, "documents")).withColumn(
+        "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))))
+    labels = _table(spark, base, "labels").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    rules = quality_rules.learn(texts.where(~F.col("base_failed")).join(labels, "doc_id"), F.col("bad"))
+    return texts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                        (~F.col("base_failed") & quality_rules.accepted(rules)).alias("kept"))
