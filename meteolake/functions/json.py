@@ -9,7 +9,9 @@ silently coerce or null out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Variant element types that count as JSON numbers (VOID is a JSON null).
@@ -18,9 +20,27 @@ _NUMBER = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\([0-9]+,[0-9]+\))
 _INTEGER = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$"
 
 
+# Follows the text in a list, to tell whether the text was one whole value.
+_END = "end of the document"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parse(text: Column | str) -> Column:
-    """Text to VARIANT; NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(_c(text))
+    """Text to VARIANT; NULL when the text is NULL or not valid JSON.
+
+    Spark's parser stops after the first complete value and refuses an object
+    that repeats a name.  So the text is parsed as the first of two list
+    elements, which only one whole value can be, and repeated names are
+    allowed in the session: the last value counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f',"{_END}"]'))), "$", "array<variant>")
+    whole = lambda e: (F.size(e) == 2) & (F.try_variant_get(F.get(e, F.lit(1)), "$", "string") == _END)
+    return _let(listed, lambda e: F.when(whole(e), F.get(e, F.lit(0))))
 
 
 def get(v: Column, path: str, type_: str = "variant") -> Column:

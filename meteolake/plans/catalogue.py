@@ -27,6 +27,12 @@ def successful_snapshots(snapshots: DataFrame) -> DataFrame:
     return distinct_by(snapshots.where(F.col("http_status") == 200), ["snapshot_id"])
 
 
+def good_catalogues(snapshots: DataFrame) -> DataFrame:
+    """Snapshots that hold a catalogue - status 200 and a JSON array - each logged one once."""
+    ok = (F.col("http_status") == 200) & J.is_array(J.parse(F.col("payload")))
+    return distinct_by(snapshots.where(ok), ["snapshot_id"])
+
+
 def country_records(snapshots: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per element of each snapshot's country array.
 
@@ -256,14 +262,19 @@ def request_key(recs_code: str = "cca3") -> Column:
 def weather_requests_df(runs: DataFrame, snapshots: DataFrame, run_id: int | None = None) -> DataFrame:
     run = run_context(runs, run_id)
     snap = successful_snapshots(snapshots.where(F.col("run_id") == F.lit(run.run_id)))
-    recs = country_records(snap, keep=["run_id"]).where(_fetchable())
+    return requests_from_catalogues(snap.withColumn("as_of", F.lit(run.as_of)))
+
+
+def requests_from_catalogues(catalogues: DataFrame) -> DataFrame:
+    """The weather requests of any number of runs; ``catalogues`` has ``run_id``, ``as_of`` and ``payload``."""
+    recs = country_records(catalogues, keep=["run_id", "as_of"]).where(_fetchable())
     return recs.select(
         F.col("run_id"), "position",
         request_key().alias("request_key"),
         F.get(F.col("latlng"), 0).alias("latitude"),
         F.get(F.col("latlng"), 1).alias("longitude"),
-        window_start(F.lit(run.as_of)).alias("start_date"),
-        window_end(F.lit(run.as_of)).alias("end_date"),
+        window_start(F.col("as_of")).alias("start_date"),
+        window_end(F.col("as_of")).alias("end_date"),
         F.array(*[F.lit(m) for m in DAILY_MEASURES]).alias("measures"),
         F.lit("auto").alias("timezone"),
     )
@@ -299,7 +310,7 @@ WHERE json_valid(payload) AND json_type(payload) = 'ARRAY'
 
 # The country records of every successful snapshot, flattened with DuckDB's
 # JSON functions: one row per array element, fields as ``country_records``.
-_RECORDS_SQL = """
+COUNTRY_RECORDS_SQL = """
     SELECT snapshot_id, run_id, region, loaded_at, CAST(i AS INTEGER) AS position,
            json_extract_string(el, '$.cca3') AS cca3,
            json_extract(el, '$.cca3') IS NOT NULL AS cca3_present,
@@ -321,7 +332,7 @@ _RECORDS_SQL = """
 CATALOGUE_COUNTRIES_SQL = f"""
 SELECT snapshot_id, region, position, cca3, common_name, capital_count, first_capital, latlng_size,
        latlng[1] AS latitude, latlng[2] AS longitude
-FROM ({_RECORDS_SQL})
+FROM ({COUNTRY_RECORDS_SQL})
 """
 
 CATALOGUE_RECORD_SHAPES_SQL = f"""
@@ -335,13 +346,13 @@ SELECT snapshot_id, position, cca3,
             WHEN cca3 IS NULL THEN 'null_code'
             WHEN common_name IS NULL THEN 'no_name'
             ELSE 'ok' END AS reason
-FROM ({_RECORDS_SQL})
+FROM ({COUNTRY_RECORDS_SQL})
 """
 
 DUPLICATE_CODES_IN_SNAPSHOT_SQL = f"""
 SELECT snapshot_id, cca3, CAST(count(*) AS INTEGER) AS occurrences, CAST(max(position) AS INTEGER) AS winning_position,
        count(DISTINCT {{'n': common_name, 'c': first_capital, 'l': latlng}}) > 1 AS differs
-FROM ({_RECORDS_SQL}) WHERE cca3 IS NOT NULL
+FROM ({COUNTRY_RECORDS_SQL}) WHERE cca3 IS NOT NULL
 GROUP BY snapshot_id, cca3 HAVING count(*) > 1
 """
 
@@ -351,7 +362,7 @@ _SNAPSHOT_DIMENSION_SQL = f"""
            CASE WHEN coalesce(capital_count, 0) > 0 THEN first_capital ELSE 'Tundmatu' END AS capital,
            latlng[1] AS latitude, latlng[2] AS longitude
     FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_id, cca3 ORDER BY position DESC) AS rn
-          FROM ({_RECORDS_SQL}) WHERE cca3 IS NOT NULL AND latlng[1] IS NOT NULL)
+          FROM ({COUNTRY_RECORDS_SQL}) WHERE cca3 IS NOT NULL AND latlng[1] IS NOT NULL)
     WHERE rn = 1"""
 
 DIMENSION_HISTORY_SQL = f"""
@@ -373,7 +384,7 @@ WITH snaps AS (
 recs AS (
   SELECT snapshot_id, cca3, {{'n': common_name, 'c': first_capital, 'la': latlng[1], 'lo': latlng[2]}} AS f
   FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_id, cca3 ORDER BY position DESC) AS rn
-        FROM ({_RECORDS_SQL}) WHERE cca3 IS NOT NULL) WHERE rn = 1),
+        FROM ({COUNTRY_RECORDS_SQL}) WHERE cca3 IS NOT NULL) WHERE rn = 1),
 pairs AS (SELECT * FROM snaps WHERE previous_snapshot_id IS NOT NULL)
 SELECT p.snapshot_id, n.cca3, p.previous_snapshot_id,
        CASE WHEN o.cca3 IS NULL THEN 'added' ELSE 'changed' END AS change
@@ -396,7 +407,7 @@ SELECT r.run_id, c.position, CASE WHEN c.cca3_present THEN c.cca3 ELSE 'TUNDMATU
        c.latlng[1] AS latitude, c.latlng[2] AS longitude,
        CAST(r.as_of - 33 AS DATE) AS start_date, CAST(r.as_of - 3 AS DATE) AS end_date,
        {_MEASURE_LIST_SQL} AS measures, 'auto' AS timezone
-FROM ({_RECORDS_SQL}) c JOIN {_LATEST_RUN_ROW_SQL} r ON r.run_id = c.run_id
+FROM ({COUNTRY_RECORDS_SQL}) c JOIN {_LATEST_RUN_ROW_SQL} r ON r.run_id = c.run_id
 WHERE coalesce(c.capital_count > 0 AND c.latlng_size = 2, false)
 """
 
@@ -405,7 +416,7 @@ WITH stopped AS (SELECT run_id, as_of FROM fetch_runs WHERE finished_at IS NULL)
 recs AS (
   SELECT run_id, position, CASE WHEN cca3_present THEN cca3 ELSE 'TUNDMATU' END AS location_code,
          latlng[1] AS latitude, latlng[2] AS longitude
-  FROM ({_RECORDS_SQL})
+  FROM ({COUNTRY_RECORDS_SQL})
   WHERE run_id IN (SELECT run_id FROM stopped) AND coalesce(capital_count > 0 AND latlng_size = 2, false)),
 owed AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, location_code ORDER BY position DESC) AS rn
                         FROM recs) WHERE rn = 1)
@@ -430,7 +441,7 @@ recs AS (
          CASE WHEN coalesce(capital_count, 0) > 0 THEN first_capital ELSE 'Tundmatu' END AS capital,
          latlng[1] AS latitude, latlng[2] AS longitude
   FROM (SELECT *, row_number() OVER (PARTITION BY cca3 ORDER BY position DESC) AS rn
-        FROM ({_RECORDS_SQL}) WHERE snapshot_id IN (SELECT snapshot_id FROM snap) AND latlng[1] IS NOT NULL)
+        FROM ({COUNTRY_RECORDS_SQL}) WHERE snapshot_id IN (SELECT snapshot_id FROM snap) AND latlng[1] IS NOT NULL)
   WHERE rn = 1)
 SELECT d.country_code, d.country_name, d.capital, d.latitude, d.longitude FROM country_dimension d
 WHERE NOT EXISTS (SELECT 1 FROM recs WHERE recs.country_code IS NOT DISTINCT FROM d.country_code)

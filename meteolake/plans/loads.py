@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meteolake.operators.keys import (anti_join_null_safe, distinct_by, earliest_per_key,
                                       insert_missing, latest_per_key, upsert)
-from meteolake.plans.catalogue import (DIMENSION_LOAD_RUN_SQL, country_records, dimension_records, run_context,
+from meteolake.plans.catalogue import (DIMENSION_LOAD_RUN_SQL, country_records, dimension_records, good_catalogues, run_context,
                                        successful_snapshots)
 from meteolake.plans.payloads import (FACT_MEASURES, PAYLOAD_DAILY_ROWS_SQL, PAYLOAD_REJECTS_SQL, _days, daily_rows_from_parsed,
                                       parse_weather_payloads, rejects_from_parsed, usable_flag)
@@ -92,8 +92,10 @@ def fact_load_run_df(runs: DataFrame, responses: DataFrame, facts: DataFrame,
     return insert_missing(facts.select(*FACT_COLUMNS), candidates, FACT_KEY)
 
 
-def catalogue_succeeded(snapshots: DataFrame, run_id: int) -> bool:
-    return snapshots.where((F.col("run_id") == F.lit(run_id)) & (F.col("http_status") == 200)).limit(1).count() > 0
+def run_catalogue(snapshots: DataFrame, run_id: int) -> DataFrame:
+    """The newest catalogue a run received; no row when all it got was an error or something else than a JSON array."""
+    own = good_catalogues(snapshots.where(F.col("run_id") == F.lit(run_id)))
+    return own.orderBy(F.desc("loaded_at"), F.desc("snapshot_id")).limit(1)
 
 
 COUNT_COLUMNS = ["countries_received", "requested", "failed", "staged",
@@ -110,10 +112,10 @@ def weather_refresh_counts(runs: DataFrame, snapshots: DataFrame, responses: Dat
     spark = runs.sparkSession
     run = run_context(runs, run_id)
     schema = "run_id bigint, catalogue_ok boolean, " + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)
-    if not catalogue_succeeded(snapshots, run.run_id):
+    snap = run_catalogue(snapshots, run.run_id)
+    if not snap.count():
         return spark.createDataFrame([(run.run_id, False, *([0] * len(COUNT_COLUMNS)))], schema)
-    snap = successful_snapshots(snapshots.where(F.col("run_id") == F.lit(run.run_id)))
-    countries = country_records(snap.limit(1), keep=["snapshot_id"]).count()
+    countries = country_records(snap, keep=["snapshot_id"]).count()
     own = distinct_by(responses.where(F.col("run_id") == F.lit(run.run_id))
                       .select("response_id", "http_status", "payload"), ["response_id"])
     requested, failed = own.agg(F.count(F.lit(1)), F.count(F.when(~usable_flag(), F.lit(1)))).first()
@@ -144,20 +146,28 @@ def run_order_columns() -> list[str]:
     return ["as_of", "started_at", "run_id"]
 
 
-def refresh_all_runs_df(runs: DataFrame, responses: DataFrame, facts: DataFrame) -> DataFrame:
+def runs_with_catalogue(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Runs that received a catalogue; all others stopped there and load nothing."""
+    return runs.join(good_catalogues(snapshots).select("run_id"), "run_id", "left_semi")
+
+
+def newest_payload_per_run(responses: DataFrame) -> DataFrame:
+    """Per run and code the usable response that the run transforms: the newest one."""
+    usable = responses.where(usable_flag()).select("run_id", "location_code", "response_id", "loaded_at", "payload")
+    return latest_per_key(usable, ["run_id", "location_code"], ["loaded_at", "response_id"])
+
+
+def refresh_all_runs_df(runs: DataFrame, snapshots: DataFrame, responses: DataFrame, facts: DataFrame) -> DataFrame:
     """Replay every run in date order; the earliest run delivering a (code, date) wins.
 
-    Runs whose catalogue failed (no stage recorded although finished) fetched
-    nothing and contribute nothing.  Each run transforms, per code, its own
+    Runs that received no catalogue contribute nothing.  Each run transforms, per code, its own
     newest usable response.  Instead of looping over runs, the replay is one
     aggregation: per (code, date) the candidate with the smallest
     (as_of, started_at, run_id, position) is exactly what sequential
     first-write-wins loads would keep.
     """
-    ok_runs = runs.where(~(F.col("last_stage").isNull() & F.col("finished_at").isNotNull())).select(
-        "run_id", "as_of", "started_at")
-    usable = responses.where(usable_flag()).select("run_id", "location_code", "response_id", "loaded_at", "payload")
-    per_run = latest_per_key(usable, ["run_id", "location_code"], ["loaded_at", "response_id"])
+    ok_runs = runs_with_catalogue(runs, snapshots).select("run_id", "as_of", "started_at")
+    per_run = newest_payload_per_run(responses)
     keep = ["run_id", "location_code"]
     parsed = parse_weather_payloads(per_run.select(*keep, "payload"), keep=keep)
     days = daily_rows_from_parsed(parsed, keep).join(ok_runs, "run_id")
@@ -167,7 +177,7 @@ def refresh_all_runs_df(runs: DataFrame, responses: DataFrame, facts: DataFrame)
     return insert_missing(facts.select(*FACT_COLUMNS), first, FACT_KEY)
 
 
-def load_counts_history_df(runs: DataFrame, responses: DataFrame, facts: DataFrame) -> DataFrame:
+def load_counts_history_df(runs: DataFrame, snapshots: DataFrame, responses: DataFrame, facts: DataFrame) -> DataFrame:
     """Load counts of every run of the replay in :func:`refresh_all_runs_df`.
 
     One row per run, in run order within its region: requests and failures
@@ -184,16 +194,15 @@ def load_counts_history_df(runs: DataFrame, responses: DataFrame, facts: DataFra
     from meteolake.plans.payloads import distinct_responses
     from meteolake.session import checkpoint_dir
     checkpoint_dir(runs.sparkSession)
-    catalogue_ok = ~(F.col("last_stage").isNull() & F.col("finished_at").isNotNull())
-    ordered = runs.select("run_id", "region", *[c for c in run_order_columns() if c != "run_id"],
-                          catalogue_ok.alias("catalogue_ok"))
+    received = good_catalogues(snapshots).select("run_id", F.lit(True).alias("__ok")).distinct()
+    ordered = runs.join(received, "run_id", "left").select(
+        "run_id", "region", *[c for c in run_order_columns() if c != "run_id"], F.coalesce("__ok", F.lit(False)).alias("catalogue_ok"))
     # The flag is taken before the dedup shuffle, so no payload text moves for the counts.
     logged = distinct_responses(responses.select("response_id", "run_id", usable_flag().alias("__ok")))
     fetched = logged.groupBy("run_id").agg(F.count(F.lit(1)).alias("requested"),
                                            F.count(F.when(~F.col("__ok"), F.lit(1))).alias("failed"))
     # Copies of a logged response are identical, so picking per (run, code) needs no dedup first.
-    usable = responses.where(usable_flag()).select("run_id", "location_code", "response_id", "loaded_at", "payload")
-    per_run = latest_per_key(usable, ["run_id", "location_code"], ["loaded_at", "response_id"])
+    per_run = newest_payload_per_run(responses)
     keep = ["run_id", "location_code"]
     parsed = parse_weather_payloads(per_run.select(*keep, "payload"), keep=keep)
     # One slot per position below the shortest array; a rejected payload
@@ -334,8 +343,12 @@ FROM daily_weather f FULL OUTER JOIN c
   ON f.country_code IS NOT DISTINCT FROM c.location_code AND f.obs_date = c.obs_date
 """
 
+# Runs that received a catalogue.
+_CATALOGUE_OK_SQL = """run_id IN (SELECT run_id FROM catalogue_snapshots
+  WHERE CASE WHEN http_status = 200 AND json_valid(payload) THEN json_type(payload) = 'ARRAY' END)"""
+
 REFRESH_ALL_RUNS_SQL = f"""
-WITH ok AS (SELECT run_id, as_of, started_at FROM fetch_runs WHERE NOT (last_stage IS NULL AND finished_at IS NOT NULL)),
+WITH ok AS (SELECT run_id, as_of, started_at FROM fetch_runs WHERE {_CATALOGUE_OK_SQL}),
 chosen AS (
   SELECT response_id, run_id FROM (
     SELECT *, row_number() OVER (PARTITION BY run_id, location_code ORDER BY loaded_at DESC, response_id DESC) AS rn
@@ -379,7 +392,9 @@ WHERE s.run_id <> r.run_id
 
 WEATHER_REFRESH_RUN_SQL = f"""
 WITH r AS {_LATEST_RUN_ROW_SQL},
-snap AS (SELECT s.payload FROM catalogue_snapshots s JOIN r ON s.run_id = r.run_id WHERE s.http_status = 200 LIMIT 1),
+snap AS (SELECT s.payload FROM catalogue_snapshots s JOIN r ON s.run_id = r.run_id 
+         WHERE CASE WHEN s.http_status = 200 AND json_valid(s.payload) THEN json_type(s.payload) = 'ARRAY' END
+         ORDER BY s.loaded_at DESC, s.snapshot_id DESC LIMIT 1),
 own AS (SELECT DISTINCT ON (response_id) w.* FROM weather_responses w JOIN r ON w.run_id = r.run_id),
 staged AS ({CATALOGUE_EXTRACT_RUN_SQL}),
 counts AS (
@@ -406,7 +421,7 @@ FROM r, counts c
 
 LOAD_COUNTS_HISTORY_SQL = f"""
 WITH runs AS (SELECT run_id, region, as_of, started_at,
-                     NOT (last_stage IS NULL AND finished_at IS NOT NULL) AS catalogue_ok FROM fetch_runs),
+                     {_CATALOGUE_OK_SQL} AS catalogue_ok FROM fetch_runs),
 logged AS (SELECT DISTINCT ON (response_id) * FROM weather_responses),
 fetched AS (
   SELECT run_id, COUNT(*) AS requested,

@@ -59,6 +59,10 @@ def precipitation_ranking_df(facts: DataFrame, dimension: DataFrame, from_date=N
 
 
 def period_summary_df(facts: DataFrame, dimension: DataFrame, from_date=None, to_date=None) -> DataFrame:
+    return period_summary_by_code(facts, dimension, from_date, to_date).drop(DIM_KEY)
+
+
+def period_summary_by_code(facts: DataFrame, dimension: DataFrame, from_date=None, to_date=None) -> DataFrame:
     per_code = (_in_range(facts, from_date, to_date).where(F.col(DIM_KEY).isNotNull())
                 .groupBy(DIM_KEY).agg(
                     F.min("obs_date").alias("period_start"),
@@ -69,7 +73,7 @@ def period_summary_df(facts: DataFrame, dimension: DataFrame, from_date=None, to
                     F.max("max_wind_kmh").alias("max_wind_kmh"),
                     _sum2(F.col("sunshine_hours")).alias("total_sunshine_hours")))
     return per_code.join(_dimension(dimension, "country_name"), DIM_KEY).select(
-        "country_name", "period_start", "period_end", "highest_temp_c", "lowest_temp_c",
+        DIM_KEY, "country_name", "period_start", "period_end", "highest_temp_c", "lowest_temp_c",
         "total_precipitation_mm", "max_wind_kmh", "total_sunshine_hours")
 
 

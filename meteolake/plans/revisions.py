@@ -31,7 +31,7 @@ def gap_fill_interpolation_df(responses: DataFrame) -> DataFrame:
     total = filled[0]
     for f in filled[1:]:
         total = total + f
-    return rows.select("response_id", "location_code", "position", "obs_date", *cols,
+    return rows.select("response_id", "location_code", "loaded_at", "position", "obs_date", *cols,
                        total.cast("int").alias("filled_measures"))
 
 
@@ -108,7 +108,7 @@ _NEIGHBOURS_SQL = ",\n".join(
     f"first_value(CASE WHEN {m} IS NOT NULL THEN position END IGNORE NULLS) {_AFTER} AS {m}_np"
     for m in _MEASURES)
 GAP_FILL_INTERPOLATION_SQL = f"""
-SELECT response_id, location_code, position, obs_date,
+SELECT response_id, location_code, loaded_at, position, obs_date,
        {", ".join(f"coalesce({m}, {m}_pv + ({m}_nv - {m}_pv) * (position - {m}_pp) / ({m}_np - {m}_pp)) AS {m}"
                   for m in _MEASURES)},
        CAST({" + ".join(f"CASE WHEN {m} IS NULL AND {m}_pv IS NOT NULL AND {m}_nv IS NOT NULL THEN 1 ELSE 0 END"

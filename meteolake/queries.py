@@ -18,6 +18,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.plans import audit
 from meteolake.plans import catalogue as cat
 from meteolake.plans import climate as clim
 from meteolake.plans import geography as geo
@@ -218,13 +219,13 @@ def weather_refresh_run(spark: SparkSession, base: str, run_id: int | None = Non
 
 def load_counts_history(spark: SparkSession, base: str) -> DataFrame:
     """Per region, the load counts of every run of the replay over time."""
-    return loads.load_counts_history_df(T.fetch_runs(spark, base), T.weather_responses(spark, base),
+    return loads.load_counts_history_df(T.fetch_runs(spark, base), T.catalogue_snapshots(spark, base), T.weather_responses(spark, base),
                                         _facts(spark, base))
 
 
 def refresh_all_runs(spark: SparkSession, base: str) -> DataFrame:
     """The fact table after replaying every run in order, first write winning."""
-    return loads.refresh_all_runs_df(T.fetch_runs(spark, base), T.weather_responses(spark, base),
+    return loads.refresh_all_runs_df(T.fetch_runs(spark, base), T.catalogue_snapshots(spark, base), T.weather_responses(spark, base),
                                      _facts(spark, base))
 
 
@@ -428,7 +429,7 @@ def iterative_outlier_trim(spark: SparkSession, base: str) -> DataFrame:
 
 def seasonal_temperature_model(spark: SparkSession, base: str) -> DataFrame:
     """Annual-cycle temperature model per location from the replayed delivery history."""
-    facts = loads.refresh_all_runs_df(T.fetch_runs(spark, base), T.weather_responses(spark, base),
+    facts = loads.refresh_all_runs_df(T.fetch_runs(spark, base), T.catalogue_snapshots(spark, base), T.weather_responses(spark, base),
                                       _facts(spark, base))
     return clim.seasonal_temperature_model_df(facts)
 
@@ -502,3 +503,15 @@ def stream_failure_windows(spark: SparkSession, base: str) -> DataFrame:
     from meteolake.streaming.jobs import failure_window_stream, response_stream, scratch_root
     return failure_window_stream(spark, response_stream(spark, T.table_path(base, "weather_responses")),
                                  T.fetch_runs(spark, base), scratch_root(spark, "failure-windows"))
+
+
+# Audits of raw documents and stored facts -------------------------------------
+
+def payload_field_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Every field of the saved documents by JSON type, with how often and when it occurs."""
+    return audit.payload_field_profile_df(T.catalogue_snapshots(spark, base), T.weather_responses(spark, base))
+
+
+def fact_source_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each stored fact equals what a saved response delivered."""
+    return audit.fact_source_audit_df(_facts(spark, base), T.weather_responses(spark, base))

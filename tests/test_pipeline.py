@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -121,3 +122,50 @@ def test_history_and_revised_facts_in_the_store(spark, scratch):
     assert first == rows(job.lake.read("fact_daily_weather_revised"), "country_code", "obs_date")
     assert first == rows(facts_latest_revision_df(job.lake.read("fact_daily_weather"), t["weather_responses"]),
                          "country_code", "obs_date")
+
+
+def _response(response_id, run_id, code, hour, payload, status=200):
+    t = dt.datetime(2024, 2, 2, hour)
+    return (response_id, run_id, code, 1.0, 2.0, None, None, t, t if status == 200 else None, status, 1, None, payload)
+
+
+def _days(first, *warmth):
+    """A made-up weather payload with one day for each maximum temperature."""
+    n = len(warmth)
+    return json.dumps({"daily": {"time": [str(first + dt.timedelta(days=i)) for i in range(n)], "temperature_2m_max": warmth, "temperature_2m_min": [0] * n,
+                                 "precipitation_sum": [0] * n, "wind_speed_10m_max": [0] * n, "sunshine_duration": [0] * n}})
+
+
+def test_replay_keeps_each_runs_newest_answer(spark, scratch):
+    """Run 1 has two answers for a code; a late answer of run 1 arrives after run 2's; run 3 gets no catalogue."""
+    from meteolake.plans.loads import refresh_all_runs_df
+    from meteolake.schemas import DAILY_WEATHER, WEATHER_RESPONSES
+    t = golden.tables(spark)
+    d = dt.date(2024, 1, 28)
+    log = [_response(1, 1, "AAA", 3, _days(d, 5)), _response(2, 1, "AAA", 4, _days(d, 6, 7)), _response(3, 1, "BBB", 9, _days(d, 8, 9)),
+            _response(4, 2, "AAA", 5, _days(d, 1, 1, 1)), _response(5, 2, "BBB", 6, _days(d + dt.timedelta(days=1), 2, 2)), _response(6, 3, "AAA", 7, _days(d, *range(9)))]
+    responses = spark.createDataFrame(log, WEATHER_RESPONSES)
+    runs = t["fetch_runs"].union(spark.createDataFrame([(3, "europe", dt.date(2024, 2, 4), dt.datetime(2024, 2, 4), None, None)], t["fetch_runs"].schema))
+    snapshots = t["catalogue_snapshots"].union(spark.createDataFrame([(9, 3, "europe", dt.datetime(2024, 2, 4), 200, '{"message": "x"}')], t["catalogue_snapshots"].schema))
+    job = RefreshJob(spark, f"{scratch}/lake")
+    counts = job.replay(runs, snapshots, responses)
+    assert [c["catalogue_ok"] for c in counts] == [True, True, False]
+    want = refresh_all_runs_df(runs, snapshots, responses, spark.createDataFrame([], DAILY_WEATHER))
+    stored = rows(job.lake.read("fact_daily_weather"), "country_code", "obs_date")
+    assert stored == rows(want, "country_code", "obs_date")
+    assert [(r[0], r[2]) for r in stored] == [("AAA", 6.0), ("AAA", 7.0), ("AAA", 1.0), ("BBB", 8.0), ("BBB", 9.0), ("BBB", 2.0)]
+
+
+def test_a_resumed_run_logs_what_came_in_since(spark, scratch):
+    from meteolake.schemas import WEATHER_RESPONSES
+    t = golden.tables(spark)
+    d = dt.date(2024, 1, 28)
+    log = [_response(1, 1, "AAA", 3, _days(d, 5)), _response(2, 1, "BBB", 4, None, 503),
+            _response(3, 1, "CCC", 5, None, 500), _response(4, 1, "DDD", 5, _days(d, 7)), _response(5, 1, "EEE", 5, "{}")]
+    job = RefreshJob(spark, f"{scratch}/lake")
+    for seen in (2, 5, 5):
+        job.run(1, t["catalogue_snapshots"], spark.createDataFrame(log[:seen], WEATHER_RESPONSES))
+    lake = job.lake
+    assert sorted(r.response_id for r in lake.read("failed_requests").collect()) == [2, 3, 5]
+    assert [(r.response_id, r.reason) for r in lake.read("quarantine").collect()] == [(5, "no_daily")]
+    assert [(r.requested, r.failed, r.inserted_rows) for r in lake.read("load_counts").collect()] == [(5, 2, 2)]
