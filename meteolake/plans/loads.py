@@ -157,6 +157,18 @@ def newest_payload_per_run(responses: DataFrame) -> DataFrame:
     return latest_per_key(usable, ["run_id", "location_code"], ["loaded_at", "response_id"])
 
 
+def first_deliveries(runs: DataFrame, snapshots: DataFrame, responses: DataFrame, fill_nulls: bool = True) -> DataFrame:
+    """Per (code, date) the day row that the earliest run delivered, with that run's place in the order of runs.
+
+    With ``fill_nulls`` off, measures that the payload had as null stay null.
+    """
+    keep = ["run_id", "location_code"]
+    parsed = parse_weather_payloads(newest_payload_per_run(responses).select(*keep, "payload"), keep=keep)
+    days = daily_rows_from_parsed(parsed, keep, fill_nulls).join(
+        runs_with_catalogue(runs, snapshots).select(*run_order_columns()), "run_id")
+    return earliest_per_key(days.withColumnRenamed("location_code", "country_code"), FACT_KEY, [*run_order_columns(), "position"])
+
+
 def refresh_all_runs_df(runs: DataFrame, snapshots: DataFrame, responses: DataFrame, facts: DataFrame) -> DataFrame:
     """Replay every run in date order; the earliest run delivering a (code, date) wins.
 
@@ -166,15 +178,8 @@ def refresh_all_runs_df(runs: DataFrame, snapshots: DataFrame, responses: DataFr
     (as_of, started_at, run_id, position) is exactly what sequential
     first-write-wins loads would keep.
     """
-    ok_runs = runs_with_catalogue(runs, snapshots).select("run_id", "as_of", "started_at")
-    per_run = newest_payload_per_run(responses)
-    keep = ["run_id", "location_code"]
-    parsed = parse_weather_payloads(per_run.select(*keep, "payload"), keep=keep)
-    days = daily_rows_from_parsed(parsed, keep).join(ok_runs, "run_id")
-    first = earliest_per_key(
-        days.withColumnRenamed("location_code", "country_code"),
-        FACT_KEY, [*run_order_columns(), "position"]).select(*FACT_COLUMNS)
-    return insert_missing(facts.select(*FACT_COLUMNS), first, FACT_KEY)
+    first = first_deliveries(runs, snapshots, responses)
+    return insert_missing(facts.select(*FACT_COLUMNS), first.select(*FACT_COLUMNS), FACT_KEY)
 
 
 def load_counts_history_df(runs: DataFrame, snapshots: DataFrame, responses: DataFrame, facts: DataFrame) -> DataFrame:
@@ -347,23 +352,28 @@ FROM daily_weather f FULL OUTER JOIN c
 _CATALOGUE_OK_SQL = """run_id IN (SELECT run_id FROM catalogue_snapshots
   WHERE CASE WHEN http_status = 200 AND json_valid(payload) THEN json_type(payload) = 'ARRAY' END)"""
 
-REFRESH_ALL_RUNS_SQL = f"""
+def first_deliveries_sql(daily_rows_sql: str) -> str:
+    """The day row that the earliest run delivered for each (code, date), from the given flattening of payloads."""
+    return f"""
 WITH ok AS (SELECT run_id, as_of, started_at FROM fetch_runs WHERE {_CATALOGUE_OK_SQL}),
 chosen AS (
   SELECT response_id, run_id FROM (
     SELECT *, row_number() OVER (PARTITION BY run_id, location_code ORDER BY loaded_at DESC, response_id DESC) AS rn
     FROM weather_responses WHERE http_status = 200 AND payload IS NOT NULL AND json_valid(payload))
   WHERE rn = 1),
-days AS (SELECT d.*, c.run_id FROM ({PAYLOAD_DAILY_ROWS_SQL}) d JOIN chosen c ON c.response_id = d.response_id),
-cand AS (
-  SELECT location_code AS country_code, obs_date, max_temp_c, min_temp_c, precipitation_mm, max_wind_kmh, sunshine_hours
-  FROM (SELECT days.*, row_number() OVER (PARTITION BY location_code, obs_date
-                                          ORDER BY ok.as_of, ok.started_at, ok.run_id, position) AS rn
-        FROM days JOIN ok ON ok.run_id = days.run_id)
-  WHERE rn = 1)
+days AS (SELECT d.*, c.run_id FROM ({daily_rows_sql}) d JOIN chosen c ON c.response_id = d.response_id)
+SELECT location_code AS country_code, obs_date, max_temp_c, min_temp_c, precipitation_mm, max_wind_kmh, sunshine_hours
+FROM (SELECT days.*, row_number() OVER (PARTITION BY location_code, obs_date
+                                        ORDER BY ok.as_of, ok.started_at, ok.run_id, position) AS rn
+      FROM days JOIN ok ON ok.run_id = days.run_id)
+WHERE rn = 1
+"""
+
+
+REFRESH_ALL_RUNS_SQL = f"""
 SELECT * FROM daily_weather
 UNION ALL
-SELECT c.* FROM cand c WHERE NOT EXISTS (
+SELECT c.* FROM ({first_deliveries_sql(PAYLOAD_DAILY_ROWS_SQL)}) c WHERE NOT EXISTS (
   SELECT 1 FROM daily_weather f WHERE f.country_code IS NOT DISTINCT FROM c.country_code AND f.obs_date = c.obs_date)
 """
 

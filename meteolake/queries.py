@@ -22,8 +22,10 @@ from meteolake.plans import audit
 from meteolake.plans import catalogue as cat
 from meteolake.plans import climate as clim
 from meteolake.plans import geography as geo
+from meteolake.plans import history
 from meteolake.plans import loads
 from meteolake.plans import models
+from meteolake.plans import monitoring
 from meteolake.plans import operations as ops
 from meteolake.plans import payloads as pay
 from meteolake.plans import reports as rep
@@ -515,3 +517,30 @@ def payload_field_profile(spark: SparkSession, base: str) -> DataFrame:
 def fact_source_audit(spark: SparkSession, base: str) -> DataFrame:
     """Whether each stored fact equals what a saved response delivered."""
     return audit.fact_source_audit_df(_facts(spark, base), T.weather_responses(spark, base))
+
+
+def repair_zero_filled_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Facts with zeros for missing measures, repaired from what the source did deliver."""
+    return history.repair_zero_filled_facts_df(T.fetch_runs(spark, base), T.catalogue_snapshots(spark, base), T.weather_responses(spark, base), _facts(spark, base))
+
+
+def report_changes_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """The report figures of each country after every run that added facts to it."""
+    return history.report_changes_by_run_df(T.fetch_runs(spark, base), T.catalogue_snapshots(spark, base), T.weather_responses(spark, base), _facts(spark, base))
+
+
+def fact_revision_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each daily fact, with the time in which it was the newest known."""
+    return history.fact_revision_history_df(_facts(spark, base), T.weather_responses(spark, base))
+
+
+# The source's limits and health ------------------------------------------------
+
+def request_budget_schedule(spark: SparkSession, base: str, limit: int = 5) -> DataFrame:
+    """When each weather request may go out within the source's limit per minute, and how long it waits."""
+    return monitoring.request_budget_schedule_df(T.weather_responses(spark, base), limit)
+
+
+def source_health_rolling(spark: SparkSession, base: str, span: int = 90) -> DataFrame:
+    """Requests, failures, distinct locations and delays per region over the days up to each day."""
+    return monitoring.source_health_rolling_df(monitoring.source_health_daily_df(T.fetch_runs(spark, base), T.weather_responses(spark, base)), span)
