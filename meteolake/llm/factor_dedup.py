@@ -1,9 +1,7 @@
-"""Removal of word passages that occur more than once, by parsing texts relative to the corpus.
+"""Removal of word passages that occur more than once, by grouping windows of a fixed number of words.
 
-Every block of the corpus is a reference block whose phrases are indexed.  A text is parsed from left to
-right into phrases that start and end where the text itself says, so the same passage is cut alike
-everywhere.  Phrases known from elsewhere join up to factors; at the ends of a factor, where a phrase is
-known only in part, its windows are looked up one by one.  ``repeats`` has the index and the parse.
+It works like ``suffix_dedup``, on words instead of bytes, and keeps no occurrence.  Texts aren't parsed into factors.
+``repeats`` has the steps.
 """
 
 from __future__ import annotations

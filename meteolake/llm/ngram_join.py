@@ -5,7 +5,7 @@ enough if the openings of their lists (their prefixes) share an n-gram, so:
 
 1. sets of one size with equal prefixes form a group, and groups are listed by the n-grams of their prefix;
 2. n-grams that only one group has are dropped, the rest is expanded to the groups' member sets;
-3. sets that share an n-gram are compared exactly, unless their sizes or profiles already rule them out.
+3. sets that share an n-gram are compared exactly, unless their sizes or sketches already rule them out.
 
 What counts is who is connected, not every link.  So each list is first compared with one, then a few of
 its own sets only; after that, sets that are already connected aren't compared again.  Sets that are still apart
@@ -17,6 +17,7 @@ table of fixed size, over all documents.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,13 +29,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from meteolake.llm.fingerprints import BETWEEN_SPACES, RangeHash, Words, chunks, flat_bytes, mix, release_memory
-from meteolake.llm.term_blocks import small_side
-from meteolake.session import checkpoint_dir
+from meteolake.llm.term_blocks import Workspace, small_side
 
 #: Counters for the order of n-grams, and the parts they are summed in.
 SLOTS, RANGES = 1 << 20, 16
-#: Counters of a set's profile, and sets whose profiles are compared at once.
-PROFILE, BLOCK_SETS = 128, 256
+#: Least and most bits of a set's sketch, and sets whose sketches are compared at once.
+SKETCH_BITS, BLOCK_SETS = (64, 4096), 256
 #: Prefix entries that one task sorts.
 BUCKET_ENTRIES = 1_000_000
 #: Sets of each list that the others are compared with first.
@@ -85,10 +85,39 @@ def _counts(packed: bytes) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed, SLOTS // RANGES * 8, "zstd", asbytes=True), np.uint64)
 
 
+def _sketches(sets: Shingles) -> pa.Array:
+    """For each set whether an odd number of its n-grams fall in each of about twice as many classes, in bits.
+
+    Where two sketches differ, only one set has some n-gram.  So the differing bits are a lower bound of how many
+    n-grams only one of them has.  A sketch can be folded to half its size.
+    """
+    least, most = SKETCH_BITS
+    bits = np.clip(1 << np.ceil(np.log2(np.maximum(2 * sets.size, 1))).astype(np.int64), least, most)
+    starts = np.concatenate([[0], np.cumsum(bits)])
+    odd = np.bincount(starts[sets.doc] + (sets.gram.astype(np.int64) & (bits[sets.doc] - 1)), minlength=starts[-1]) & 1
+    packed = np.packbits(odd.astype(np.uint8), bitorder="little")
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bits), [None, pa.py_buffer((starts // 8).astype(np.int32)), pa.py_buffer(packed)])
+
+
+def _by_width(sketches: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sketches of one width at a time: where they are, and their bits as a row of words each."""
+    sketches = sketches.to_pylist()
+    width = np.array([len(s) // 8 for s in sketches])
+    places = [np.flatnonzero(width == w) for w in np.unique(width)]
+    return [(at, np.frombuffer(b"".join(sketches[i] for i in at), np.uint64).reshape(len(at), -1)) for at in places]
+
+
+def _folded(words: np.ndarray, width: int) -> np.ndarray:
+    while words.shape[1] > width:
+        half = words.shape[1] // 2
+        words = words[:, :half] ^ words[:, half:]
+    return words
+
+
 def _describe(docs: DataFrame, text: str, doc_id: str, n: int) -> DataFrame:
-    """Per document the size, key and profile of its set (nulls without words); per task rows with parts of its slots' counts."""
+    """Per document the size, key and sketch of its set (nulls without words); per task rows with parts of its slots' counts."""
     schema = T.StructType([T.StructField("doc_id", docs.schema[doc_id].dataType), T.StructField("size", T.LongType()), T.StructField("key", T.LongType()),
-                           T.StructField("profile", T.BinaryType()), T.StructField("range", T.IntegerType()), T.StructField("task", T.IntegerType()), T.StructField("counts", T.BinaryType())])
+                           T.StructField("sketch", T.BinaryType()), T.StructField("range", T.IntegerType()), T.StructField("task", T.IntegerType()), T.StructField("counts", T.BinaryType())])
     arrow = to_arrow_schema(schema)
 
     def rows(**columns) -> pa.RecordBatch:
@@ -100,16 +129,11 @@ def _describe(docs: DataFrame, text: str, doc_id: str, n: int) -> DataFrame:
         for piece in chunks(batches, text):
             sets = Shingles(piece.column(text), n)
             counts += np.bincount(_slot(sets.gram), minlength=SLOTS).astype(np.uint64)
-            profile = np.bincount(sets.doc * PROFILE + (sets.gram % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE * len(sets.size)).reshape(-1, PROFILE)
-            ends = pa.py_buffer(np.arange(len(sets.size) + 1, dtype=np.int32) * PROFILE)
-            profiles = pa.BinaryArray.from_buffers(pa.binary(), len(sets.size), [None, ends, pa.py_buffer(profile.astype(np.uint8))])
-            countable = (sets.size > 0) & (profile.max(axis=1, initial=0) < 256)
-            yield rows(doc_id=piece.column(doc_id), size=pa.array(sets.size), key=pa.array(sets.key.view(np.int64), mask=sets.size == 0),
-                       profile=pa.compute.if_else(pa.array(countable), profiles, None))
+            yield rows(doc_id=piece.column(doc_id), size=pa.array(sets.size), key=pa.array(sets.key.view(np.int64), mask=sets.size == 0), sketch=_sketches(sets))
         task = TaskContext.get().partitionId()
         yield rows(range=pa.array(range(RANGES), pa.int32()), task=pa.array([task] * RANGES, pa.int32()), counts=pa.array([_packed_counts(x) for x in np.split(counts, RANGES)]))
 
-    return docs.select(doc_id, text).mapInArrow(describe, schema).checkpoint()
+    return docs.select(doc_id, text).mapInArrow(describe, schema)
 
 
 def _slot_counts(described: DataFrame) -> np.ndarray:
@@ -179,10 +203,10 @@ def _listed(docs: DataFrame, text: str, n: int, percent: int, frequency: Broadca
             token, group, size = token[wanted], group[wanted], size[wanted]
         return pa.table({"token": token, "set": group, "size": size})
 
-    return docs.select(text).mapInArrow(prefixes, PIECE).groupBy("bucket").applyInArrow(shared, LISTED).distinct().checkpoint()
+    return docs.select(text).mapInArrow(prefixes, PIECE).groupBy("bucket").applyInArrow(shared, LISTED).distinct()
 
 
-def _similar(pairs: DataFrame, own: DataFrame, docs: DataFrame, text: str, doc_id: str, words: int, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, own: DataFrame, docs: DataFrame, text: str, doc_id: str, words: int, percent: int, work: Workspace) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets have the wanted similarity, compared n-gram by n-gram."""
     def with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in chunks(batches, text):
@@ -206,16 +230,17 @@ def _similar(pairs: DataFrame, own: DataFrame, docs: DataFrame, text: str, doc_i
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     chosen = small_side(own.join(wanted, "key", "left_semi").select(F.col("doc_id").alias(doc_id)).distinct())
-    sets = docs.join(chosen, doc_id, "left_semi").select(text).mapInArrow(with_grams, "key long, grams binary").checkpoint()
-    return pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b").mapInArrow(compare, "a long, b long").checkpoint()
+    sets = work.write(docs.join(chosen, doc_id, "left_semi").select(text).mapInArrow(with_grams, "key long, grams binary"))
+    return pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b").mapInArrow(compare, "a long, b long")
 
 
-def connected(links: DataFrame, steps: int | None = None) -> DataFrame:
+def connected(links: DataFrame, steps: int | None = None, work: Workspace | None = None) -> DataFrame:
     """``node`` and the least ``label`` that it is connected with, for every node of ``links`` (``a``, ``b``).
 
     With ``steps``, labels travel over so many links only; nodes with equal labels are connected all the same.
     """
-    both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a")).distinct().checkpoint()
+    work = work or Workspace(links.sparkSession)
+    both = work.write(links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a")).distinct())
     labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("label"))
     while True:
         before = labels
@@ -223,16 +248,16 @@ def connected(links: DataFrame, steps: int | None = None) -> DataFrame:
             near = both.join(labels.select(F.col("node").alias("other"), F.col("label").alias("seen")), "other").groupBy("node").agg(F.min("seen").alias("seen"))
             labels = labels.join(near, "node").select("node", F.least("label", "seen").alias("label"))
         jump = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))
-        labels = labels.join(jump, "label", "left").select("node", F.least("label", "further").alias("label")).checkpoint()
+        labels = work.write(labels.join(jump, "label", "left").select("node", F.least("label", "further").alias("label")))
         if steps or not labels.join(before.withColumnRenamed("label", "old"), "node").where("label < old").limit(1).count():
             return labels
 
 
-def _candidates(lists: DataFrame, profiles: DataFrame, percent: int, hubs: int | None) -> DataFrame:
+def _candidates(lists: DataFrame, sketches: DataFrame, percent: int, hubs: int | None) -> DataFrame:
     """Pairs of sets with different labels in one list that may be similar: with a few of its sets, or all that are left.
 
-    Profiles (how many n-grams of a set fall in each of ``PROFILE`` classes) bound what two sets can have in
-    common.  They are compared block by block, so that pairs they rule out never become rows.
+    Sketches bound what two sets can have in common.  They are compared block by block, so that pairs they rule
+    out never become rows.
     """
     apart = lists.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where("low < high").select("token", "n")
     lists = lists.join(apart, "token")
@@ -247,11 +272,10 @@ def _candidates(lists: DataFrame, profiles: DataFrame, percent: int, hubs: int |
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         block = F.pmod(F.xxhash64("set"), F.ceil(F.col("n") / BLOCK_SETS))
-        values = F.struct("set", "label", "size", "profile")
-        return rows.join(profiles, "set").groupBy("token", block.alias(f"block_{name}")).agg(F.collect_list(values).alias(name))
+        values = F.struct("set", "label", "size", "sketch")
+        return rows.join(sketches, "set").groupBy("token", block.alias(f"block_{name}")).agg(F.collect_list(values).alias(name))
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unknown = b"\xff" * PROFILE
         for batch in batches:
             found = []
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
@@ -259,21 +283,23 @@ def _candidates(lists: DataFrame, profiles: DataFrame, percent: int, hubs: int |
                 number = lambda name: (x.field(name).to_numpy()[:, None], y.field(name).to_numpy()[None])
                 (size_x, size_y), (label_x, label_y), (set_x, set_y) = map(number, ("size", "label", "set"))
                 least, most = np.minimum(size_x, size_y).astype(np.int64), np.maximum(size_x, size_y).astype(np.int64)
-                i, j = np.nonzero((label_x != label_y) & (100 * least >= percent * most))
-                profile_x, profile_y = (np.frombuffer(b"".join(v or unknown for v in s.field("profile").to_pylist()), np.uint8).reshape(-1, PROFILE) for s in (x, y))
-                known_x, known_y = (s.field("profile").is_valid().to_numpy(zero_copy_only=False) for s in (x, y))
-                for k in range(0, len(i), 100_000):
-                    a, b = i[k:k + 100_000], j[k:k + 100_000]
-                    most = np.minimum(profile_x[a], profile_y[b]).sum(1, dtype=np.int64)
-                    most[~(known_x[a] & known_y[b])] = np.iinfo(np.int32).max
-                    near = (100 + percent) * most >= percent * (size_x[a, 0] + size_y[0, b]).astype(np.int64)
-                    a, b = set_x[a[near], 0], set_y[0, b[near]]
-                    found.append((np.minimum(a, b), np.maximum(a, b)))
+                wanted = (label_x != label_y) & (100 * least >= percent * most)
+                for (at_x, words_x), (at_y, words_y) in itertools.product(_by_width(x.field("sketch")), _by_width(y.field("sketch"))):
+                    i, j = np.nonzero(wanted[np.ix_(at_x, at_y)])
+                    width = min(words_x.shape[1], words_y.shape[1])
+                    words_x, words_y, step = _folded(words_x, width), _folded(words_y, width), (1 << 20) // width
+                    for k in range(0, len(i), step):
+                        a, b = i[k:k + step], j[k:k + step]
+                        differ = np.bitwise_count(words_x[a] ^ words_y[b]).sum(1, dtype=np.int64)
+                        a, b = at_x[a], at_y[b]
+                        near = (100 + percent) * differ <= (100 - percent) * (size_x[a, 0] + size_y[0, b]).astype(np.int64)
+                        a, b = set_x[a[near], 0], set_y[0, b[near]]
+                        found.append((np.minimum(a, b), np.maximum(a, b)))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["a", "b"])
 
     pairs = blocks(lists, "x").join(blocks(some, "y"), "token").select("x", "y").mapInArrow(possible, "a long, b long")
-    return pairs.distinct().checkpoint()
+    return pairs.distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -284,33 +310,40 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     and blank texts have none and no links.  Repeated rows are rows with equal texts.
     """
     spark = docs.sparkSession
-    checkpoint_dir(spark)
+    result, work = Workspace(spark), Workspace(spark)
     docs = docs.withColumn(text, F.col(text).cast("string"))
-    described = _describe(docs, text, doc_id, words)
+    described = work.write(_describe(docs, text, doc_id, words))
     frequency = _slot_counts(described)
     release_memory()
     own = described.where("range is null").select("doc_id", "size", "key")
-    sets = described.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("profile").alias("profile")).checkpoint()
+    sets = work.write(described.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
     buckets = int((own.agg(F.sum("size")).first()[0] or 0) * (1 - percent / 100) / BUCKET_ENTRIES) + 1
-    found = _listed(docs, text, words, percent, spark.sparkContext.broadcast(frequency), buckets)
+    opening = Workspace(spark)
+    found = opening.write(_listed(docs, text, words, percent, spark.sparkContext.broadcast(frequency), buckets))
 
     members = found.where("size < 0").select(F.col("token").alias("group"), F.col("set").alias("member"))
     large = members.groupBy("group").count().where("count > 1")
-    lists = (found.where("size > 0").withColumnRenamed("set", "group").join(members, "group").select("token", F.col("member").alias("set"), "size")
-             .union(found.where("size < 0").join(large, F.col("token") == F.col("group"), "left_semi").select("token", "set", -F.col("size")))).checkpoint()
-    profiles = sets.select(F.col("key").alias("set"), "profile")
+    lists = work.write(found.where("size > 0").withColumnRenamed("set", "group").join(members, "group").select("token", F.col("member").alias("set"), "size")
+                       .union(found.where("size < 0").join(large, F.col("token") == F.col("group"), "left_semi").select("token", "set", -F.col("size"))))
+    opening.clear()
+    sketches = sets.select(F.col("key").alias("set"), "sketch")
     links = labels = None
     for hubs in (1, HUBS, None):
+        step = Workspace(spark)
         labelled = lists.withColumn("label", F.col("set"))
         if labels:
-            labelled = lists.join(labels, F.col("set") == F.col("node"), "left").select(*lists.columns, F.coalesce("label", "set").alias("label")).checkpoint()
-        new = _similar(_candidates(labelled, profiles, percent, hubs), sets, docs, text, doc_id, words, percent)
+            labelled = step.write(lists.join(labels, F.col("set") == F.col("node"), "left").select(*lists.columns, F.coalesce("label", "set").alias("label")))
+        pairs = step.write(_candidates(labelled, sketches, percent, hubs))
+        new = work.write(_similar(pairs, sets, docs, text, doc_id, words, percent, step))
         if not links or new.limit(1).count():
             links = links.union(new) if links else new
-            labels = connected(links, 2 if hubs == 1 else None)
+            labels = work.write(connected(links, 2 if hubs == 1 else None, step))
+        step.clear()
     own = own.join(labels, F.col("key") == F.col("node"), "left").select("doc_id", "size", F.coalesce("label", "key").alias("label"))
     least = own.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("least"))
-    return own.join(least, "label", "left").select(F.col("doc_id").alias(doc_id), F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
+    found = result.write(own.join(least, "label", "left").select(F.col("doc_id").alias(doc_id), F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id")))
+    work.clear()
+    return found
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

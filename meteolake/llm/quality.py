@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.llm.fingerprints import chunks, flat_bytes, release_memory
-from meteolake.llm.term_blocks import BLOCK_BYTES, small_side, summaries, term_blocks, written
+from meteolake.llm.term_blocks import small_side, summaries, term_blocks, written
 
 ORDER = 5
 #: N-grams of all orders that tasks may hold as arrays (12 bytes each); a larger model is joined instead.
 HELD_NGRAMS = 8_000_000
+#: Bytes of text whose n-grams a task counts at once; it needs some 40 times as much memory.
+COUNTED_BYTES = 4 << 20
 #: Trusted documents are scored for the thresholds in so many parts, each by a model of the other parts.
 FOLDS = 5
 #: The share of trusted documents below the threshold, and what a text of n bytes may add to it: slack / sqrt(n).
@@ -73,7 +75,7 @@ def count_ngrams(docs: DataFrame, text: str = "text", part: str | None = None, p
     names = [f"count_{i}" for i in range(parts)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in chunks(batches, text, BLOCK_BYTES):
+        for piece in chunks(batches, text, COUNTED_BYTES):
             codes, offsets = _ngrams(piece.column(text))
             place, distinct = pd.factorize(codes)
             del codes

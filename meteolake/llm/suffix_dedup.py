@@ -1,9 +1,7 @@
-"""Exact removal of repeated byte strings by a depth-limited radix sort of suffixes.
+"""Exact removal of repeated byte strings, by grouping windows of a fixed length.
 
-Only the first ``length`` bytes of a suffix matter, so suffixes are told apart by most-significant-digit
-passes down to that depth.  A digit is a string, not a byte, and stands for the suffixes around it; what a
-pass tells apart needs no further pass, and suffixes equal in all of them start the repeated windows.
-``repeats`` has the passes.
+Windows of ``length`` bytes are grouped by the least fingerprint inside them, then by the text around it, then one by
+one; windows that stay together are equal.  No suffix array is built.  ``repeats`` has these steps.
 """
 
 from __future__ import annotations
@@ -24,7 +22,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, text: str = "text"
 
 
 def dedup_texts(docs: DataFrame, length: int = 100, text: str = "text") -> DataFrame:
-    """``docs`` with the same columns and no repeated passages; characters cut in half are dropped."""
-    cut = remove_repeated_bytes(docs, length, text)
-    whole = F.regexp_replace(F.make_valid_utf8(F.col(text).cast("string")), "�+", "")
-    return cut.withColumn(text, whole).select(*docs.columns)
+    """``docs`` with the same columns and no repeated passages.
+
+    Characters cut in half are dropped, and with them U+FFFD in texts that lose a passage; other texts stay as they are.
+    """
+    aside = {c: f"_own_{c}" for c in docs.columns if c in ("n_units", "n_removed", "n_spans")}
+    cut = remove_repeated_bytes(docs.withColumnsRenamed(aside), length, text)
+    kept = F.col(text).cast("string")
+    whole = F.when(F.col("n_removed") == 0, kept).otherwise(F.regexp_replace(F.make_valid_utf8(kept), "�+", ""))
+    cut = cut.withColumn(text, whole).drop("n_units", "n_removed", "n_spans")
+    return cut.withColumnsRenamed({own: c for c, own in aside.items()}).select(*docs.columns)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,11 +25,29 @@ from meteolake.session import checkpoint_dir
 BLOCK_BYTES = 16 << 20
 
 
+class Workspace:
+    """Tables that a job writes on its way, in a folder of its own in the cluster's shared checkpoint folder.
+
+    ``clear`` deletes the folder, so that a job of many steps holds no more than its last ones need.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = f"{checkpoint_dir(spark)}/{uuid.uuid4()}"
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{uuid.uuid4()}"
+        df.write.option("compression", "zstd").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def written(df: DataFrame) -> DataFrame:
     """The rows of ``df``, written once as a table in the cluster's shared checkpoint folder."""
-    path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4()}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Workspace(df.sparkSession).write(df)
 
 
 #: Rows of a join's smaller side that every task may hold.

@@ -65,3 +65,12 @@ def test_repeated_rows_keep_one_copy_and_columns_stay(spark):
 
 def test_no_documents(spark):
     assert remove_repeated_words(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_columns_and_characters_of_texts_without_repeats_survive(spark):
+    from meteolake.llm.suffix_dedup import dedup_texts
+    long = "made up for this test, " * 3 + "long enough to be found again"
+    rows = [(1, "a \ufffd b", "mine"), (2, long, None), (3, f"{long}!", "x"), (4, None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_spans string")
+    got = {r.doc_id: (r.text, r.n_spans) for r in dedup_texts(docs, 60).collect()}
+    assert got[1] == ("a \ufffd b", "mine") and got[2] == (long, None) and got[3] == ("!", "x") and got[4][1] == "y"
