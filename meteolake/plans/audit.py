@@ -83,7 +83,7 @@ def fact_source_audit_df(facts: DataFrame, responses: DataFrame) -> DataFrame:
     Equal deliveries of a day are counted before the join, so a much polled location joins a few rows for each day.
     """
     first, last = facts.agg(F.min("obs_date"), F.max("obs_date")).first()
-    days = payload_daily_rows_df(responses).where(F.col("obs_date").between(F.lit(first), F.lit(last)))
+    days = payload_daily_rows_df(responses, copies=True).where(F.col("obs_date").between(F.lit(first), F.lit(last)))
     once = earliest_per_key(days, ["response_id", "obs_date"], ["position"])
     delivered = once.groupBy(F.col("location_code").alias("_code"), F.col("obs_date").alias("_date"), *(F.col(m).alias(f"_{m}") for m in FACT_MEASURES)).agg(
         F.count("*").alias("_n"), F.min("response_id").alias("_response"))

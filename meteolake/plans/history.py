@@ -33,7 +33,7 @@ def repair_zero_filled_facts_df(runs: DataFrame, snapshots: DataFrame, responses
         all_zero = all_zero & (F.col(m) == 0)
     emptied = facts.where(all_zero).select(*FACT_KEY, *(F.lit(None).cast("double").alias(m) for m in FACT_MEASURES))
     holes = inserted.unionByName(emptied).where(F.greatest(*(F.col(m).isNull() for m in FACT_MEASURES)))
-    once = earliest_per_key(payload_daily_rows_df(responses, fill_nulls=False), ["response_id", "obs_date"], ["position"])
+    once = earliest_per_key(payload_daily_rows_df(responses, fill_nulls=False, copies=True), ["response_id", "obs_date"], ["position"])
     newest = once.groupBy(F.col("location_code").alias("_code"), F.col("obs_date").alias("_date")).agg(
         *(F.max_by(m, F.when(F.col(m).isNotNull(), F.struct("loaded_at", "response_id"))).alias(f"_{m}") for m in FACT_MEASURES))
     found = holes.join(newest, _same_day(holes, newest), "left")
@@ -84,7 +84,7 @@ def fact_revision_history_df(facts: DataFrame, responses: DataFrame) -> DataFram
     ends when the next one starts (``known_to``, null for the newest).
     """
     values = F.struct(*((F.col(m) + 0.0).alias(m) for m in FACT_MEASURES))  # adding 0 makes a negative zero positive
-    days = payload_daily_rows_df(responses.where(F.col("loaded_at").isNotNull()))
+    days = payload_daily_rows_df(responses.where(F.col("loaded_at").isNotNull()), copies=True)
     delivered = days.groupBy(F.col("location_code").alias("country_code"), "obs_date", F.col("loaded_at").alias("known_from")).agg(
         F.max_by(values, F.struct("response_id", -F.col("position"))).alias("now"))
     stored = facts.select(*FACT_KEY, F.lit(None).cast("timestamp_ntz").alias("known_from"), values.alias("now"))

@@ -241,7 +241,7 @@ def load_counts_history_df(runs: DataFrame, snapshots: DataFrame, responses: Dat
 
 def facts_latest_revision_df(facts: DataFrame, responses: DataFrame) -> DataFrame:
     from meteolake.plans.payloads import payload_daily_rows_df
-    days = payload_daily_rows_df(responses).withColumnRenamed("location_code", "country_code")
+    days = payload_daily_rows_df(responses, copies=True).withColumnRenamed("location_code", "country_code")
     # Newest response wins; inside one response the lowest position of a date.
     newest = latest_per_key(days, FACT_KEY, ["loaded_at", "response_id", F.negative(F.col("position"))])
     return upsert(facts.select(*FACT_COLUMNS), newest.select(*FACT_COLUMNS), FACT_KEY)

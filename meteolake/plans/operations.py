@@ -191,17 +191,25 @@ def run_history_report_df(runs: DataFrame, snapshots: DataFrame, responses: Data
 
 
 def request_bursts_df(runs: DataFrame, responses: DataFrame, quiet_minutes: int = 30) -> DataFrame:
+    """Runs of requests without a quiet gap of more than ``quiet_minutes``.
+
+    Requests within one ``quiet_minutes`` slot of the clock always share a burst, so they are summed
+    before anything is ordered: a region's window holds a few dozen slots a day, however busy it is.
+    """
     r = _with_region(distinct_responses(responses.select(
         "response_id", "run_id", "requested_at", "http_status", "attempts")), runs)
-    w = Window.partitionBy("region").orderBy("requested_at", "response_id")
-    gap = seconds_between(F.col("requested_at"), F.lag("requested_at").over(w))
-    starts = r.withColumn("__new", F.when(gap.isNull() | (gap > quiet_minutes * 60), 1).otherwise(0))
-    bursts = starts.withColumn("__burst", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     failed = F.col("http_status").isNull() | (F.col("http_status") != 200)
+    slot = F.floor(F.unix_micros(F.col("requested_at").cast("timestamp")) / F.lit(quiet_minutes * 60_000_000))
+    slots = r.groupBy("region", slot.alias("__slot")).agg(
+        F.min("requested_at").alias("first"), F.max("requested_at").alias("last"), F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(failed, F.lit(1))).alias("failed"), F.max("attempts").alias("attempts"))
+    w = Window.partitionBy("region").orderBy("first")
+    gap = seconds_between(F.col("first"), F.lag("last").over(w))
+    starts = slots.withColumn("__new", F.when(gap.isNull() | (gap > quiet_minutes * 60), 1).otherwise(0))
+    bursts = starts.withColumn("__burst", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return (bursts.groupBy("region", "__burst")
-            .agg(F.min("requested_at").alias("burst_start"), F.max("requested_at").alias("burst_end"),
-                 F.count(F.lit(1)).alias("requests"),
-                 F.count(F.when(failed, F.lit(1))).alias("failed"),
+            .agg(F.min("first").alias("burst_start"), F.max("last").alias("burst_end"),
+                 F.sum("requests").alias("requests"), F.sum("failed").alias("failed"),
                  F.max("attempts").cast("int").alias("max_attempts"))
             .drop("__burst"))
 

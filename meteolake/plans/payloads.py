@@ -132,8 +132,14 @@ def daily_rows_from_parsed(parsed: DataFrame, keep: list[str], fill_nulls: bool
 ROW_KEEP = ["response_id", "location_code", "loaded_at"]
 
 
-def payload_daily_rows_df(responses: DataFrame, fill_nulls: bool = True) -> DataFrame:
-    usable = distinct_responses(responses.where(F.col("http_status") == 200))
+def payload_daily_rows_df(responses: DataFrame, fill_nulls: bool = True, copies: bool = False) -> DataFrame:
+    """The day rows of every loadable payload.
+
+    With ``copies`` a response that is logged several times gives its rows several times.  Callers that keep
+    one row per key lose nothing by that, and no payload has to be moved to drop the copies first.
+    """
+    usable = responses.where(F.col("http_status") == 200)
+    usable = usable if copies else distinct_responses(usable)
     parsed = parse_weather_payloads(usable.select(*ROW_KEEP, "payload"), keep=ROW_KEEP)
     return daily_rows_from_parsed(parsed, ROW_KEEP, fill_nulls)
 
@@ -145,8 +151,10 @@ def payload_rejects_df(responses: DataFrame, keep: list[str] | None = None) -> D
     id and location code).
     """
     keep = keep or ["response_id", "location_code"]
-    ok = distinct_responses(responses.where(F.col("http_status") == 200))
-    return rejects_from_parsed(parse_weather_payloads(ok.select(*keep, "payload"), keep=keep), keep)
+    ok = responses.where(F.col("http_status") == 200)
+    rejects = rejects_from_parsed(parse_weather_payloads(ok.select(*keep, "payload"), keep=keep), keep)
+    # Copies of a logged response are dropped here, where few rows are left and none holds a payload.
+    return distinct_by(rejects, ["response_id", "position"])
 
 
 def rejects_from_parsed(parsed: DataFrame, keep: list[str]) -> DataFrame:
@@ -165,7 +173,7 @@ def rejects_from_parsed(parsed: DataFrame, keep: list[str]) -> DataFrame:
 
 def truncated_day_counts_df(responses: DataFrame) -> DataFrame:
     keep = ["response_id", "location_code"]
-    ok = distinct_responses(responses.where(F.col("http_status") == 200))
+    ok = responses.where(F.col("http_status") == 200)
     v = ok.select(*keep, J.parse(F.col("payload")).alias("__v")).where(F.col("__v").isNotNull())
     raw = {a: J.get(F.col("__v"), f"$.daily.{a}") for a in ARRAYS}
     all_arrays = None
@@ -175,12 +183,13 @@ def truncated_day_counts_df(responses: DataFrame) -> DataFrame:
     lengths = v.where(all_arrays).select(
         *keep, *[F.size(J.get(raw[a], "$", "array<variant>")).alias(f"len_{a}") for a in ARRAYS])
     lens = [F.col(f"len_{a}") for a in ARRAYS]
-    return (lengths
-            .select(*keep, F.col("len_time").cast("int").alias("time_length"),
+    cut = (lengths
+           .select(*keep, F.col("len_time").cast("int").alias("time_length"),
                     F.greatest(*lens).cast("int").alias("longest"),
                     F.least(*lens).cast("int").alias("shortest"))
-            .withColumn("days_lost", (F.col("longest") - F.col("shortest")).cast("int"))
-            .where(F.col("days_lost") > 0))
+           .withColumn("days_lost", (F.col("longest") - F.col("shortest")).cast("int"))
+           .where(F.col("days_lost") > 0))
+    return distinct_responses(cut)
 
 
 # Reference SQL (DuckDB) over the input tables, used by the tests.  It states

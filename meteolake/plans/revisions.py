@@ -37,7 +37,7 @@ def gap_fill_interpolation_df(responses: DataFrame) -> DataFrame:
 
 def value_revisions_df(responses: DataFrame) -> DataFrame:
     """(code, date) pairs delivered by several responses with differing values."""
-    days = payload_daily_rows_df(responses)
+    days = payload_daily_rows_df(responses, copies=True)
     first_pos = earliest_per_key(days, ["response_id", "obs_date"], ["position"])
     tup = F.struct(*[F.col(m) for m in FACT_MEASURES])
     # One row per (response, date) and one code per response: a plain count is
@@ -56,14 +56,14 @@ def first_delivery_facts_df(facts: DataFrame, responses: DataFrame) -> DataFrame
     from meteolake.operators.keys import insert_missing
     from meteolake.schemas import FACT_COLUMNS
     from meteolake.streaming.jobs import first_delivery_order
-    days = payload_daily_rows_df(responses).withColumnRenamed("location_code", "country_code")
+    days = payload_daily_rows_df(responses, copies=True).withColumnRenamed("location_code", "country_code")
     first = earliest_per_key(days, ["country_code", "obs_date"], first_delivery_order())
     return insert_missing(facts.select(*FACT_COLUMNS), first.select(*FACT_COLUMNS), ["country_code", "obs_date"])
 
 
 def heat_alerts_df(responses: DataFrame, threshold_c: float = 35.0) -> DataFrame:
     """Batch form of the streaming heat alerts."""
-    hot = payload_daily_rows_df(responses).where(F.col("max_temp_c") >= F.lit(threshold_c))
+    hot = payload_daily_rows_df(responses, copies=True).where(F.col("max_temp_c") >= F.lit(threshold_c))
     return (hot.groupBy("location_code", "obs_date")
             .agg(F.min("loaded_at").alias("first_alert_at"), F.max("max_temp_c").alias("peak_temp_c"),
                  F.count_distinct("response_id").cast("int").alias("deliveries")))
