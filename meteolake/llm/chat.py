@@ -10,7 +10,7 @@ The model learns from what assistants say: ``loss_spans`` gives these parts of t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END, NEXT = "<|im_start|>", "<|im_end|>", "<|im_next|>"
@@ -33,22 +33,23 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.  Null text and
     role count as empty; a line end in a role becomes a space.  Rows with the same turn number stay, ordered by role and text.
     """
-    by_turn = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    same = lambda side: F.coalesce(side("role").over(by_turn) == F.col("role"), F.lit(False))
-    so_far = by_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    own = turns.select("conv_id", "turn", F.translate(F.coalesce("role", F.lit("")), "\n", " ").alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    own = own.select(
-        "*", escape(F.col("text")).alias("body"),
-        F.when(same(F.lag), NEXT).otherwise(F.concat(F.lit(START), escape(F.col("role")), F.lit("\n"))).alias("head"),
-        F.when(same(F.lead), "").otherwise(END).alias("tail"))
-    size = F.octet_length("body").cast("long")
-    own = own.select(
-        "conv_id", "role", F.concat("head", "body", "tail").alias("part"),
-        F.struct((F.sum(F.octet_length("head") + size + F.octet_length("tail")).over(so_far) - F.octet_length("tail") - size).alias("start"), size.alias("length")).alias("span"))
-    parts = F.array_sort(F.collect_list(F.struct("span", "part", "role")))
-    return own.groupBy("conv_id").agg(parts.alias("parts")).select(
-        "conv_id", F.array_join("parts.part", "").alias("formatted"),
-        F.transform(F.filter("parts", lambda p: p.role == "assistant"), lambda p: p.span).alias("loss_spans"))
+    role, text = F.translate(F.coalesce("role", F.lit("")), "\n", " "), F.coalesce("text", F.lit(""))
+    ordered = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", role.alias("role"), text.alias("text")))).alias("turns"))
+    # A turn opens a message or, with the role of the turn before it, goes on with that turn's message.
+    opening = lambda t: F.concat(F.lit(START), escape(t.role), F.lit("\n"))
+    pieces = ordered.select("conv_id", F.transform("turns", lambda t, i: F.struct(
+        t.role.alias("role"), F.when(i == 0, opening(t)).when(F.get("turns", i - 1).role == t.role, NEXT).otherwise(F.concat(F.lit(END), opening(t))).alias("head"),
+        escape(t.text).alias("body"))).alias("pieces"))
+
+    def add(so_far: Column, piece: Column) -> Column:
+        start, size = so_far.size + F.octet_length(piece.head), F.octet_length(piece.body).cast("long")
+        span = F.struct(start.alias("start"), size.alias("length"))
+        return F.struct((start + size).alias("size"), F.when(piece.role == "assistant", F.array_append(so_far.spans, span)).otherwise(so_far.spans).alias("spans"))
+
+    nothing = F.struct(F.lit(0).cast("long").alias("size"), F.array().cast("array<struct<start: bigint, length: bigint>>").alias("spans"))
+    return pieces.select(
+        "conv_id", F.concat(F.array_join(F.transform("pieces", lambda p: F.concat(p.head, p.body)), ""), F.lit(END)).alias("formatted"),
+        F.aggregate("pieces", nothing, add, lambda whole: whole.spans).alias("loss_spans"))
 
 
 def parse_conversations(formatted: DataFrame) -> DataFrame:
