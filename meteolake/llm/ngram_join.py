@@ -347,10 +347,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """One row of each component, that of the least ``doc_id``, with all columns of ``docs``."""
-    found = near_duplicates(docs, words, percent, text, doc_id)
-    others = small_side(found.where(F.col("component_id") != F.col(doc_id)).select(doc_id).distinct())
-    kept = docs.join(others, doc_id, "left_anti").select(*docs.columns)
-    repeated = found.groupBy(doc_id).count().where(F.col("count") > 1).select(doc_id)
-    once = kept.join(F.broadcast(repeated) if repeated.limit(1_000_001).count() <= 1_000_000 else repeated, doc_id, "left_semi").dropDuplicates([doc_id])
-    return kept.join(small_side(repeated), doc_id, "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
+    """One row of each component, that of the least ``doc_id``, with all columns of ``docs``.
+
+    Rows with equal ``doc_id`` and text are one document, and one of them stays.  Rows that share a ``doc_id`` but not
+    the text are told apart.  A row without ``doc_id`` stays only if no row with one is in its component.
+    """
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    keyed = docs.withColumn(row, F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(F.col(text).cast("string")).alias("text")))
+    found = near_duplicates(keyed, words, percent, text, row)
+    others = small_side(found.where(F.col("component_id") != F.col(row)).select(row).distinct())
+    kept = keyed.join(others, row, "left_anti")
+    repeated = small_side(found.groupBy(row).count().where(F.col("count") > 1).select(row))
+    once = kept.join(repeated, row, "left_semi").dropDuplicates([row])
+    return kept.join(repeated, row, "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
