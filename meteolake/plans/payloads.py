@@ -44,6 +44,15 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return distinct_by(responses, ["response_id"])
 
 
+def spread(responses: DataFrame) -> DataFrame:
+    """Deal the rows over all cores if the input has fewer splits than cores, as parsing takes most of the time.
+
+    A larger input keeps every core busy as it is, and its payloads stay where they are.
+    """
+    few = responses.rdd.getNumPartitions() < responses.sparkSession.sparkContext.defaultParallelism
+    return responses.repartition("response_id") if few else responses
+
+
 _TYPED_DAILY = ("daily struct<time: array<string>, "
                 + ", ".join(f"{m}: array<double>" for m in DAILY_MEASURES) + ">")
 
@@ -139,8 +148,8 @@ def payload_daily_rows_df(responses: DataFrame, fill_nulls: bool = True, copies:
     one row per key lose nothing by that, and no payload has to be moved to drop the copies first.
     """
     usable = responses.where(F.col("http_status") == 200)
-    usable = usable if copies else distinct_responses(usable)
-    parsed = parse_weather_payloads(usable.select(*ROW_KEEP, "payload"), keep=ROW_KEEP)
+    usable = usable.select(*ROW_KEEP, "payload")
+    parsed = parse_weather_payloads(spread(usable) if copies else distinct_responses(usable), keep=ROW_KEEP)
     return daily_rows_from_parsed(parsed, ROW_KEEP, fill_nulls)
 
 
@@ -152,7 +161,7 @@ def payload_rejects_df(responses: DataFrame, keep: list[str] | None = None) -> D
     """
     keep = keep or ["response_id", "location_code"]
     ok = responses.where(F.col("http_status") == 200)
-    rejects = rejects_from_parsed(parse_weather_payloads(ok.select(*keep, "payload"), keep=keep), keep)
+    rejects = rejects_from_parsed(parse_weather_payloads(spread(ok.select(*keep, "payload")), keep=keep), keep)
     # Copies of a logged response are dropped here, where few rows are left and none holds a payload.
     return distinct_by(rejects, ["response_id", "position"])
 
