@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Exact decimal type for sums and means of measures.  Summing decimals is
 # associative, so totals do not depend on how rows are split into tasks.
 MEASURE_DECIMAL = "decimal(18,6)"
+#: The type of a sum of such values.
+SUM_DECIMAL = T.DecimalType(28, 6)
 
 
 def as_decimal(col: Column) -> Column:

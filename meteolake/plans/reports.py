@@ -45,6 +45,10 @@ def _sum2(col: Column) -> Column:
 def temperature_ranking_df(facts: DataFrame, dimension: DataFrame, from_date=None, to_date=None) -> DataFrame:
     per_code = (_in_range(facts, from_date, to_date).where(F.col(DIM_KEY).isNotNull())
                 .groupBy(DIM_KEY).agg(_mean2(midrange()).alias("avg_temp_c")))
+    return rank_by_temperature(per_code, dimension)
+
+
+def rank_by_temperature(per_code: DataFrame, dimension: DataFrame) -> DataFrame:
     return (per_code.join(_dimension(dimension, "capital", "country_name"), DIM_KEY)
             .orderBy(F.desc("avg_temp_c"), F.asc(DIM_KEY))
             .select("capital", "country_name", "avg_temp_c"))
@@ -53,6 +57,10 @@ def temperature_ranking_df(facts: DataFrame, dimension: DataFrame, from_date=Non
 def precipitation_ranking_df(facts: DataFrame, dimension: DataFrame, from_date=None, to_date=None) -> DataFrame:
     per_code = (_in_range(facts, from_date, to_date).where(F.col(DIM_KEY).isNotNull())
                 .groupBy(DIM_KEY).agg(_sum2(F.col("precipitation_mm")).alias("total_precipitation_mm")))
+    return rank_by_precipitation(per_code, dimension)
+
+
+def rank_by_precipitation(per_code: DataFrame, dimension: DataFrame) -> DataFrame:
     return (per_code.join(_dimension(dimension, "country_name"), DIM_KEY)
             .orderBy(F.desc("total_precipitation_mm"), F.asc(DIM_KEY))
             .select("country_name", "total_precipitation_mm"))
@@ -72,6 +80,10 @@ def period_summary_by_code(facts: DataFrame, dimension: DataFrame, from_date=Non
                     _sum2(F.col("precipitation_mm")).alias("total_precipitation_mm"),
                     F.max("max_wind_kmh").alias("max_wind_kmh"),
                     _sum2(F.col("sunshine_hours")).alias("total_sunshine_hours")))
+    return name_periods(per_code, dimension)
+
+
+def name_periods(per_code: DataFrame, dimension: DataFrame) -> DataFrame:
     return per_code.join(_dimension(dimension, "country_name"), DIM_KEY).select(
         DIM_KEY, "country_name", "period_start", "period_end", "highest_temp_c", "lowest_temp_c",
         "total_precipitation_mm", "max_wind_kmh", "total_sunshine_hours")
