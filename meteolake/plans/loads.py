@@ -151,10 +151,16 @@ def runs_with_catalogue(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
     return runs.join(good_catalogues(snapshots).select("run_id"), "run_id", "left_semi")
 
 
-def newest_payload_per_run(responses: DataFrame) -> DataFrame:
-    """Per run and code the usable response that the run transforms: the newest one."""
+def newest_payload_per_run(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per run and code the usable response that the run transforms, the newest one, with the run's place in the order of runs.
+
+    The runs are joined here and not to the day rows: Spark takes rows unfolded from payloads for much smaller than they
+    are, and would send all of them through the driver to every task.
+    """
     usable = responses.where(usable_flag()).select("run_id", "location_code", "response_id", "loaded_at", "payload")
-    return latest_per_key(usable, ["run_id", "location_code"], ["loaded_at", "response_id"])
+    # A merge join deals both sides by run, as the pick needs them anyway, and sends no payload through the driver either.
+    ordered = usable.join(runs.select(*run_order_columns()).hint("merge"), "run_id")
+    return latest_per_key(ordered, ["run_id", "location_code"], ["loaded_at", "response_id"])
 
 
 def first_deliveries(runs: DataFrame, snapshots: DataFrame, responses: DataFrame, fill_nulls: bool = True) -> DataFrame:
@@ -162,10 +168,9 @@ def first_deliveries(runs: DataFrame, snapshots: DataFrame, responses: DataFrame
 
     With ``fill_nulls`` off, measures that the payload had as null stay null.
     """
-    keep = ["run_id", "location_code"]
-    parsed = parse_weather_payloads(newest_payload_per_run(responses).select(*keep, "payload"), keep=keep)
-    days = daily_rows_from_parsed(parsed, keep, fill_nulls).join(
-        runs_with_catalogue(runs, snapshots).select(*run_order_columns()), "run_id")
+    keep = [*run_order_columns(), "location_code"]
+    newest = newest_payload_per_run(runs_with_catalogue(runs, snapshots), responses)
+    days = daily_rows_from_parsed(parse_weather_payloads(newest.select(*keep, "payload"), keep=keep), keep, fill_nulls)
     return earliest_per_key(days.withColumnRenamed("location_code", "country_code"), FACT_KEY, [*run_order_columns(), "position"])
 
 
@@ -207,16 +212,15 @@ def load_counts_history_df(runs: DataFrame, snapshots: DataFrame, responses: Dat
     fetched = logged.groupBy("run_id").agg(F.count(F.lit(1)).alias("requested"),
                                            F.count(F.when(~F.col("__ok"), F.lit(1))).alias("failed"))
     # Copies of a logged response are identical, so picking per (run, code) needs no dedup first.
-    per_run = newest_payload_per_run(responses)
-    keep = ["run_id", "location_code"]
+    per_run = newest_payload_per_run(ordered.where("catalogue_ok"), responses)
+    keep = [*run_order_columns(), "location_code"]
     parsed = parse_weather_payloads(per_run.select(*keep, "payload"), keep=keep)
     # One slot per position below the shortest array; a rejected payload
     # (NULL length) or an empty one gives a single slot without a position.
     slots = (parsed
              .select(*keep, "payload_reject",
                      F.posexplode_outer(F.slice(F.col("time"), 1, F.col("shortest"))).alias("position", "raw_time"))
-             .join(ordered.where("catalogue_ok").select("run_id", "as_of", "started_at"), "run_id")
-             .select(*keep, "as_of", "started_at", "payload_reject", "position",
+             .select(*keep, "payload_reject", "position",
                      strict_iso_date(F.col("raw_time")).alias("obs_date"))
              .checkpoint())
     counts = slots.groupBy("run_id").agg(

@@ -24,3 +24,18 @@ def test_inserted_rows_add_up_to_the_replayed_table(spark, data_root, odd_dir, w
     # A run never inserts more rows than it transformed, and failed catalogues load nothing.
     assert history.where(F.col("inserted_rows") > F.col("candidate_rows")).count() == 0
     assert history.where(~F.col("catalogue_ok") & (F.col("candidate_rows") > 0)).count() == 0
+
+
+def test_runs_are_joined_before_payloads_are_unfolded(spark, sf001, monkeypatch):
+    """Day rows that meet the runs in a join may all be sent through Spark's driver."""
+    plans = []
+    frame = type(spark.range(1))
+    keep = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args: plans.append(df) or keep(df, *args))
+    Q.load_counts_history(spark, sf001)
+    plans.append(Q.refresh_all_runs(spark, sf001))
+    for df in plans:
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        above = plan[:plan.index("posexplode")]
+        assert "Join Inner" not in above and "Join Inner" in plan
+    assert len(plans) == 2
