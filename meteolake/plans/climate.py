@@ -143,11 +143,13 @@ def temperature_trend_slope_df(facts: DataFrame) -> DataFrame:
 
 def temperature_precipitation_correlation_df(facts: DataFrame) -> DataFrame:
     m, p = midrange(), F.col("precipitation_mm")
+    # ``corr`` divides by the spread inside the aggregate, which is an error for a code whose values are all equal.
     per_code = facts.groupBy(CODE).agg(
-        F.count(F.lit(1)).alias("days"), F.corr(m, p).alias("__r"),
-        F.var_pop(m).alias("__vm"), F.var_pop(p).alias("__vp"))
-    valid = (F.col("days") >= 2) & (F.col("__vm") > 0) & (F.col("__vp") > 0)
-    return per_code.select(CODE, "days", F.when(valid, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("__r"))))
+        F.count(F.lit(1)).alias("days"), F.covar_pop(m, p).alias("__c"),
+        F.stddev_pop(m).alias("__sm"), F.stddev_pop(p).alias("__sp"),
+        ((F.min(m) < F.max(m)) & (F.min(p) < F.max(p))).alias("__varies"))
+    r = F.try_divide(F.try_divide("__c", "__sm"), F.col("__sp"))
+    return per_code.select(CODE, "days", F.when(F.col("__varies"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
                            .alias("correlation"))
 
 

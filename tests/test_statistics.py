@@ -6,6 +6,7 @@ small test tables; the queries themselves never do.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -14,6 +15,8 @@ import pandas as pd
 import pytest
 
 from meteolake import queries as Q
+from meteolake.plans.climate import temperature_precipitation_correlation_df
+from meteolake.schemas import DAILY_WEATHER
 
 WHICH = ["sf0.01", "odd"]
 
@@ -198,3 +201,14 @@ def test_iterative_outlier_trim_goes_on_until_nothing_is_dropped(spark):
     facts = spark.createDataFrame(rows, "country_code string, obs_date date, max_temp_c double, min_temp_c double").coalesce(1)
     got = {r.country_code: (r.days, r.kept_days, r.rounds) for r in iterative_outlier_trim_df(facts).collect()}
     assert got == {"AAA": (115, 10, 105), "BBB": (1, 1, 0)}
+
+
+def test_correlation_is_null_where_a_measure_never_varies(spark):
+    day = lambda code, n, high, rain: (code, dt.date(2024, 1, n), high, 0.1, rain, 1.0, 1.0)
+    rows = [day(code, n, high, rain) for code, series in {
+        "DRY": [(1.0, 0.0), (2.0, 0.0), (4.0, 0.0)], "EVEN": [(0.7, 1.0), (0.7, 2.0), (0.7, 4.0)],
+        "ONE": [(1.0, 1.0)], "UP": [(1.0, 2.0), (2.0, 4.0), (3.0, 6.0)], None: [(1.0, 6.0), (2.0, 4.0), (3.0, 2.0)]}.items()
+        for n, (high, rain) in enumerate(series, 1)]
+    found = temperature_precipitation_correlation_df(spark.createDataFrame(rows, DAILY_WEATHER).repartition(5)).collect()
+    assert {r.country_code: (r.days, r.correlation and round(r.correlation, 9)) for r in found} == {
+        "DRY": (3, None), "EVEN": (3, None), "ONE": (1, None), "UP": (3, 1.0), None: (3, -1.0)}
