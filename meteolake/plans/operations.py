@@ -164,8 +164,10 @@ def fetch_delay_quantiles_df(runs: DataFrame, responses: DataFrame, accuracy: in
 
 def distinct_locations_df(runs: DataFrame, responses: DataFrame, rsd: float = 0.01) -> DataFrame:
     r = _with_region(responses.select("response_id", "run_id", "location_code"), runs)
-    return (r.groupBy("region", month_start(F.col("as_of")).alias("month"))
-            .agg(F.count_distinct("response_id").alias("requests"),
+    # Copies go first: counting distinct ids beside the estimate would keep a whole sketch for every single id.
+    once = r.select("region", month_start(F.col("as_of")).alias("month"), "response_id", "location_code").distinct()
+    return (once.groupBy("region", "month")
+            .agg(F.count("response_id").alias("requests"),
                  F.approx_count_distinct("location_code", rsd).alias("approx_locations")))
 
 

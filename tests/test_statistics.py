@@ -212,3 +212,9 @@ def test_correlation_is_null_where_a_measure_never_varies(spark):
     found = temperature_precipitation_correlation_df(spark.createDataFrame(rows, DAILY_WEATHER).repartition(5)).collect()
     assert {r.country_code: (r.days, r.correlation and round(r.correlation, 9)) for r in found} == {
         "DRY": (3, None), "EVEN": (3, None), "ONE": (1, None), "UP": (3, 1.0), None: (3, -1.0)}
+
+
+def test_no_sketch_of_locations_is_kept_for_single_responses(spark, sf001):
+    plan = Q.distinct_locations_approx(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    sketched = [line.split("functions=")[0] for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketched and not any("response_id" in keys for keys in sketched)
