@@ -2,78 +2,72 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter, defaultdict
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions import json as J
-from meteolake.operators.keys import earliest_per_key
+from meteolake.operators.keys import distinct_by, earliest_per_key
 from meteolake.plans.payloads import FACT_MEASURES, PAYLOAD_DAILY_ROWS_SQL, payload_daily_rows_df
 from meteolake.schemas import FACT_COLUMNS
-from meteolake.session import checkpoint_dir
-
-#: Levels of nesting that one query plan walks through; deeper documents take further rounds.
-LEVELS = 8
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-
-
-def _depth(text: Column) -> Column:
-    """How deep a JSON text nests: the most brackets that are open at once, those in strings left out."""
-    brackets = F.regexp_replace(F.regexp_replace(text, _STRING, ""), r"[^\[\]{}]+", "")
-    opened = F.aggregate(
-        F.split(brackets, ""), F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
-        lambda n, b: F.struct((n["now"] + F.when(b.isin("[", "{"), 1).when(b.isin("]", "}"), -1).otherwise(0)).alias("now"),
-                              F.greatest(n["most"], n["now"] + F.when(b.isin("[", "{"), 1).otherwise(0)).alias("most")))
-    return opened["most"]
-
-
-def _named_type(value: Column) -> Column:
-    kind = J.kind(value)
-    return (F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null").otherwise("number"))
-
 
-def _unfold(values: DataFrame) -> DataFrame:
-    """One level down: a value with a known ``json_type`` stays, any other is named and followed by its members or elements."""
-    path, value = F.col("path"), F.col("value")
-    row = lambda path, kind, value=None: F.struct(path.alias("path"), F.lit(kind).cast("string").alias("json_type") if not isinstance(kind, Column)
-                                                  else kind.alias("json_type"), (F.lit(None).cast("variant") if value is None else value).alias("value"))
-    # Each way to read a value is tried once; the first that fits gives its rows.
-    members = F.transform(F.map_entries(J.get(value, "$", "map<string,variant>")), lambda e: row(F.concat(path, F.lit("."), e["key"]), None, e["value"]))
-    elements = F.transform(J.get(value, "$", "array<variant>"), lambda e: row(F.concat(path, F.lit("[]")), None, e))
-    inside = F.coalesce(F.concat(F.array(row(path, "object")), members), F.concat(F.array(row(path, "array")), elements), F.array(row(path, _named_type(value))))
-    known = F.col("json_type").isNotNull()
-    keep = [c for c in values.columns if c not in ("path", "json_type", "value")]
-    return values.select(*keep, F.inline(F.when(known, F.array(row(path, F.col("json_type")))).otherwise(inside)))
+#: Python types of parsed JSON values; all others are numbers.
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+
+
+def _field_counts() -> Callable[..., Column]:
+    """A function that counts the values in a JSON text: a JSON object with a number for each ``type path``, null if it isn't JSON."""
+    types = _JSON_TYPES
+
+    def refuse(constant: str):
+        raise ValueError(f"{constant} is not JSON")
+
+    def count(text):
+        try:
+            # Whole numbers of any length are read as floats: only their type matters.
+            todo = [("$", [json.loads(text, parse_int=float, parse_constant=refuse)])]
+        except (TypeError, ValueError, RecursionError):
+            return None
+        found = defaultdict(int)
+        while todo:  # all values of one path at a time, so long arrays of numbers cost little
+            path, values = todo.pop()
+            kinds = Counter(map(type, values)) if len(values) > 1 else dict.fromkeys(map(type, values), 1)
+            for kind, n in kinds.items():
+                found[f"{types.get(kind, 'number')} {path}"] += n
+            if list in kinds:
+                todo.append((f"{path}[]", [e for v in values if type(v) is list for e in v]))
+            if dict in kinds:
+                members = defaultdict(list)
+                for v in values:
+                    if type(v) is dict:
+                        for name, member in v.items():
+                            members[name].append(member)
+                todo += [(f"{path}.{name}", inside) for name, inside in members.items()]
+        return json.dumps(found)
+
+    return F.udf(count, "string")
 
 
 def payload_field_profile_df(snapshots: DataFrame, responses: DataFrame) -> DataFrame:
     """Every field of the saved documents with its JSON types, how often and when each occurs.
 
-    A path starts with ``$`` and adds ``.name`` or ``[]`` for each level.  Documents of any depth are unfolded where they
-    were read; what is shuffled are counts by document, so copies of a logged row can be told apart and count once.
+    A path starts with ``$`` and adds ``.name`` or ``[]`` for each level.  Documents are counted where they were read, each
+    in one row; copies of a logged row are dropped after that, and documents with equal counts are added up as one.
     """
-    spark = snapshots.sparkSession
-    side = lambda df, source, key: df.where(F.col("http_status") == 200).select(
-        F.lit(source).alias("source"), F.col(key).alias("document"), "loaded_at", "payload")
+    fields = _field_counts()
+    side = lambda df, source, key: distinct_by(
+        df.where(F.col("http_status") == 200).select(F.lit(source).alias("source"), F.col(key).alias("document"), "loaded_at", fields("payload").alias("fields")),
+        ["document"])
     documents = side(snapshots, "catalogue", "snapshot_id").unionByName(side(responses, "weather", "response_id"))
-    depth = documents.agg(F.max(_depth(F.col("payload")))).first()[0] or 0
-    values = documents.select("source", "document", "loaded_at", F.monotonically_increasing_id().alias("copy"), F.lit("$").alias("path"),
-                              F.lit(None).cast("string").alias("json_type"), J.parse("payload").alias("value")).where(F.col("value").isNotNull())
-    found = None
-    while True:
-        for _ in range(min(depth + 1, LEVELS)):
-            values = _unfold(values)
-        depth -= LEVELS
-        named = values.where(F.col("json_type").isNotNull()).drop("value")
-        found = found.unionByName(named) if found else named
-        if depth < 0:
-            break
-        checkpoint_dir(spark)
-        values = values.where(F.col("json_type").isNull()).checkpoint()
-    by_copy = found.groupBy("source", "document", "copy", "path", "json_type").agg(F.count("*").alias("n"), F.first("loaded_at").alias("loaded_at"))
-    by_document = by_copy.groupBy("source", "document", "path", "json_type").agg(F.max("n").alias("n"), F.max("loaded_at").alias("loaded_at"))
-    return by_document.groupBy("source", "path", "json_type").agg(
-        F.count("*").alias("documents"), F.sum("n").alias("occurrences"),
-        F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
+    alike = documents.where(F.col("fields").isNotNull()).groupBy("source", "fields").agg(
+        F.count("*").alias("documents"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+    field = alike.select("source", "documents", "first", "last", F.explode(F.from_json("fields", "map<string,bigint>")).alias("field", "n"))
+    json_type = F.substring_index("field", " ", 1)
+    return field.groupBy("source", F.expr("substr(field, instr(field, ' ') + 1)").alias("path"), json_type.alias("json_type")).agg(
+        F.sum("documents").alias("documents"), F.sum(F.col("documents") * F.col("n")).alias("occurrences"),
+        F.min("first").alias("first_loaded_at"), F.max("last").alias("last_loaded_at"))
 
 
 def fact_source_audit_df(facts: DataFrame, responses: DataFrame) -> DataFrame:

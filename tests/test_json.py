@@ -32,3 +32,15 @@ def test_profile_of_a_deep_document(spark, depth):
     got = {(r.path, r.json_type): (r.documents, r.occurrences) for r in payload_field_profile_df(snapshots, spark.createDataFrame([], WEATHER_RESPONSES)).collect()}
     want = {("$" + "[].A" * i + tail, kind): (1, 1) for i in range(depth) for tail, kind in (("", "array"), ("[]", "object"))}
     assert got == want | {("$" + "[].A" * depth, "null"): (1, 1), ("$" + "[].A" * (depth - 1) + "[].]", "string"): (1, 1)}
+
+
+def test_profile_shuffles_one_row_for_each_document(spark):
+    """Documents of 3,003 values each, made up for the test, and a number too long for Python's own whole numbers."""
+    text = '{"a b": [' + ", ".join(["1, null, true"] * 1000) + '], "c": ' + "9" * 5000 + "}"
+    snapshots = spark.createDataFrame([(i, 1, "x", None, 200, text) for i in (1, 2, 2, 3)], CATALOGUE_SNAPSHOTS)
+    profile = payload_field_profile_df(snapshots, spark.createDataFrame([], WEATHER_RESPONSES))
+    assert {(r.path, r.json_type): (r.documents, r.occurrences) for r in profile.collect()} == {
+        ("$", "object"): (3, 3), ("$.a b", "array"): (3, 3), ("$.a b[]", "number"): (3, 3000), ("$.a b[]", "null"): (3, 3000),
+        ("$.a b[]", "boolean"): (3, 3000), ("$.c", "number"): (3, 3)}
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate [document") < plan.index("BatchEvalPython"), plan
