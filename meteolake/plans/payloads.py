@@ -111,22 +111,39 @@ def parse_weather_payloads(responses: DataFrame, keep: list[str] | None = None)
         "shortest", F.when(F.col("payload_reject").isNull(), F.least(*sizes)).cast("int"))
 
 
-def _days(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    """Positions below the shortest length of loadable payloads, one row each."""
+def _first_of_date() -> Column:
+    """For each position whether no earlier one has the same time."""
+    time = F.col("time")
+    return F.when(F.size(F.array_distinct(time)) == F.size(time), F.array_repeat(F.lit(True), F.size(time))).otherwise(
+        F.transform(time, lambda t, i: F.array_position(time, t) == i + 1))
+
+
+def _days(parsed: DataFrame, keep: list[str], repeats: bool = True) -> DataFrame:
+    """Positions below the shortest length of loadable payloads, one row each; without ``repeats`` only the first of each time."""
+    if not repeats:
+        first = parsed.withColumn("first", _first_of_date())
+        zipped = F.slice(F.arrays_zip(*ARRAYS, "first"), 1, F.col("shortest"))
+        days = first.select(*keep, F.posexplode(zipped).alias("position", "__d")).where("__d.first")
+        return _day_columns(days, keep)
     zipped = F.arrays_zip(*[F.col(a) for a in ARRAYS])
     # A rejected payload has a NULL length, so its slice is NULL and explodes to nothing.
     cut = F.slice(zipped, 1, F.col("shortest"))
-    return (parsed
-            .select(*keep, F.posexplode(cut).alias("position", "__d"))
-            .select(*keep, "position",
-                    F.col("__d.time").alias("raw_time"),
-                    strict_iso_date(F.col("__d.time")).alias("obs_date"),
-                    *[F.col(f"__d.{m}").alias(m) for m in DAILY_MEASURES]))
+    return _day_columns(parsed.select(*keep, F.posexplode(cut).alias("position", "__d")), keep)
 
 
-def daily_rows_from_parsed(parsed: DataFrame, keep: list[str], fill_nulls: bool = True) -> DataFrame:
-    """Day rows with a valid date; measures zero-filled unless ``fill_nulls`` is False."""
-    days = _days(parsed, keep).where(F.col("obs_date").isNotNull())
+def _day_columns(days: DataFrame, keep: list[str]) -> DataFrame:
+    return days.select(*keep, "position",
+                       F.col("__d.time").alias("raw_time"),
+                       strict_iso_date(F.col("__d.time")).alias("obs_date"),
+                       *[F.col(f"__d.{m}").alias(m) for m in DAILY_MEASURES])
+
+
+def daily_rows_from_parsed(parsed: DataFrame, keep: list[str], fill_nulls: bool = True, repeats: bool = True) -> DataFrame:
+    """Day rows with a valid date; measures zero-filled unless ``fill_nulls`` is False.
+
+    Without ``repeats`` a date that a payload lists several times gives one row, that of the lowest position.
+    """
+    days = _days(parsed, keep, repeats).where(F.col("obs_date").isNotNull())
     measures = []
     for m in DAILY_MEASURES:
         src = F.col(m)
@@ -141,8 +158,8 @@ def daily_rows_from_parsed(parsed: DataFrame, keep: list[str], fill_nulls: bool
 ROW_KEEP = ["response_id", "location_code", "loaded_at"]
 
 
-def payload_daily_rows_df(responses: DataFrame, fill_nulls: bool = True, copies: bool = False) -> DataFrame:
-    """The day rows of every loadable payload.
+def payload_daily_rows_df(responses: DataFrame, fill_nulls: bool = True, copies: bool = False, repeats: bool = True) -> DataFrame:
+    """The day rows of every loadable payload; without ``repeats`` only the first of each date in a payload.
 
     With ``copies`` a response that is logged several times gives its rows several times.  Callers that keep
     one row per key lose nothing by that, and no payload has to be moved to drop the copies first.
@@ -150,7 +167,7 @@ def payload_daily_rows_df(responses: DataFrame, fill_nulls: bool = True, copies:
     usable = responses.where(F.col("http_status") == 200)
     usable = usable.select(*ROW_KEEP, "payload")
     parsed = parse_weather_payloads(spread(usable) if copies else distinct_responses(usable), keep=ROW_KEEP)
-    return daily_rows_from_parsed(parsed, ROW_KEEP, fill_nulls)
+    return daily_rows_from_parsed(parsed, ROW_KEEP, fill_nulls, repeats)
 
 
 def payload_rejects_df(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:

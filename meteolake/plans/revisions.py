@@ -36,19 +36,19 @@ def gap_fill_interpolation_df(responses: DataFrame) -> DataFrame:
 
 
 def value_revisions_df(responses: DataFrame) -> DataFrame:
-    """(code, date) pairs delivered by several responses with differing values."""
-    days = payload_daily_rows_df(responses, copies=True)
-    first_pos = earliest_per_key(days, ["response_id", "obs_date"], ["position"])
-    tup = F.struct(*[F.col(m) for m in FACT_MEASURES])
-    # One row per (response, date) and one code per response: a plain count is
-    # the number of responses, leaving a single distinct aggregate (no Expand).
-    per_day = (first_pos.groupBy("location_code", "obs_date")
-               .agg(F.count(F.lit(1)).alias("__responses"),
-                    F.count_distinct(tup).cast("int").alias("versions"),
-                    F.min("loaded_at").alias("first_loaded_at"),
-                    F.max("loaded_at").alias("last_loaded_at"),
-                    (F.max("max_temp_c") - F.min("max_temp_c")).alias("max_temp_change_c")))
-    return per_day.where((F.col("__responses") >= 2) & (F.col("versions") >= 2)).drop("__responses")
+    """(code, date) pairs delivered by several responses with differing values.
+
+    A response gives one row for a date, so several versions come from several responses, and copies of a logged
+    response add none.
+    """
+    days = payload_daily_rows_df(responses, copies=True, repeats=False)
+    versions = days.groupBy("location_code", "obs_date", *FACT_MEASURES).agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+    return (versions.groupBy("location_code", "obs_date")
+            .agg(F.count(F.lit(1)).cast("int").alias("versions"),
+                 F.min("first").alias("first_loaded_at"),
+                 F.max("last").alias("last_loaded_at"),
+                 (F.max("max_temp_c") - F.min("max_temp_c")).alias("max_temp_change_c"))
+            .where(F.col("versions") >= 2))
 
 
 def first_delivery_facts_df(facts: DataFrame, responses: DataFrame) -> DataFrame:
