@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.operators.keys import earliest_per_key
@@ -17,17 +17,14 @@ def gap_fill_interpolation_df(responses: DataFrame) -> DataFrame:
     partition is small.  A null with no known value on one side stays null.
     """
     rows = payload_daily_rows_df(responses, fill_nulls=False)
-    before = Window.partitionBy("response_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy("response_id").orderBy("position").rowsBetween(0, Window.unboundedFollowing)
     cols, filled = [], []
     for m in FACT_MEASURES:
-        v = F.col(m)
-        known_pos = F.when(v.isNotNull(), F.col("position"))
-        pv, pp = F.last(v, ignorenulls=True).over(before), F.last(known_pos, ignorenulls=True).over(before)
-        nv, np_ = F.first(v, ignorenulls=True).over(after), F.first(known_pos, ignorenulls=True).over(after)
-        interp = pv + (nv - pv) * (F.col("position") - pp) / (np_ - pp)
-        cols.append(F.when(v.isNotNull(), v).otherwise(interp).alias(m))
-        filled.append(F.when(v.isNull() & pv.isNotNull() & nv.isNotNull(), 1).otherwise(0))
+        known = f"(CASE WHEN {m} IS NOT NULL THEN named_struct('v', {m}, 'p', position) END) IGNORE NULLS OVER (PARTITION BY response_id ORDER BY position)"
+        rows = rows.withColumn(f"__b_{m}", F.expr(f"lag{known}")).withColumn(f"__a_{m}", F.expr(f"lead{known}"))
+        v, before, after = F.col(m), F.col(f"__b_{m}"), F.col(f"__a_{m}")
+        interp = before["v"] + (after["v"] - before["v"]) * (F.col("position") - before["p"]) / (after["p"] - before["p"])
+        cols.append(F.coalesce(v, interp).alias(m))
+        filled.append(F.when(v.isNull() & before.isNotNull() & after.isNotNull(), 1).otherwise(0))
     total = filled[0]
     for f in filled[1:]:
         total = total + f

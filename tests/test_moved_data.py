@@ -36,3 +36,10 @@ def test_revisions_leave_repeated_dates_in_the_payload(spark):
 def test_first_days_keep_their_position(spark):
     days = payload_daily_rows_df(spark.createDataFrame([response(1, ["2024-01-02", "2024-01-02", "x", "2024-01-01"], [1.0, 2.0, 3.0, 4.0])], WEATHER_RESPONSES), repeats=False)
     assert sorted((r.position, r.max_temp_c) for r in days.collect()) == [(0, 1.0), (3, 4.0)]
+
+
+def test_gaps_are_filled_in_one_window(spark):
+    """Frames that reach to the end of a response would be read again for every day."""
+    filled = gap_fill_interpolation_df(spark.createDataFrame([response(1, [f"2024-01-0{i}" for i in range(1, 7)], [None, 1.0, None, None, 4.0, None])], WEATHER_RESPONSES))
+    assert [r.max_temp_c for r in filled.orderBy("position").collect()] == [None, 1.0, 2.0, 3.0, 4.0, None]
+    assert "unboundedfollowing" not in plan(filled)
