@@ -126,36 +126,31 @@ def dimension_records(recs: DataFrame) -> DataFrame:
 
 
 def catalogue_snapshot_diff_df(snapshots: DataFrame) -> DataFrame:
-    snaps = successful_snapshots(snapshots).select("snapshot_id", "region", "loaded_at", "payload")
+    """Countries added, removed or changed between a region's consecutive snapshots.
+
+    Each record is set beside its successor's and its predecessor's by one grouping.  Spark takes records unfolded from
+    payloads for much smaller than they are, and would send one side of a join of them through the driver.
+    """
     w = Window.partitionBy("region").orderBy("loaded_at", "snapshot_id")
-    order = snaps.select("snapshot_id", "region",
-                         F.lag("snapshot_id").over(w).alias("previous_snapshot_id"),
-                         F.lead("snapshot_id").over(w).alias("next_snapshot_id"))
-    recs = country_records(snaps, keep=["snapshot_id"]).where(F.col("cca3").isNotNull())
+    order = successful_snapshots(snapshots.select("snapshot_id", "region", "loaded_at", "http_status")).select(
+        "snapshot_id", F.lag("snapshot_id").over(w).alias("before"), F.lead("snapshot_id").over(w).alias("after"))
+    snaps = successful_snapshots(snapshots.select("snapshot_id", "http_status", "payload")).join(order.hint("merge"), "snapshot_id")
+    recs = country_records(snaps, keep=["snapshot_id", "before", "after"]).where(F.col("cca3").isNotNull())
     # Within a snapshot the highest position wins.
     latest = latest_per_key(
-        recs.select("snapshot_id", "cca3", "position",
+        recs.select("snapshot_id", "before", "after", "cca3", "position",
                     F.struct(*[c.alias(f"f{i}") for i, c in enumerate(_record_fields())]).alias("fields")),
         ["snapshot_id", "cca3"], ["position"])
-    cur = latest.join(order, "snapshot_id")
-    # Each record is compared with the same code in the predecessor snapshot; a
-    # record of the predecessor missing from the successor was removed.
-    prev = latest.select(F.col("snapshot_id").alias("previous_snapshot_id"), "cca3",
-                         F.col("fields").alias("prev_fields"))
-    joined = cur.where(F.col("previous_snapshot_id").isNotNull()).join(
-        prev, ["previous_snapshot_id", "cca3"], "left")
-    added_changed = joined.select(
-        "snapshot_id", "cca3", "previous_snapshot_id",
-        F.when(F.col("prev_fields").isNull(), F.lit("added"))
-         .when(~F.col("fields").eqNullSafe(F.col("prev_fields")), F.lit("changed")).alias("change"),
-    ).where(F.col("change").isNotNull())
-    nxt = latest.select(F.col("snapshot_id").alias("previous_snapshot_id"), "cca3").join(
-        order.where(F.col("next_snapshot_id").isNotNull())
-             .select(F.col("snapshot_id").alias("previous_snapshot_id"), F.col("next_snapshot_id").alias("snapshot_id")),
-        "previous_snapshot_id")
-    removed = nxt.join(latest.select("snapshot_id", "cca3"), ["snapshot_id", "cca3"], "left_anti").select(
-        "snapshot_id", "cca3", "previous_snapshot_id", F.lit("removed").alias("change"))
-    return added_changed.unionByName(removed)
+    absent = F.lit(None).cast(latest.schema["fields"].dataType)
+    side = lambda snapshot, previous, new, old: F.struct(
+        F.col(snapshot).alias("snapshot_id"), F.col(previous).alias("previous_snapshot_id"), new.alias("new"), old.alias("old"))
+    sides = latest.select("cca3", F.inline(F.array(side("snapshot_id", "before", F.col("fields"), absent),
+                                                   side("after", "snapshot_id", absent, F.col("fields")))))
+    compared = (sides.where(F.col("snapshot_id").isNotNull() & F.col("previous_snapshot_id").isNotNull())
+                .groupBy("snapshot_id", "cca3", "previous_snapshot_id").agg(F.max("new").alias("new"), F.max("old").alias("old")))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.col("new").eqNullSafe(F.col("old")), "changed"))
+    return compared.select("snapshot_id", "cca3", "previous_snapshot_id", change.alias("change")).where(F.col("change").isNotNull())
 
 
 def catalogue_snapshot_log_df(snapshots: DataFrame) -> DataFrame:

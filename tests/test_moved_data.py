@@ -43,3 +43,12 @@ def test_gaps_are_filled_in_one_window(spark):
     filled = gap_fill_interpolation_df(spark.createDataFrame([response(1, [f"2024-01-0{i}" for i in range(1, 7)], [None, 1.0, None, None, 4.0, None])], WEATHER_RESPONSES))
     assert [r.max_temp_c for r in filled.orderBy("position").collect()] == [None, 1.0, 2.0, 3.0, 4.0, None]
     assert "unboundedfollowing" not in plan(filled)
+
+
+def test_snapshots_are_compared_without_a_join_of_their_records(spark):
+    record = lambda code, name: {"cca3": code, "name": {"common": name}}
+    payloads = [[record("A", "a"), record("B", "b")], [record("B", "c"), record("C", None)], [record("B", "c"), record("C", None)]]
+    snapshots = spark.createDataFrame([(i, i, "x", datetime(2024, 1, i), 200, json.dumps(p)) for i, p in enumerate(payloads, 1)], CATALOGUE_SNAPSHOTS)
+    found = catalogue_snapshot_diff_df(snapshots)
+    assert sorted(tuple(r) for r in found.collect()) == [(2, "A", 1, "removed"), (2, "B", 1, "changed"), (2, "C", 1, "added")]
+    assert "BroadcastExchange" not in plan(found)
