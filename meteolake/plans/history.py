@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions.numeric import as_decimal, midrange, round_half_up
-from meteolake.operators.keys import anti_join_null_safe, earliest_per_key, upsert
-from meteolake.plans.loads import FACT_KEY, first_deliveries, run_order_columns
+from meteolake.operators.keys import anti_join_null_safe, upsert
+from meteolake.plans.loads import FACT_KEY, first_by_run, first_deliveries, run_order_columns, transformed_days
 from meteolake.plans.payloads import DAILY_ROWS_KEEP_NULLS_SQL, FACT_MEASURES, PAYLOAD_DAILY_ROWS_SQL, payload_daily_rows_df
 from meteolake.schemas import FACT_COLUMNS
 
@@ -27,13 +27,17 @@ def repair_zero_filled_facts_df(runs: DataFrame, snapshots: DataFrame, responses
     had null there; a fact of ``facts`` has all five missing if all are zero.  ``missing`` counts them, ``repaired``
     those that took a value; the rest stay 0.
     """
-    inserted = anti_join_null_safe(first_deliveries(runs, snapshots, responses, fill_nulls=False).select(*FACT_COLUMNS), facts.select(*FACT_KEY), FACT_KEY)
+    gap = F.greatest(*(F.col(m).isNull() for m in FACT_MEASURES))
+    # A day without a gap only has to be known as the first; its values need not be moved.
+    days = transformed_days(runs, snapshots, responses, fill_nulls=False).withColumn("gappy", F.when(gap, F.struct(*FACT_MEASURES)))
+    gappy = first_by_run(days, "gappy").where(F.col("gappy").isNotNull()).select(*FACT_KEY, "gappy.*")
+    inserted = anti_join_null_safe(gappy, facts.select(*FACT_KEY), FACT_KEY)
     all_zero = F.lit(True)
     for m in FACT_MEASURES:
         all_zero = all_zero & (F.col(m) == 0)
     emptied = facts.where(all_zero).select(*FACT_KEY, *(F.lit(None).cast("double").alias(m) for m in FACT_MEASURES))
-    holes = inserted.unionByName(emptied).where(F.greatest(*(F.col(m).isNull() for m in FACT_MEASURES)))
-    once = earliest_per_key(payload_daily_rows_df(responses, fill_nulls=False, copies=True), ["response_id", "obs_date"], ["position"])
+    holes = inserted.unionByName(emptied)
+    once = payload_daily_rows_df(responses, fill_nulls=False, copies=True, repeats=False)
     newest = once.groupBy(F.col("location_code").alias("_code"), F.col("obs_date").alias("_date")).agg(
         *(F.max_by(m, F.when(F.col(m).isNotNull(), F.struct("loaded_at", "response_id"))).alias(f"_{m}") for m in FACT_MEASURES))
     found = holes.join(newest, _same_day(holes, newest), "left")

@@ -163,15 +163,27 @@ def newest_payload_per_run(runs: DataFrame, responses: DataFrame) -> DataFrame:
     return latest_per_key(ordered, ["run_id", "location_code"], ["loaded_at", "response_id"])
 
 
-def first_deliveries(runs: DataFrame, snapshots: DataFrame, responses: DataFrame, fill_nulls: bool = True) -> DataFrame:
-    """Per (code, date) the day row that the earliest run delivered, with that run's place in the order of runs.
+def transformed_days(runs: DataFrame, snapshots: DataFrame, responses: DataFrame, fill_nulls: bool = True) -> DataFrame:
+    """The day rows that each run transforms, with the run's place in the order of runs.
 
     With ``fill_nulls`` off, measures that the payload had as null stay null.
     """
     keep = [*run_order_columns(), "location_code"]
     newest = newest_payload_per_run(runs_with_catalogue(runs, snapshots), responses)
     days = daily_rows_from_parsed(parse_weather_payloads(newest.select(*keep, "payload"), keep=keep), keep, fill_nulls)
-    return earliest_per_key(days.withColumnRenamed("location_code", "country_code"), FACT_KEY, [*run_order_columns(), "position"])
+    return days.withColumnRenamed("location_code", "country_code")
+
+
+def first_by_run(days: DataFrame, *values: str) -> DataFrame:
+    """Per (code, date) the ``values`` of the earliest run, with that run's place in the order of runs."""
+    # The columns that decide are part of the row that is kept, so each is moved once.
+    first = F.min(F.struct(*run_order_columns(), "position", *values)).alias("first")
+    return days.groupBy(*FACT_KEY).agg(first).select(*FACT_KEY, "first.*")
+
+
+def first_deliveries(runs: DataFrame, snapshots: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per (code, date) the day row that the earliest run delivered, with that run's place in the order of runs."""
+    return first_by_run(transformed_days(runs, snapshots, responses), *FACT_MEASURES)
 
 
 def refresh_all_runs_df(runs: DataFrame, snapshots: DataFrame, responses: DataFrame, facts: DataFrame) -> DataFrame:
