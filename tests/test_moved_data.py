@@ -52,3 +52,11 @@ def test_snapshots_are_compared_without_a_join_of_their_records(spark):
     found = catalogue_snapshot_diff_df(snapshots)
     assert sorted(tuple(r) for r in found.collect()) == [(2, "A", 1, "removed"), (2, "B", 1, "changed"), (2, "C", 1, "added")]
     assert "BroadcastExchange" not in plan(found)
+
+
+def test_one_large_piece_of_a_stream_is_dealt_out(spark):
+    batch = spark.createDataFrame([response(i, ["2024-01-01"], [1.0]) for i in range(1, 25)], WEATHER_RESPONSES).coalesce(1)
+    parsed = _batch_deliveries(batch)[2]
+    sizes = parsed.rdd.glom().map(len).collect()
+    parsed.unpersist()
+    assert max(sizes) < 24 == sum(sizes)
