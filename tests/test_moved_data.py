@@ -60,3 +60,20 @@ def test_one_large_piece_of_a_stream_is_dealt_out(spark):
     sizes = parsed.rdd.glom().map(len).collect()
     parsed.unpersist()
     assert max(sizes) < 24 == sum(sizes)
+
+
+def test_answers_are_handed_on_before_they_fill_the_memory(spark, monkeypatch):
+    monkeypatch.setattr(http, "HELD_CHARS", 10)
+    frames = []
+    monkeypatch.setattr(http.pd, "DataFrame", lambda rows, columns: frames.append(len(rows)) or pd_frame(rows, columns=columns))
+
+    class Requests:
+        schema = WEATHER_RESPONSES.__class__([])
+
+        def mapInPandas(self, run, schema):
+            requests = pd_frame({"recorded_status": [200] * 5, "recorded_body": ["[1, 2, 3]"] * 5})
+            return list(run(iter([requests])))
+
+    pd_frame = pd.core.frame.DataFrame
+    answers = http.fetch_json(Requests(), http.RecordedTransport(), sleep=http.no_wait)
+    assert frames == [2, 2, 1] and sum(map(len, answers)) == 5
