@@ -49,10 +49,11 @@ class RangeHash:
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * _powers_to(len(self.sums), -1)[start])
 
-    def windows(self, size: int) -> np.ndarray:
-        """Fingerprints of all windows of one size, by start."""
-        n = max(0, len(self.sums) - size)
-        return mix((self.sums[size:] - self.sums[:n]) * _powers_to(len(self.sums), -1)[:n])
+    def windows(self, size: int, start: int = 0, end: int | None = None) -> np.ndarray:
+        """Fingerprints of all windows of one size that lie between ``start`` and ``end``, in order."""
+        sums = self.sums[start:None if end is None else end + 1]
+        n = max(0, len(sums) - size)
+        return mix((sums[size:] - sums[:n]) * _powers_to(len(self.sums), -1)[start:start + n])
 
 
 def byte_hash(data: np.ndarray) -> RangeHash:

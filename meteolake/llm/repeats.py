@@ -30,6 +30,10 @@ from meteolake.session import checkpoint_dir
 
 #: Blocks whose entries one task compares.
 BLOCKS_PER_BUCKET = 12
+#: Blocks that one task reads with the answers to them; they reach its worker process together.
+BLOCKS_PER_TASK = 4
+#: Windows whose leaders are found at a time.
+WINDOWS_AT_A_TIME = 1 << 18
 ENTRIES = "bucket int, block long, docs array<long>, keys array<long>, values array<long>"
 ANSWERS = "block long, bucket int, answers binary"
 #: An answer's bits: an equal entry comes earlier; there is an equal entry; entries of this key differ.
@@ -104,17 +108,29 @@ class Groups:
             self.key = self.value = np.zeros(0, np.uint64)
             self.is_first, self.count = np.zeros(0, bool), np.zeros(0, np.int64)
             return
-        digits = units.ranges.windows(length // 3)
-        leader = _least((digits >> np.uint64(32) << np.uint64(32)) | np.arange(len(digits), dtype=np.uint64), length - length // 3 + 1)[start]
-        opens = np.flatnonzero(np.append(True, leader[1:] != leader[:-1]))
-        self.first, self.last = start[opens], start[np.append(opens[1:], len(start)) - 1]
-        key = digits[(leader[opens] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
+        self.first, self.last, key = self._led(start)
         span = units.ranges(self.first, self.last + length) | np.uint64(1)
         _, _, self.is_first, self.count = _distinct(mix(key) + span)
         self.entry, self.number, _, _ = _distinct(key)
         spans = np.bincount(self.number, self.is_first)
         self.key, self.value = key[self.entry], np.where(spans == 1, span[self.entry], np.uint64(0))
 
+    def _led(self, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First and last window of each group, and its leader's fingerprint."""
+        size, before, opens, keys = self.length // 3, None, [], []
+        for done in range(0, len(start), WINDOWS_AT_A_TIME):
+            part = start[done:done + WINDOWS_AT_A_TIME]
+            low = part[0]
+            digits = self.units.ranges.windows(size, low, part[-1] + self.length)
+            places = np.arange(low, low + len(digits), dtype=np.uint64)
+            leader = _least((digits >> np.uint64(32) << np.uint64(32)) | places, self.length - size + 1)[part - low]
+            new = np.flatnonzero(np.append(leader[0] != before, leader[1:] != leader[:-1]))
+            opens.append(done + new)
+            keys.append(digits[(leader[new] & np.uint64(0xFFFFFFFF)).astype(np.int64) - low])
+            before = leader[-1]
+        opens = np.concatenate(opens)
+        return start[opens], start[np.append(opens[1:], len(start)) - 1], np.concatenate(keys)
+
     def doc_of(self, start: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.units.offsets, start, "right") - 1
 
@@ -217,55 +233,60 @@ def remove_repeats(docs: DataFrame, units: Callable[[pa.Array], Bytes | SpacedWo
     """
     docs = docs.drop("n_units", "n_removed", "n_spans").withColumn(text, F.col(text).cast("string"))
     blocks = _text_blocks(docs, text, doc_id)
-    buckets = -(-blocks.count() // BLOCKS_PER_BUCKET) or 1
+    n_blocks = blocks.count()
+    buckets, tasks = (-(-n_blocks // n) or 1 for n in (BLOCKS_PER_BUCKET, BLOCKS_PER_TASK))
     entry_type, result = to_arrow_schema(T.StructType.fromDDL(ENTRIES)), docs.drop(text).schema
     for name, kind in ((text, T.BinaryType()), ("n_units", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType())):
         result = result.add(name, kind)
     result_type = to_arrow_schema(result)
 
-    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, pa.Array, Groups, list[dict[int, np.ndarray]]]]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                value = lambda name: batch.column(name)[i]
-                texts = pa.ipc.open_stream(value("texts").as_buffer()).read_all()["text"].combine_chunks()
-                texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
-                answers = [{x["bucket"]: np.frombuffer(x["answers"], np.uint8) for x in value(name).as_py() or []} for name in ("one", "two") if name in batch.schema.names]
-                yield value("block").as_py(), value("docs").values.to_numpy(), value("rows").values if "rows" in batch.schema.names else None, Groups(units(texts), length), answers
-            release_memory()
+    def each_block(use: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Open one block at a time; nothing of it is left when the next is opened."""
+        def groups(texts: pa.Buffer) -> Groups:
+            opened = pa.ipc.open_stream(texts).read_all()["text"].combine_chunks()
+            return Groups(units(opened if isinstance(opened, pa.Array) else pa.concat_arrays(opened.chunks)), length)
+
+        def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    value = lambda name: batch.column(name)[i]
+                    answers = [{x["bucket"]: np.frombuffer(x["answers"], np.uint8) for x in value(name).as_py() or []} for name in ("one", "two") if name in batch.schema.names]
+                    yield from use(value("block").as_py(), value("docs").values.to_numpy(), value("rows").values if "rows" in batch.schema.names else None,
+                                   groups(value("texts").as_buffer()), *answers)
+                    release_memory()
+        return blocks
 
     def packed(found: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         if rows := list(found):
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), entry_type, strict=True)], schema=entry_type)
 
-    def by_leader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids, _, groups, _ in opened(batches):
-            yield from packed(_entries(block, ids[groups.doc_of(groups.first[groups.entry])], groups.key, groups.value, buckets))
-
-    def by_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids, _, groups, (one,) in opened(batches):
-            groups.settle(_collected(groups.key, buckets, one))
-            starts = groups.windows[groups.window_entry]
-            yield from packed(_entries(block, ids[groups.doc_of(starts)], groups.window_key, np.ones(len(starts), np.uint64), buckets))
-
-    def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, rows, groups, (one, two) in opened(batches):
-            groups.settle(_collected(groups.key, buckets, one))
-            removed = groups.removed(_collected(groups.window_key, buckets, two), keep_first)
-            offsets = groups.units.offsets
-            opens = removed.copy()
-            opens[1:] &= ~removed[:-1]
-            inner = offsets[(offsets > 0) & (offsets < len(removed))]
-            opens[inner] = removed[inner]
-            count = lambda flags: pa.array(np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets]))
-            data, ends = groups.units.kept(removed)
-            left = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
-            yield pa.RecordBatch.from_arrays([*rows.flatten(), left.cast(pa.binary()), pa.array(np.diff(offsets)), count(removed), count(opens)], schema=result_type)
+    def by_leader(block: int, ids: np.ndarray, _, groups: Groups) -> Iterator[pa.RecordBatch]:
+        yield from packed(_entries(block, ids[groups.doc_of(groups.first[groups.entry])], groups.key, groups.value, buckets))
+
+    def by_window(block: int, ids: np.ndarray, _, groups: Groups, one: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        groups.settle(_collected(groups.key, buckets, one))
+        starts = groups.windows[groups.window_entry]
+        yield from packed(_entries(block, ids[groups.doc_of(starts)], groups.window_key, np.ones(len(starts), np.uint64), buckets))
+
+    def rest(_, ids: np.ndarray, rows: pa.StructArray, groups: Groups, one: dict[int, np.ndarray], two: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        groups.settle(_collected(groups.key, buckets, one))
+        removed = groups.removed(_collected(groups.window_key, buckets, two), keep_first)
+        offsets = groups.units.offsets
+        opens = removed.copy()
+        opens[1:] &= ~removed[:-1]
+        inner = offsets[(offsets > 0) & (offsets < len(removed))]
+        opens[inner] = removed[inner]
+        count = lambda flags: pa.array(np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets]))
+        data, ends = groups.units.kept(removed)
+        left = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
+        yield pa.RecordBatch.from_arrays([*rows.flatten(), left.cast(pa.binary()), pa.array(np.diff(offsets)), count(removed), count(opens)], schema=result_type)
 
     def answered(entries: DataFrame, name: str) -> DataFrame:
         answers = entries.groupBy("bucket").applyInArrow(_compare, ANSWERS)
-        return answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "answers")).alias(name))
+        return answers.repartition(tasks, "block").groupBy("block").agg(F.collect_list(F.struct("bucket", "answers")).alias(name))
 
-    checkpoint = blocks.select("block", "docs", "texts")
-    one = answered(checkpoint.mapInArrow(by_leader, ENTRIES), "one").checkpoint()
-    two = answered(checkpoint.join(one, "block", "left").mapInArrow(by_window, ENTRIES), "two")
-    return blocks.join(one, "block", "left").join(two, "block", "left").mapInArrow(rest, result)
+    # Both uses have the same columns, so Spark moves the texts once.
+    dealt = blocks.repartition(tasks, "block")
+    one = answered(blocks.select("block", "docs", "texts").mapInArrow(each_block(by_leader), ENTRIES), "one").checkpoint()
+    two = answered(dealt.join(one, "block", "left").mapInArrow(each_block(by_window), ENTRIES), "two")
+    return dealt.join(one, "block", "left").join(two, "block", "left").mapInArrow(each_block(rest), result)
