@@ -247,13 +247,11 @@ def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column], C
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = ByteBpe(json.loads(spec.value))
-        for texts in batches:
-            found = []
-            for piece in chunks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
-                ids, offsets = own.encode(piece.column(0).to_pylist())
-                buffers = [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
-                found.append(pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers))
-            yield pa.concat_arrays(found) if found else pa.array([], pa.binary())
+        for piece in chunks((pa.RecordBatch.from_arrays([texts], ["text"]) for texts in batches), "text"):
+            ids, offsets = own.encode(piece.column(0).to_pylist())
+            buffers = [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+            yield pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+            del ids, offsets, buffers
         del own
         release_memory()
 
@@ -261,7 +259,9 @@ def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column], C
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = token_bytes(json.loads(spec.value))
         text = lambda x: b"".join([table[i] for i in np.frombuffer(x.as_buffer() or b"", "<u4").tolist()]).decode("utf-8", "replace")
-        for ids in batches:
-            yield pa.array([text(x) for x in ids], pa.string())
+        for piece in chunks((pa.RecordBatch.from_arrays([ids], ["ids"]) for ids in batches), "ids"):
+            yield pa.array([text(x) for x in piece.column(0)], pa.string())
+        del table
+        release_memory()
 
     return encode, decode

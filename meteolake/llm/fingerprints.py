@@ -8,7 +8,7 @@ A fingerprint depends on content only: equal ranges have equal fingerprints in e
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ def _powers_to(n: int, sign: int) -> np.ndarray:
         base = _BASE if sign == 1 else pow(_BASE, -1, 1 << 64)
         steps = np.full(max(n, CHUNK_BYTES) + 1, base, np.uint64)
         steps[0] = 1
-        _powers[sign] = np.cumprod(steps)
+        _powers[sign] = np.cumprod(steps, out=steps)
     return _powers[sign]
 
 
@@ -44,7 +44,9 @@ class RangeHash:
 
     def __init__(self, values: np.ndarray):
         self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * _powers_to(len(values), 1)[:len(values)], out=self.sums[1:])
+        sums = self.sums[1:]
+        np.multiply(values, _powers_to(len(values), 1)[:len(values)], out=sums)
+        np.cumsum(sums, out=sums)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * _powers_to(len(self.sums), -1)[start])
@@ -73,12 +75,26 @@ _trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 
 def release_memory() -> None:
-    """Give freed memory back to the system: worker processes live on between stages, beside new ones."""
+    """Give freed memory back to the system: worker processes live on between stages, beside new ones.
+
+    Powers of the base are freed too; the next fingerprints make them anew.
+    """
+    for sign in _powers:
+        _powers[sign] = np.ones(1, np.uint64)
     pa.default_memory_pool().release_unused()
     if _trim:
         _trim(0)
 
 
+def releasing(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``task``, a function for ``mapInArrow``, with its memory given back once it has ended and all that it held is freed."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a piece holds at most ``limit`` bytes and ``CHUNK_TEXTS`` texts, or one text."""
     for batch in batches:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from meteolake.llm.fingerprints import BETWEEN_SPACES, RangeHash, Words, chunks, flat_bytes, mix, release_memory
+from meteolake.llm.fingerprints import BETWEEN_SPACES, RangeHash, Words, chunks, flat_bytes, mix, release_memory, releasing
 from meteolake.llm.term_blocks import Workspace, small_side
 
 #: Counters for the order of n-grams, and the parts they are summed in.
@@ -133,7 +133,7 @@ def _describe(docs: DataFrame, text: str, doc_id: str, n: int) -> DataFrame:
         task = TaskContext.get().partitionId()
         yield rows(range=pa.array(range(RANGES), pa.int32()), task=pa.array([task] * RANGES, pa.int32()), counts=pa.array([_packed_counts(x) for x in np.split(counts, RANGES)]))
 
-    return docs.select(doc_id, text).mapInArrow(describe, schema)
+    return docs.select(doc_id, text).mapInArrow(releasing(describe), schema)
 
 
 def _slot_counts(described: DataFrame) -> np.ndarray:
@@ -185,7 +185,7 @@ def _listed(docs: DataFrame, text: str, n: int, percent: int, frequency: Broadca
                 lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order], t)) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32()), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *lists], ["bucket", "tokens", "sets", "sizes"])
 
-    def shared(key: tuple, pieces: pa.Table) -> pa.Table:
+    def shared(pieces: pa.Table) -> pa.Table:
         token, group, size = (pieces[c].combine_chunks().flatten().to_numpy() for c in ("tokens", "sets", "sizes"))
         order = np.lexsort((group, token))
         token, group, size = token[order], group[order], size[order]
@@ -203,7 +203,12 @@ def _listed(docs: DataFrame, text: str, n: int, percent: int, frequency: Broadca
             token, group, size = token[wanted], group[wanted], size[wanted]
         return pa.table({"token": token, "set": group, "size": size})
 
-    return docs.select(text).mapInArrow(prefixes, PIECE).groupBy("bucket").applyInArrow(shared, LISTED).distinct()
+    def listed(key: tuple, pieces: pa.Table) -> pa.Table:
+        found = shared(pieces)
+        release_memory()
+        return found
+
+    return docs.select(text).mapInArrow(releasing(prefixes), PIECE).groupBy("bucket").applyInArrow(listed, LISTED).distinct()
 
 
 def _similar(pairs: DataFrame, own: DataFrame, docs: DataFrame, text: str, doc_id: str, words: int, percent: int, work: Workspace) -> DataFrame:
@@ -230,8 +235,8 @@ def _similar(pairs: DataFrame, own: DataFrame, docs: DataFrame, text: str, doc_i
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     chosen = small_side(own.join(wanted, "key", "left_semi").select(F.col("doc_id").alias(doc_id)).distinct())
-    sets = work.write(docs.join(chosen, doc_id, "left_semi").select(text).mapInArrow(with_grams, "key long, grams binary"))
-    return pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b").mapInArrow(compare, "a long, b long")
+    sets = work.write(docs.join(chosen, doc_id, "left_semi").select(text).mapInArrow(releasing(with_grams), "key long, grams binary"))
+    return pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b").mapInArrow(releasing(compare), "a long, b long")
 
 
 def connected(links: DataFrame, steps: int | None = None, work: Workspace | None = None) -> DataFrame:
@@ -298,7 +303,7 @@ def _candidates(lists: DataFrame, sketches: DataFrame, percent: int, hubs: int |
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["a", "b"])
 
-    pairs = blocks(lists, "x").join(blocks(some, "y"), "token").select("x", "y").mapInArrow(possible, "a long, b long")
+    pairs = blocks(lists, "x").join(blocks(some, "y"), "token").select("x", "y").mapInArrow(releasing(possible), "a long, b long")
     return pairs.distinct()
 
 

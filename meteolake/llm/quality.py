@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteolake.llm.fingerprints import chunks, flat_bytes, release_memory
+from meteolake.llm.fingerprints import chunks, flat_bytes, release_memory, releasing
 from meteolake.llm.term_blocks import small_side, summaries, term_blocks, written
 
 ORDER = 5
@@ -45,10 +45,12 @@ ENOUGH = 500
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte, and the offsets of the texts."""
     data, offsets = flat_bytes(texts)
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    before = np.full(len(data), ORDER, np.uint8)  # bytes of the same text before each one, as far as they matter
+    for back in range(ORDER - 1):
+        before[offsets[:-1][np.diff(offsets) > back] + back] = back
     codes = data.astype(np.int64)
     for back in range(1, ORDER):
-        codes[back:] |= np.where(place[back:] >= back, data[:-back], 0).astype(np.int64) << 8 * back
+        codes[back:] |= np.left_shift(data[:-back] * (before[back:] >= back), 8 * back, dtype=np.int64)
     return codes, offsets
 
 
@@ -64,9 +66,12 @@ def _summarise(offsets: np.ndarray, usual: np.ndarray, toxic: np.ndarray) -> tup
     sums = np.concatenate([[0], np.cumsum(usual)])
     surprise, worst = sums[starts] - sums[offsets[1:]], np.zeros(len(size))
     if len(usual):
-        sums = np.concatenate([[0], np.cumsum(toxic - usual)])
-        since = np.maximum(np.arange(1, len(sums)) - STRETCH, np.repeat(starts, size))
-        worst[size > 0] = np.maximum.reduceat(sums[1:] - sums[since], starts[size > 0])
+        np.cumsum(toxic - usual, out=sums[1:])
+        since = np.arange(1 - STRETCH, len(sums) - STRETCH)
+        np.maximum(since, np.repeat(starts, size), out=since)
+        gain = sums[since]
+        np.subtract(sums[1:], gain, out=gain)
+        worst[size > 0] = np.maximum.reduceat(gain, starts[size > 0])
     return surprise, worst
 
 
@@ -84,7 +89,7 @@ def count_ngrams(docs: DataFrame, text: str = "text", part: str | None = None, p
             found = np.bincount(place, minlength=parts * len(distinct)).reshape(parts, len(distinct))
             yield pa.RecordBatch.from_arrays([pa.array(distinct), *map(pa.array, found)], ["ngram", *names])
 
-    counts = docs.select(text, *([F.col(part).cast("long").alias(part)] if part else [])).mapInArrow(count, ", ".join(f"{c} long" for c in ("ngram", *names)))
+    counts = docs.select(text, *([F.col(part).cast("long").alias(part)] if part else [])).mapInArrow(releasing(count), ", ".join(f"{c} long" for c in ("ngram", *names)))
     return counts.groupBy("ngram").agg(*(F.sum(c).alias(c) for c in names))
 
 
